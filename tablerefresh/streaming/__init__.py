@@ -1,0 +1,9 @@
+"""Streaming.
+
+A refresh replaces a target with a bounded snapshot of its source, read
+once; there is no unbounded input, watermark or state to keep.  The
+operators therefore run as batch jobs, and nothing here builds a
+Structured Streaming query.  Each function in this library takes an
+ordinary DataFrame, so a caller who lands micro-batches can still apply
+the checks and conversions inside ``foreachBatch``.
+"""
