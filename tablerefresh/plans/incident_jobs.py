@@ -25,14 +25,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablerefresh.functions import values
-from tablerefresh.functions.names import LOWER, normalize_column_names, rename_columns, renames_from_table
-from tablerefresh.functions.stamp import REFRESH_COLUMN_LOWER, add_refresh_timestamp
+from tablerefresh.functions import names, stamp, values
+from tablerefresh.functions.names import LOWER
+from tablerefresh.functions.stamp import REFRESH_COLUMN_LOWER
 from tablerefresh.operators import contract as contract_ops
 from tablerefresh.operators import reports
 from tablerefresh.operators.contract import Contract
-from tablerefresh.plans.refresh import full_refresh as run_full_refresh
-from tablerefresh.plans.refresh import plan_refresh
+from tablerefresh.plans import refresh
 from tablerefresh.sinks.catalog import CatalogTarget
 from tablerefresh.sinks.metrics import counted, observed_rows
 from tablerefresh.sources.tables import read_table
@@ -58,13 +57,14 @@ def _contract(spark: SparkSession, tables: str) -> Contract:
 
 
 def _renames(spark: SparkSession, tables: str) -> dict[str, str]:
-    return renames_from_table(read_table(spark, tables, RENAMES))
+    return names.renames_from_table(read_table(spark, tables, RENAMES))
 
 
-def _transformed_source(spark: SparkSession, tables: str, stamp=REPRODUCIBLE_STAMP) -> DataFrame:
+def _transformed_source(spark: SparkSession, tables: str,
+                        refreshed_at=REPRODUCIBLE_STAMP) -> DataFrame:
     """incident_source renamed, normalised and stamped."""
-    named = normalize_column_names(read_table(spark, tables, SOURCE), _renames(spark, tables), LOWER)
-    return add_refresh_timestamp(named, stamp, REFRESH_COLUMN_LOWER)
+    named = names.normalize_column_names(read_table(spark, tables, SOURCE), _renames(spark, tables), LOWER)
+    return stamp.add_refresh_timestamp(named, refreshed_at, REFRESH_COLUMN_LOWER)
 
 
 def _target(spark: SparkSession, name: str, fresh: bool = False) -> CatalogTarget:
@@ -87,12 +87,12 @@ def column_name_collisions(spark: SparkSession, tables: str) -> DataFrame:
 
 def rename_columns_job(spark: SparkSession, tables: str) -> DataFrame:
     """incident_source with the exact renames applied and nothing else."""
-    return rename_columns(read_table(spark, tables, SOURCE), _renames(spark, tables))
+    return names.rename_columns(read_table(spark, tables, SOURCE), _renames(spark, tables))
 
 
 def normalize_column_names_job(spark: SparkSession, tables: str) -> DataFrame:
     """incident_source with renamed, normalised (lower-case) names."""
-    return normalize_column_names(read_table(spark, tables, SOURCE), _renames(spark, tables), LOWER)
+    return names.normalize_column_names(read_table(spark, tables, SOURCE), _renames(spark, tables), LOWER)
 
 
 def add_refresh_timestamp_job(spark: SparkSession, tables: str,
@@ -118,22 +118,22 @@ def contract_column_coverage(spark: SparkSession, tables: str) -> DataFrame:
     renames = _renames(spark, tables)
     sources = {}
     for name in (SOURCE, LEGACY):
-        named = normalize_column_names(read_table(spark, tables, name), renames, LOWER)
-        sources[name] = add_refresh_timestamp(named, REPRODUCIBLE_STAMP, REFRESH_COLUMN_LOWER).columns
+        named = names.normalize_column_names(read_table(spark, tables, name), renames, LOWER)
+        sources[name] = stamp.add_refresh_timestamp(named, REPRODUCIBLE_STAMP, REFRESH_COLUMN_LOWER).columns
     return reports.contract_column_coverage(spark, sources, _contract(spark, tables))
 
 
 def target_table_schema(spark: SparkSession, tables: str) -> DataFrame:
     """The definition of the target a first refresh of incident_source creates."""
     contract = _contract(spark, tables)
-    plan = plan_refresh(read_table(spark, tables, SOURCE), contract, _renames(spark, tables),
-                        REPRODUCIBLE_STAMP, LOWER)
+    plan = refresh.plan_refresh(read_table(spark, tables, SOURCE), contract,
+                                _renames(spark, tables), REPRODUCIBLE_STAMP, LOWER)
     return reports.target_table_schema(plan.frame, contract)
 
 
 def unmapped_column_report(spark: SparkSession, tables: str) -> DataFrame:
     """incident_source columns the contract lacks, with their non-NULL counts."""
-    named = normalize_column_names(read_table(spark, tables, SOURCE), _renames(spark, tables), LOWER)
+    named = names.normalize_column_names(read_table(spark, tables, SOURCE), _renames(spark, tables), LOWER)
     return reports.unmapped_column_report(named, _contract(spark, tables))
 
 
@@ -213,7 +213,7 @@ def prepare_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 def refresh_report(spark: SparkSession, tables: str, refreshed_at=REPRODUCIBLE_STAMP) -> DataFrame:
     """Refresh a target from incident_snapshot; report rows loaded and stamp."""
-    result = run_full_refresh(read_table(spark, tables, SNAPSHOT), _target(spark, "refresh_report_target"),
+    result = refresh.full_refresh(read_table(spark, tables, SNAPSHOT), _target(spark, "refresh_report_target"),
                               _contract(spark, tables), None, refreshed_at, LOWER)
     return result.report(spark)
 
@@ -221,7 +221,7 @@ def refresh_report(spark: SparkSession, tables: str, refreshed_at=REPRODUCIBLE_S
 def full_refresh(spark: SparkSession, tables: str, refreshed_at=REPRODUCIBLE_STAMP) -> DataFrame:
     """Refresh a target from incident_snapshot and read the target back."""
     target = _target(spark, "full_refresh_target")
-    run_full_refresh(read_table(spark, tables, SNAPSHOT), target, _contract(spark, tables),
+    refresh.full_refresh(read_table(spark, tables, SNAPSHOT), target, _contract(spark, tables),
                      _renames(spark, tables), refreshed_at, LOWER)
     return target.read()
 
@@ -230,7 +230,7 @@ def derived_contract_refresh(spark: SparkSession, tables: str,
                              refreshed_at=REPRODUCIBLE_STAMP) -> DataFrame:
     """Refresh a target from legacy_extract with types derived from its own."""
     target = _target(spark, "derived_contract_refresh_target")
-    run_full_refresh(read_table(spark, tables, LEGACY), target, None, None, refreshed_at, LOWER)
+    refresh.full_refresh(read_table(spark, tables, LEGACY), target, None, None, refreshed_at, LOWER)
     return target.read()
 
 
@@ -242,7 +242,7 @@ def wholly_unmapped_refresh(spark: SparkSession, tables: str,
     reported in the log and in the refresh result.
     """
     target = _target(spark, "wholly_unmapped_refresh_target")
-    run_full_refresh(read_table(spark, tables, LEGACY), target, _contract(spark, tables),
+    refresh.full_refresh(read_table(spark, tables, LEGACY), target, _contract(spark, tables),
                      None, refreshed_at, LOWER)
     return target.read()
 
@@ -293,9 +293,9 @@ def transactional_load(spark: SparkSession, tables: str,
     the first refresh."""
     contract = _contract(spark, tables)
     target = _target(spark, "transactional_load_target")
-    run_full_refresh(read_table(spark, tables, SNAPSHOT), target, contract, None, refreshed_at, LOWER)
+    refresh.full_refresh(read_table(spark, tables, SNAPSHOT), target, contract, None, refreshed_at, LOWER)
     try:
-        run_full_refresh(read_table(spark, tables, SOURCE), target, contract,
+        refresh.full_refresh(read_table(spark, tables, SOURCE), target, contract,
                          _renames(spark, tables), refreshed_at, LOWER)
     except Exception:
         pass
@@ -316,15 +316,15 @@ def refresh_reader_isolation(spark: SparkSession, tables: str) -> DataFrame:
     renames = _renames(spark, tables)
     target = _target(spark, "refresh_reader_isolation_target")
     first, second = REPRODUCIBLE_STAMP - dt.timedelta(days=1), REPRODUCIBLE_STAMP
-    run_full_refresh(read_table(spark, tables, SNAPSHOT), target, contract, None, first, LOWER)
+    refresh.full_refresh(read_table(spark, tables, SNAPSHOT), target, contract, None, first, LOWER)
     opened_before = target.read()
     try:
-        run_full_refresh(read_table(spark, tables, SOURCE), target, contract, renames, second, LOWER)
+        refresh.full_refresh(read_table(spark, tables, SOURCE), target, contract, renames, second, LOWER)
         outcome = "succeeded"
     except Exception:
         outcome = "failed"
     after_failed = target.read()
-    run_full_refresh(read_table(spark, tables, SNAPSHOT), target, contract, None, second, LOWER)
+    refresh.full_refresh(read_table(spark, tables, SNAPSHOT), target, contract, None, second, LOWER)
     after_second = target.read()
 
     def seen(df: DataFrame, reader: str, refresh: str) -> DataFrame:
