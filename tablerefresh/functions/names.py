@@ -13,6 +13,8 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
+from tablerefresh.functions.sql import quote
+
 # Letter case applied after spaces become underscores.
 UPPER = "upper"
 LOWER = "lower"
@@ -25,11 +27,6 @@ class ColumnNameCollision(ValueError):
     """Two or more source columns map to one target name."""
 
 
-def quote(name: str) -> str:
-    """Backtick-quote a column name for use in Spark column expressions."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def renames_from_table(renames_df: DataFrame, source_col: str = "source_name",
                        target_col: str = "target_name") -> dict[str, str]:
     """Read a renames table (one row per source name) into a mapping.

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablerefresh.functions.names import quote
+from tablerefresh.functions.sql import quote, string_literal
 
 REFRESH_COLUMN_UPPER = "REFRESH_DATE"
 REFRESH_COLUMN_LOWER = "refresh_date"
@@ -38,13 +38,19 @@ def stamp_literal(refreshed_at: dt.datetime) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def stamp_sql(refreshed_at: dt.datetime) -> str:
+    """The stamp as SQL expression text, a ``timestamp_ntz`` literal."""
+    text = refreshed_at.isoformat(sep=" ", timespec="microseconds")
+    return f"CAST({string_literal(text)} AS TIMESTAMP_NTZ)"
+
+
 def add_refresh_timestamp(df: DataFrame, refreshed_at: dt.datetime | str | None = None,
                           column: str = REFRESH_COLUMN_UPPER) -> DataFrame:
     """Set ``column`` on every row to the stamp, replacing a column of that name.
 
     A replaced column keeps its position; a new one goes last.
     """
-    lit = stamp_literal(resolve_stamp(refreshed_at)).alias(column)
+    stamp = stamp_sql(resolve_stamp(refreshed_at)) + f" AS {quote(column)}"
     if column in df.columns:
-        return df.select(*[lit if c == column else F.col(quote(c)) for c in df.columns])
-    return df.select(*[F.col(quote(c)) for c in df.columns], lit)
+        return df.selectExpr(*[stamp if c == column else quote(c) for c in df.columns])
+    return df.selectExpr(*[quote(c) for c in df.columns], stamp)

@@ -1,9 +1,9 @@
 """Value conversions a load applies before writing, as whole-column expressions.
 
 Each conversion is chosen from a column's Spark type, so a whole table is
-converted by one ``select`` that stays inside whole-stage code generation;
-there is no Python UDF and no per-row Python.  The conversions, in the
-order a cell is tested:
+converted by one ``selectExpr`` that stays inside whole-stage code
+generation; there is no Python UDF and no per-row Python.  The
+conversions, in the order a cell is tested:
 
 * missing: NULL stays NULL and floating-point NaN becomes NULL; the empty
   string, the text ``'NaN'`` and infinities are values and stay;
@@ -15,15 +15,19 @@ order a cell is tested:
 * anything else a relational target cannot store becomes text: arrays,
   maps and structs as JSON, binary as upper-case hex, intervals in Spark's
   interval literal form.
+
+The ``*_sql`` functions return SQL expression text for one column, so
+callers can combine conversions and checks in a single projection.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tablerefresh.functions.names import quote
+from tablerefresh.functions.sql import quote, string_literal
 
 # Default target decimal for converted floating-point values.
 DEFAULT_PRECISION = 38
@@ -35,39 +39,29 @@ NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType)
 INTERVAL_TYPES = (T.DayTimeIntervalType, T.YearMonthIntervalType)
 
 
-class ValueOutOfRange(ArithmeticError):
-    """A value does not fit the type it must be stored as."""
-
-
-def _is_time_of_day(dtype: T.DataType) -> bool:
+def is_time_of_day(dtype: T.DataType) -> bool:
     return dtype.typeName() == "time"
 
 
-def nan_to_null(c: Column) -> Column:
+def missing_to_null_sql(e: str, dtype: T.DataType) -> str:
     """NaN becomes NULL; every other value, infinities included, stays."""
-    return F.nanvl(c, F.lit(None).cast("double"))
-
-
-def missing_to_null(c: Column, dtype: T.DataType) -> Column:
-    """Turn every kind of missing value of a column into NULL."""
     if isinstance(dtype, T.FloatType):
-        return F.nanvl(c, F.lit(None).cast("float"))
+        return f"nanvl({e}, CAST(NULL AS FLOAT))"
     if isinstance(dtype, T.DoubleType):
-        return nan_to_null(c)
-    return c
+        return f"nanvl({e}, CAST(NULL AS DOUBLE))"
+    return e
 
 
-def _significant_digits(text: Column) -> Column:
+def _significant_digits_sql(text: str) -> str:
     """Number of significant digits in a number's text (sign and exponent ignored)."""
-    mantissa = F.regexp_extract(text, r"^-?([0-9.]+)", 1)
-    digits = F.regexp_replace(mantissa, r"\.", "")
-    return F.length(F.regexp_replace(F.regexp_replace(digits, "^0+", ""), "0+$", ""))
+    digits = f"replace(regexp_extract({text}, '^-?([0-9.]+)', 1), '.', '')"
+    return f"length(regexp_replace(regexp_replace({digits}, '^0+', ''), '0+$', ''))"
 
 
-def shortest_text(c: Column, dtype: T.DataType) -> Column:
+def shortest_text_sql(x: str, dtype: T.DataType) -> str:
     """Shortest decimal text that reads back as the same float or double.
 
-    Spark's own ``cast(x as string)`` uses the JVM's ``toString``, which
+    Spark's own ``CAST(x AS STRING)`` uses the JVM's ``toString``, which
     before Java 19 sometimes prints a digit too many.  Up to 15 significant
     digits (6 for a float) a round-tripping text is unique in value, so
     such output is kept.  Longer output is replaced by the shorter of the
@@ -77,35 +71,32 @@ def shortest_text(c: Column, dtype: T.DataType) -> Column:
     """
     is_float = isinstance(dtype, T.FloatType)
     safe, most = (6, 9) if is_float else (15, 17)
-    back = "float" if is_float else "double"
-    text = c.cast("string")
-    wide = F.format_string("%.17e", c)
-    digits = F.regexp_replace(F.substring_index(wide, "e", 1), "[-.]", "")
-    exponent = F.substring_index(wide, "e", -1).cast("int")
-    sign = F.when(c < 0, F.lit("-")).otherwise(F.lit(""))
+    back = "FLOAT" if is_float else "DOUBLE"
+    text = f"CAST({x} AS STRING)"
+    wide = f"format_string('%.17e', {x})"
+    digits = f"regexp_replace(substring_index({wide}, 'e', 1), '[-.]', '')"
+    exponent = f"CAST(substring_index({wide}, 'e', -1) AS INT)"
+    sign = f"CASE WHEN {x} < 0 THEN '-' ELSE '' END"
     picks = []
     for p in range(safe, most + 1):
-        down = F.substring(digits, 1, p).cast("bigint")
-        rest = F.substring(digits, p + 1, 18 - p)
-        half = "5" + "0" * (18 - p - 1)
-        shift = (exponent - (p - 1)).cast("string")
-
-        def as_text(m: Column) -> Column:
-            return F.concat(sign, m.cast("string"), F.lit("E"), shift)
-
-        down_text, up_text = as_text(down), as_text(down + 1)
-        down_ok = down_text.cast(back) == c
-        up_ok = up_text.cast(back) == c
-        nearer = (F.when(rest > F.lit(half), up_text)
-                  .when(rest < F.lit(half), down_text)
-                  .when(down % 2 == 0, down_text)
-                  .otherwise(up_text))
-        picks.append(F.when(down_ok & up_ok, nearer).when(down_ok, down_text).when(up_ok, up_text))
-    return F.when(_significant_digits(text) <= safe, text).otherwise(F.coalesce(*picks, text))
-
-
-def float_to_decimal(c: Column, dtype: T.DataType, name: str,
-                     precision: int = DEFAULT_PRECISION, scale: int = DEFAULT_SCALE) -> Column:
+        down = f"CAST(substring({digits}, 1, {p}) AS BIGINT)"
+        rest = f"substring({digits}, {p + 1}, {18 - p})"
+        half = string_literal("5" + "0" * (18 - p - 1))
+        shift = f"CAST({exponent} - {p - 1} AS STRING)"
+        down_text = f"concat({sign}, CAST({down} AS STRING), 'E', {shift})"
+        up_text = f"concat({sign}, CAST({down} + 1 AS STRING), 'E', {shift})"
+        down_ok = f"CAST({down_text} AS {back}) = {x}"
+        up_ok = f"CAST({up_text} AS {back}) = {x}"
+        nearer = (f"CASE WHEN {rest} > {half} THEN {up_text} WHEN {rest} < {half} THEN {down_text} "
+                  f"WHEN {down} % 2 = 0 THEN {down_text} ELSE {up_text} END")
+        picks.append(f"CASE WHEN {down_ok} AND {up_ok} THEN {nearer} "
+                     f"WHEN {down_ok} THEN {down_text} WHEN {up_ok} THEN {up_text} END")
+    return (f"CASE WHEN {_significant_digits_sql(text)} <= {safe} THEN {text} "
+            f"ELSE coalesce({', '.join(picks)}, {text}) END")
+
+
+def float_to_decimal_sql(e: str, dtype: T.DataType, name: str,
+                         precision: int = DEFAULT_PRECISION, scale: int = DEFAULT_SCALE) -> str:
     """The decimal a float or double prints as; NaN gives NULL.
 
     A value that does not fit ``decimal(precision, scale)`` (infinite, or of
@@ -113,45 +104,59 @@ def float_to_decimal(c: Column, dtype: T.DataType, name: str,
     instead of becoming NULL or a rounded number.  Digits beyond ``scale``
     are rounded, so ``1e-20`` gives 0.
     """
-    x = missing_to_null(c, dtype)
-    limit = float(10 ** (precision - scale))
-    target = f"decimal({precision},{scale})"
-    message = F.concat(F.lit(f"value out of range for {target} in column {name}: "),
-                       x.cast("string"))
-    return (F.when(x.isNull(), F.lit(None).cast(target))
-            .when(F.abs(x) >= F.lit(limit), F.raise_error(message))
-            .otherwise(shortest_text(x, dtype).cast(target)))
+    x = missing_to_null_sql(e, dtype)
+    target = f"DECIMAL({precision},{scale})"
+    message = string_literal(f"value out of range for decimal({precision},{scale}) in column {name}: ")
+    return (f"CASE WHEN {x} IS NULL THEN CAST(NULL AS {target}) "
+            f"WHEN abs({x}) >= 1.0E{precision - scale} "
+            f"THEN raise_error(concat({message}, CAST({x} AS STRING))) "
+            f"ELSE CAST({shortest_text_sql(x, dtype)} AS {target}) END")
 
 
-def to_text(c: Column, dtype: T.DataType) -> Column:
+def to_text_sql(e: str, dtype: T.DataType) -> str:
     """Text form of a value the target cannot store as it is."""
     if isinstance(dtype, NESTED_TYPES):
-        return F.to_json(c, {"ignoreNullFields": "true"})
+        return f"to_json({e}, map('ignoreNullFields', 'true'))"
     if isinstance(dtype, T.BinaryType):
-        return F.hex(c)
-    if _is_time_of_day(dtype):
-        return F.date_format(c, "HH:mm:ss.SSSSSS")
-    return c.cast("string")
+        return f"hex({e})"
+    if is_time_of_day(dtype):
+        return f"date_format({e}, 'HH:mm:ss.SSSSSS')"
+    return f"CAST({e} AS STRING)"
+
+
+def prepare_value_sql(e: str, dtype: T.DataType, name: str,
+                      precision: int = DEFAULT_PRECISION, scale: int = DEFAULT_SCALE) -> str:
+    """All conversions for one column, chosen by its type in the order above."""
+    if isinstance(dtype, (T.BooleanType, T.StringType, T.DateType, T.TimestampNTZType,
+                          T.DecimalType, T.NullType)):
+        return e
+    if isinstance(dtype, T.TimestampType):
+        return f"CAST({e} AS TIMESTAMP_NTZ)"
+    if isinstance(dtype, INTEGRAL_TYPES):
+        return f"CAST({e} AS BIGINT)"
+    if isinstance(dtype, FLOATING_TYPES):
+        return float_to_decimal_sql(e, dtype, name, precision, scale)
+    return to_text_sql(e, dtype)
 
 
-def _project(df: DataFrame, convert) -> DataFrame:
-    cols = []
+def project(df: DataFrame, convert: Callable[[str, T.DataType, str], str]) -> DataFrame:
+    """Apply ``convert(expression, type, name)`` to every column in one ``selectExpr``."""
+    exprs = []
     for field in df.schema.fields:
-        c = F.col(quote(field.name))
-        cols.append(convert(c, field.dataType, field.name).alias(field.name))
-    return df.select(*cols)
+        q = quote(field.name)
+        sql = convert(q, field.dataType, field.name)
+        exprs.append(q if sql == q else f"{sql} AS {q}")
+    return df.selectExpr(*exprs)
 
 
 def normalize_missing(df: DataFrame) -> DataFrame:
     """NaN becomes NULL in float and double columns; nothing else changes."""
-    return _project(df, lambda c, t, n: missing_to_null(c, t))
+    return project(df, lambda e, t, n: missing_to_null_sql(e, t))
 
 
 def coerce_bool_int(df: DataFrame) -> DataFrame:
     """Booleans stay; integers of any width become bigint; other columns stay."""
-    def convert(c, t, n):
-        return c.cast("bigint") if isinstance(t, INTEGRAL_TYPES) else c
-    return _project(df, convert)
+    return project(df, lambda e, t, n: f"CAST({e} AS BIGINT)" if isinstance(t, INTEGRAL_TYPES) else e)
 
 
 def coerce_temporal(df: DataFrame) -> DataFrame:
@@ -162,50 +167,35 @@ def coerce_temporal(df: DataFrame) -> DataFrame:
     ``date`` pass through untouched; a time of day becomes
     ``HH:mm:ss.SSSSSS`` text.
     """
-    def convert(c, t, n):
+    def convert(e, t, n):
         if isinstance(t, T.TimestampType):
-            return c.cast("timestamp_ntz")
-        if _is_time_of_day(t):
-            return to_text(c, t)
-        return c
-    return _project(df, convert)
+            return f"CAST({e} AS TIMESTAMP_NTZ)"
+        if is_time_of_day(t):
+            return to_text_sql(e, t)
+        return e
+    return project(df, convert)
 
 
 def coerce_decimal(df: DataFrame, precision: int = DEFAULT_PRECISION,
                    scale: int = DEFAULT_SCALE) -> DataFrame:
     """Floats and doubles become the decimal they print as; decimals stay."""
-    def convert(c, t, n):
+    def convert(e, t, n):
         if isinstance(t, FLOATING_TYPES):
-            return float_to_decimal(c, t, n, precision, scale)
-        return c
-    return _project(df, convert)
+            return float_to_decimal_sql(e, t, n, precision, scale)
+        return e
+    return project(df, convert)
 
 
 def stringify_other(df: DataFrame) -> DataFrame:
     """Arrays, maps, structs, binary, intervals and times of day become text."""
-    def convert(c, t, n):
-        if isinstance(t, NESTED_TYPES + (T.BinaryType,) + INTERVAL_TYPES) or _is_time_of_day(t):
-            return to_text(c, t)
-        return c
-    return _project(df, convert)
-
-
-def prepare_value(c: Column, dtype: T.DataType, name: str,
-                  precision: int = DEFAULT_PRECISION, scale: int = DEFAULT_SCALE) -> Column:
-    """All conversions for one column, chosen by its type in the order above."""
-    if isinstance(dtype, (T.BooleanType, T.StringType, T.DateType, T.TimestampNTZType,
-                          T.DecimalType, T.NullType)):
-        return c
-    if isinstance(dtype, T.TimestampType):
-        return c.cast("timestamp_ntz")
-    if isinstance(dtype, INTEGRAL_TYPES):
-        return c.cast("bigint")
-    if isinstance(dtype, FLOATING_TYPES):
-        return float_to_decimal(c, dtype, name, precision, scale)
-    return to_text(c, dtype)
+    def convert(e, t, n):
+        if isinstance(t, NESTED_TYPES + (T.BinaryType,) + INTERVAL_TYPES) or is_time_of_day(t):
+            return to_text_sql(e, t)
+        return e
+    return project(df, convert)
 
 
 def prepare_rows(df: DataFrame, precision: int = DEFAULT_PRECISION,
                  scale: int = DEFAULT_SCALE) -> DataFrame:
     """Convert every cell in one pass, keeping row count and column order."""
-    return _project(df, lambda c, t, n: prepare_value(c, t, n, precision, scale))
+    return project(df, lambda e, t, n: prepare_value_sql(e, t, n, precision, scale))

@@ -30,12 +30,11 @@ import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tablerefresh.functions.names import quote
-from tablerefresh.functions.values import FLOATING_TYPES, INTEGRAL_TYPES, missing_to_null
+from tablerefresh.functions.sql import quote, string_literal, type_name
+from tablerefresh.functions.values import FLOATING_TYPES, INTEGRAL_TYPES, missing_to_null_sql
 
 # Most rows a contract table may hold; it describes columns, not data.
 MAX_CONTRACT_ROWS = 100_000
@@ -157,6 +156,15 @@ class Contract:
         return T.StructType([T.StructField(c.name, c.data_type, c.nullable, c.metadata())
                              for c in self.columns])
 
+    def with_metadata(self, df: DataFrame) -> DataFrame:
+        """``df`` with each contract column's length, DDL type and nullability
+        recorded in its field metadata (NULLs stay allowed at this level)."""
+        fields = []
+        for f in df.schema.fields:
+            meta = self[f.name].metadata() if f.name in self else f.metadata
+            fields.append(T.StructField(f.name, f.dataType, True, meta))
+        return df.to(T.StructType(fields))
+
 
 def unmapped_columns(df: DataFrame, contract: Contract) -> list[str]:
     """Columns of ``df`` the contract does not know, in frame order."""
@@ -183,7 +191,7 @@ def project_to_contract(df: DataFrame, contract: Contract, on_unmapped: str = "d
         raise ValueError(f"columns not in the contract: {extra}")
     if on_unmapped not in ("drop", "error"):
         raise ValueError(f"on_unmapped must be 'drop', 'keep' or 'error', not {on_unmapped!r}")
-    return df.select(*[F.col(quote(c)) for c in df.columns if c in contract])
+    return df.selectExpr(*[quote(c) for c in df.columns if c in contract])
 
 
 def _int_rule_name(target: T.DataType) -> str:
@@ -194,59 +202,59 @@ def _narrower_int(source: T.DataType, target: T.DataType) -> bool:
     return _INT_ORDER.index(type(source)) > _INT_ORDER.index(type(target))
 
 
-def column_rules(c: Column, source: T.DataType, spec: ColumnSpec) -> list[tuple[str, Column]]:
-    """The rules a column can break, as (rule, condition) in testing order.
+def column_rules(e: str, source: T.DataType, spec: ColumnSpec) -> list[tuple[str, str]]:
+    """The rules a column can break, as (rule, SQL condition) in testing order.
 
-    ``c`` must already have NaN turned into NULL.  Each condition is true
-    exactly when the cell breaks that rule and none tested before it.
+    ``e`` is the column's SQL expression with NaN already turned into NULL.
+    Tested in order, the first true condition names the rule the cell
+    breaks.
     """
     target = spec.data_type
-    rules: list[tuple[str, Column]] = []
+    rules: list[tuple[str, str]] = []
     if not spec.nullable:
-        rules.append((NOT_NULL, c.isNull()))
+        rules.append((NOT_NULL, f"{e} IS NULL"))
+    castable = (CASTABLE, f"{e} IS NOT NULL AND try_cast({e} AS {type_name(target)}) IS NULL")
     if isinstance(target, INTEGRAL_TYPES):
         _, lo, hi = _INT_RANGES[type(target)]
+        out_of_range = f"{e} < {lo} OR {e} > {hi}"
         if isinstance(source, FLOATING_TYPES + (T.DecimalType,)):
             # x % 1 is NaN for an infinity, and NaN differs from 0.
-            rules.append((WHOLE_NUMBER, (c % F.lit(1)) != F.lit(0)))
-            rules.append((_int_rule_name(target), (c < F.lit(lo)) | (c > F.lit(hi))))
+            rules.append((WHOLE_NUMBER, f"{e} % 1 <> 0"))
+            rules.append((_int_rule_name(target), out_of_range))
         elif isinstance(source, INTEGRAL_TYPES) and _narrower_int(source, target):
-            rules.append((_int_rule_name(target), (c < F.lit(lo)) | (c > F.lit(hi))))
+            rules.append((_int_rule_name(target), out_of_range))
         elif isinstance(source, T.StringType):
-            rules.append((CASTABLE, c.isNotNull() & c.try_cast(target).isNull()))
+            rules.append(castable)
     elif isinstance(target, T.DecimalType):
         if isinstance(source, T.StringType):
-            rules.append((CASTABLE, c.isNotNull() & c.try_cast(target).isNull()))
+            rules.append(castable)
         elif isinstance(source, FLOATING_TYPES + INTEGRAL_TYPES + (T.DecimalType,)):
-            rules.append((FITS_DECIMAL, c.isNotNull() & c.try_cast(target).isNull()))
+            rules.append((FITS_DECIMAL, castable[1]))
     elif isinstance(target, (T.DoubleType, T.FloatType, T.BooleanType, T.DateType,
                              T.TimestampType, T.TimestampNTZType)):
         if isinstance(source, T.StringType):
-            rules.append((CASTABLE, c.isNotNull() & c.try_cast(target).isNull()))
+            rules.append(castable)
     elif isinstance(target, T.StringType) and spec.max_length is not None:
-        text = c if isinstance(source, T.StringType) else c.cast("string")
-        rules.append((MAX_LENGTH, F.length(text) > F.lit(int(spec.max_length))))
+        text = e if isinstance(source, T.StringType) else f"CAST({e} AS STRING)"
+        rules.append((MAX_LENGTH, f"length({text}) > {int(spec.max_length)}"))
     return rules
 
 
-def rule_expression(c: Column, source: T.DataType, spec: ColumnSpec) -> Column | None:
-    """The name of the first rule the cell breaks, or NULL; None if it cannot break any."""
-    rules = column_rules(c, source, spec)
+def rule_sql(rules: list[tuple[str, str]]) -> str | None:
+    """SQL naming the first rule a cell breaks, or NULL; None without rules."""
     if not rules:
         return None
-    expr = None
-    for rule, cond in rules:
-        expr = F.when(cond, F.lit(rule)) if expr is None else expr.when(cond, F.lit(rule))
-    return expr
+    whens = " ".join(f"WHEN {cond} THEN {string_literal(rule)}" for rule, cond in rules)
+    return f"CASE {whens} END"
 
 
 def _checked_columns(df: DataFrame, contract: Contract):
-    """(name, NaN-free column, source type, spec) for every contract column of df."""
+    """(name, NaN-free SQL expression, source type, spec) per contract column of df."""
     out = []
     for field in df.schema.fields:
         if field.name in contract:
-            c = missing_to_null(F.col(quote(field.name)), field.dataType)
-            out.append((field.name, c, field.dataType, contract[field.name]))
+            e = missing_to_null_sql(quote(field.name), field.dataType)
+            out.append((field.name, e, field.dataType, contract[field.name]))
     return out
 
 
@@ -259,45 +267,31 @@ def contract_violations(df: DataFrame, contract: Contract,
     and rows without any are filtered out before the array is exploded.
     """
     entries = []
-    for name, c, source, spec in _checked_columns(df, contract):
-        expr = rule_expression(c, source, spec)
-        if expr is not None:
-            entries.append(F.when(expr.isNotNull(), F.struct(
-                F.lit(name).alias("column_name"), expr.alias("rule"))))
-    kept = [F.col(quote(k)) for k in keep]
+    for name, e, source, spec in _checked_columns(df, contract):
+        rule = rule_sql(column_rules(e, source, spec))
+        if rule is not None:
+            entries.append(f"named_struct('column_name', {string_literal(name)}, 'rule', {rule})")
+    kept = [quote(k) for k in keep]
     if not entries:
-        schema = df.select(*kept).schema.add("column_name", "string").add("rule", "string")
+        schema = df.selectExpr(*kept).schema.add("column_name", "string").add("rule", "string")
         return df.sparkSession.createDataFrame([], schema)
-    broken = F.filter(F.array(*entries), lambda e: e.isNotNull())
-    return (df.select(*kept, broken.alias("__broken"))
-              .where(F.size("__broken") > 0)
-              .select(*[F.col(quote(k)) for k in keep], F.inline("__broken")))
+    broken = f"filter(array({', '.join(entries)}), v -> v.rule IS NOT NULL) AS __broken"
+    return (df.selectExpr(*kept, broken)
+              .where("size(__broken) > 0")
+              .selectExpr(*kept, "inline(__broken)"))
 
 
 def violation_counts(df: DataFrame, contract: Contract) -> DataFrame:
     """Rows breaking each (column_name, rule), pairs without a break left out.
 
-    A single global aggregate of conditional counts: every partition folds
-    its rows into one partial row, so neither a hot value nor a hot column
-    concentrates work in one task, and no row is exploded or shuffled.
+    Counts the rows of :func:`contract_violations`, so the two always agree.
+    Each task pre-aggregates its own violations, so it sends at most one
+    row per pair that occurs in it: a rule broken by a third of all rows
+    costs no more shuffle than one broken once, and rows without
+    violations are dropped before any exchange.
     """
-    counts = []
-    labels = []
-    for name, c, source, spec in _checked_columns(df, contract):
-        expr = rule_expression(c, source, spec)
-        if expr is None:
-            continue
-        for rule, _ in column_rules(c, source, spec):
-            counts.append(F.count_if(F.coalesce(expr == F.lit(rule), F.lit(False))))
-            labels.append((name, rule))
-    schema = "column_name string, rule string, rows bigint"
-    if not counts:
-        return df.sparkSession.createDataFrame([], schema)
-    totals = df.agg(*[cnt.alias(f"c{i}") for i, cnt in enumerate(counts)])
-    pairs = F.array(*[F.struct(F.lit(n).alias("column_name"), F.lit(r).alias("rule"),
-                               F.col(f"c{i}").alias("rows"))
-                      for i, (n, r) in enumerate(labels)])
-    return totals.select(F.inline(pairs)).where(F.col("rows") > 0)
+    violations = contract_violations(df, contract)
+    return violations.groupBy("column_name", "rule").count().withColumnRenamed("count", "rows")
 
 
 def apply_type_contract(df: DataFrame, contract: Contract, strict: bool = True) -> DataFrame:
@@ -309,25 +303,26 @@ def apply_type_contract(df: DataFrame, contract: Contract, strict: bool = True)
     extra scan.  NaN becomes NULL first, so NaN in a required column fails.
     The contract's length and nullability go into the field metadata.
     """
-    out = []
+    exprs = []
     for field in df.schema.fields:
-        col = F.col(quote(field.name))
+        q = quote(field.name)
         if field.name not in contract:
-            out.append(col)
+            exprs.append(q)
             continue
         spec = contract[field.name]
-        c = missing_to_null(col, field.dataType)
+        e = missing_to_null_sql(q, field.dataType)
         target = spec.data_type
-        cast = c if field.dataType == target else c.cast(target)
-        if strict:
-            expr = rule_expression(c, field.dataType, spec)
-            if expr is not None:
-                message = F.concat(F.lit(f"contract violation in column {field.name}: "),
-                                   expr, F.lit(" (value "),
-                                   F.coalesce(c.cast("string"), F.lit("NULL")), F.lit(")"))
-                cast = F.when(expr.isNotNull(), F.raise_error(message)).otherwise(cast)
-        out.append(cast.alias(field.name, metadata=spec.metadata()))
-    return df.select(*out)
+        cast = e if field.dataType == target else f"CAST({e} AS {type_name(target)})"
+        rules = column_rules(e, field.dataType, spec) if strict else []
+        if rules:
+            whens = " ".join(
+                f"WHEN {cond} THEN raise_error(concat("
+                f"{string_literal(f'contract violation in column {field.name}: {rule} (value ')}, "
+                f"coalesce(CAST({e} AS STRING), 'NULL'), ')'))"
+                for rule, cond in rules)
+            cast = f"CASE {whens} ELSE {cast} END"
+        exprs.append(q if cast == q else f"{cast} AS {q}")
+    return contract.with_metadata(df.selectExpr(*exprs))
 
 
 def load_integral_doubles(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (),
@@ -341,12 +336,11 @@ def load_integral_doubles(df: DataFrame, columns: Sequence[str], keep: Sequence[
     """
     target_type = parse_spark_type(target)
     _, lo, hi = _INT_RANGES[type(target_type)]
-    types = dict((f.name, f.dataType) for f in df.schema.fields)
-    ok = F.lit(True)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    conditions = []
     values = []
     for name in columns:
-        c = missing_to_null(F.col(quote(name)), types[name])
-        fine = c.isNull() | (((c % F.lit(1)) == F.lit(0)) & (c >= F.lit(lo)) & (c <= F.lit(hi)))
-        ok = ok & fine
-        values.append(c.cast(target_type).alias(name))
-    return df.where(ok).select(*[F.col(quote(k)) for k in keep], *values)
+        e = missing_to_null_sql(quote(name), types[name])
+        conditions.append(f"({e} IS NULL OR ({e} % 1 = 0 AND {e} >= {lo} AND {e} <= {hi}))")
+        values.append(f"CAST({e} AS {type_name(target_type)}) AS {quote(name)}")
+    return df.where(" AND ".join(conditions)).selectExpr(*[quote(k) for k in keep], *values)

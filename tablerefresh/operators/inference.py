@@ -11,12 +11,11 @@ one ``select``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tablerefresh.functions.names import quote
-from tablerefresh.functions.values import FLOATING_TYPES, INTEGRAL_TYPES, missing_to_null, to_text
+from tablerefresh.functions.values import (FLOATING_TYPES, INTEGRAL_TYPES, missing_to_null_sql,
+                                           project, to_text_sql)
 from tablerefresh.operators.contract import ColumnSpec, Contract
 
 # Length of the text type chosen for columns of no other storage type.
@@ -53,32 +52,26 @@ def derive_contract(df: DataFrame) -> Contract:
     return Contract(specs)
 
 
-def interval_micros(c: Column) -> Column:
+def interval_micros_sql(e: str) -> str:
     """A day-time interval as a count of microseconds."""
-    seconds = c.cast("interval day to second").cast("decimal(26,6)")
-    return (seconds * F.lit(1_000_000)).cast("bigint")
+    return f"CAST(CAST(CAST({e} AS INTERVAL DAY TO SECOND) AS DECIMAL(26,6)) * 1000000 AS BIGINT)"
 
 
-def to_storage_value(c: Column, dtype: T.DataType) -> Column:
+def storage_value_sql(e: str, dtype: T.DataType) -> str:
     """A value converted to the storage type ``storage_sql_type`` picks for it."""
-    if isinstance(dtype, T.BooleanType):
-        return c
+    if isinstance(dtype, (T.BooleanType, T.TimestampNTZType, T.StringType)):
+        return e
     if isinstance(dtype, INTEGRAL_TYPES):
-        return c.cast("bigint")
+        return f"CAST({e} AS BIGINT)"
     if isinstance(dtype, FLOATING_TYPES):
-        return missing_to_null(c, dtype).cast("double")
-    if isinstance(dtype, T.TimestampNTZType):
-        return c
+        return f"CAST({missing_to_null_sql(e, dtype)} AS DOUBLE)"
     if isinstance(dtype, T.TimestampType):
-        return c.cast("timestamp_ntz")
+        return f"CAST({e} AS TIMESTAMP_NTZ)"
     if isinstance(dtype, T.DayTimeIntervalType):
-        return interval_micros(c)
-    if isinstance(dtype, T.StringType):
-        return c
-    return to_text(c, dtype)
+        return interval_micros_sql(e)
+    return to_text_sql(e, dtype)
 
 
 def cast_to_derived(df: DataFrame) -> DataFrame:
-    """Convert every column to its derived storage type, in one ``select``."""
-    return df.select(*[to_storage_value(F.col(quote(f.name)), f.dataType).alias(f.name)
-                       for f in df.schema.fields])
+    """Convert every column to its derived storage type, in one ``selectExpr``."""
+    return project(df, lambda e, t, n: storage_value_sql(e, t))

@@ -11,9 +11,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tablerefresh.functions.names import UPPER, name_collisions, normalize_name, quote
+from tablerefresh.functions.names import UPPER, name_collisions, normalize_name
+from tablerefresh.functions.sql import quote, string_literal
 from tablerefresh.operators.contract import Contract
 from tablerefresh.operators.inference import storage_sql_type
 
@@ -88,10 +89,10 @@ def unmapped_column_report(df: DataFrame, contract: Contract) -> DataFrame:
     extra = [c for c in df.columns if c not in contract]
     if not extra:
         return df.sparkSession.createDataFrame([], UNMAPPED)
-    counts = df.agg(*[F.count(F.col(quote(c))).alias(f"c{i}") for i, c in enumerate(extra)])
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").alias("non_null_rows"))
-                      for i, c in enumerate(extra)])
-    return counts.select(F.inline(pairs))
+    counts = df.selectExpr(*[f"count({quote(c)}) AS __c{i}" for i, c in enumerate(extra)])
+    pairs = ", ".join(f"named_struct('column_name', {string_literal(c)}, 'non_null_rows', __c{i})"
+                      for i, c in enumerate(extra))
+    return counts.selectExpr(f"inline(array({pairs}))")
 
 
 def preview_rows(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) -> DataFrame:
@@ -102,6 +103,7 @@ def preview_rows(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = Non
     partition and merges them, so no task sorts the whole table.
     """
     first = list(order_by or [])
-    rest = [c for c in df.columns if c not in first]
-    keys = [F.col(quote(c)).asc_nulls_last() for c in first + rest]
-    return df.orderBy(*keys).limit(n)
+    sortable = {f.name for f in df.schema.fields if not isinstance(f.dataType, T.MapType)}
+    keys = [c for c in first + [c for c in df.columns if c not in first] if c in sortable]
+    order = ", ".join(f"{quote(c)} ASC NULLS LAST" for c in keys)
+    return df.sparkSession.sql(f"SELECT * FROM {{frame}} ORDER BY {order} LIMIT {int(n)}", frame=df)

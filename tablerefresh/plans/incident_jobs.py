@@ -23,17 +23,16 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablerefresh.functions import names, stamp, values
 from tablerefresh.functions.names import LOWER
+from tablerefresh.functions.sql import string_literal
 from tablerefresh.functions.stamp import REFRESH_COLUMN_LOWER
 from tablerefresh.operators import contract as contract_ops
 from tablerefresh.operators import reports
 from tablerefresh.operators.contract import Contract
 from tablerefresh.plans import refresh
 from tablerefresh.sinks.catalog import CatalogTarget
-from tablerefresh.sinks.metrics import counted, observed_rows
 from tablerefresh.sources.tables import read_table
 
 # Stamp of every load these jobs make unless the caller gives one.
@@ -327,11 +326,11 @@ def refresh_reader_isolation(spark: SparkSession, tables: str) -> DataFrame:
     refresh.full_refresh(read_table(spark, tables, SNAPSHOT), target, contract, None, second, LOWER)
     after_second = target.read()
 
-    def seen(df: DataFrame, reader: str, refresh: str) -> DataFrame:
+    def seen(df: DataFrame, reader: str, refresh_outcome: str) -> DataFrame:
         return (df.groupBy(REFRESH_COLUMN_LOWER).count()
-                  .select(F.lit(reader).alias("reader"), F.lit(refresh).alias("refresh"),
-                          F.col(REFRESH_COLUMN_LOWER).alias("refresh_date"),
-                          F.col("count").alias("rows")))
+                  .selectExpr(f"{string_literal(reader)} AS reader",
+                              f"{string_literal(refresh_outcome)} AS refresh",
+                              f"{REFRESH_COLUMN_LOWER} AS refresh_date", "count AS rows"))
 
     return (seen(opened_before, "opened_before_both", "source_" + outcome)
             .unionByName(seen(after_failed, "opened_after_source_refresh", "source_" + outcome))

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablerefresh.functions.names import LOWER, UPPER, normalize_column_names
 from tablerefresh.functions.stamp import (REFRESH_COLUMN_LOWER, REFRESH_COLUMN_UPPER,
-                                          add_refresh_timestamp, resolve_stamp, stamp_literal)
+                                          add_refresh_timestamp, resolve_stamp, stamp_sql)
 from tablerefresh.operators.contract import (Contract, apply_type_contract, missing_columns,
                                              project_to_contract, unmapped_columns)
 from tablerefresh.operators.inference import cast_to_derived, derive_contract
@@ -58,9 +58,8 @@ class RefreshResult:
 
     def report(self, spark: SparkSession) -> DataFrame:
         """One row: ``rows_loaded`` and ``refreshed_at``."""
-        return spark.createDataFrame([(self.rows_loaded, self.refreshed_at.isoformat(sep=" "))],
-                                     "rows_loaded bigint, refreshed_at string") \
-            .select("rows_loaded", stamp_literal(self.refreshed_at).alias("refreshed_at"))
+        return spark.createDataFrame([(self.rows_loaded,)], "rows_loaded bigint") \
+            .selectExpr("rows_loaded", f"{stamp_sql(self.refreshed_at)} AS refreshed_at")
 
 
 def stamp_column_for(case: str) -> str:

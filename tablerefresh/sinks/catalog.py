@@ -21,10 +21,9 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablerefresh.functions.names import quote
+from tablerefresh.functions.sql import quote, string_literal, type_name
 from tablerefresh.sinks.metrics import counted, observed_rows
 
 log = logging.getLogger(__name__)
@@ -41,9 +40,6 @@ def _sql_identifier(name: str) -> str:
     return ".".join(quote(part) for part in name.split("."))
 
 
-def _sql_string(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
 
 def _version_name(target: str) -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
@@ -105,9 +101,9 @@ class CatalogTarget:
 
     def _point_at(self, version: str) -> None:
         previous = self.current_table() if self.is_versioned() else None
-        props = f"{_sql_string(CURRENT)} = {_sql_string(version)}"
+        props = f"{string_literal(CURRENT)} = {string_literal(version)}"
         if previous:
-            props += f", {_sql_string(PREVIOUS)} = {_sql_string(previous)}"
+            props += f", {string_literal(PREVIOUS)} = {string_literal(previous)}"
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {_sql_identifier(self.name)} TBLPROPERTIES ({props}) "
             f"AS SELECT * FROM {_sql_identifier(version)}")
@@ -138,10 +134,15 @@ class CatalogTarget:
         extra = [c for c in df.columns if c not in known]
         if extra:
             raise ValueError(f"{self.name} has no columns {extra}")
-        present = set(df.columns)
-        return df.select(*[
-            (F.col(quote(f.name)) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in fields])
+        types = {f.name: f.dataType for f in df.schema.fields}
+        exprs = []
+        for f in fields:
+            if types.get(f.name) == f.dataType:
+                exprs.append(quote(f.name))
+            else:
+                source = quote(f.name) if f.name in types else "NULL"
+                exprs.append(f"CAST({source} AS {type_name(f.dataType)}) AS {quote(f.name)}")
+        return df.selectExpr(*exprs)
 
     def append(self, df: DataFrame) -> int:
         """Append ``df`` by column name, creating the target first if absent.
