@@ -263,19 +263,25 @@ def contract_violations(df: DataFrame, contract: Contract,
     """Every cell that breaks the contract: the ``keep`` columns as read, then
     ``column_name`` and ``rule``; one row per source row and broken rule.
 
-    One pass with no shuffle: each row carries an array of its broken rules,
-    and rows without any are filtered out before the array is exploded.
+    One pass with no shuffle.  Each column adds an empty array, or a
+    one-element array naming the rule its cell breaks; the concatenation of
+    those arrays lists a row's violations.  Rows with an empty list are
+    dropped before the list is unfolded, and every step is generated code.
     """
     entries = []
     for name, e, source, spec in _checked_columns(df, contract):
-        rule = rule_sql(column_rules(e, source, spec))
-        if rule is not None:
-            entries.append(f"named_struct('column_name', {string_literal(name)}, 'rule', {rule})")
+        rules = column_rules(e, source, spec)
+        if not rules:
+            continue
+        whens = " ".join(
+            f"WHEN {cond} THEN array(named_struct('column_name', {string_literal(name)}, "
+            f"'rule', {string_literal(rule)}))" for rule, cond in rules)
+        entries.append(f"CASE {whens} ELSE array() END")
     kept = [quote(k) for k in keep]
     if not entries:
         schema = df.selectExpr(*kept).schema.add("column_name", "string").add("rule", "string")
         return df.sparkSession.createDataFrame([], schema)
-    broken = f"filter(array({', '.join(entries)}), v -> v.rule IS NOT NULL) AS __broken"
+    broken = f"flatten(array({', '.join(entries)})) AS __broken"
     return (df.selectExpr(*kept, broken)
               .where("size(__broken) > 0")
               .selectExpr(*kept, "inline(__broken)"))
