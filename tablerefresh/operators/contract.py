@@ -263,12 +263,14 @@ def contract_violations(df: DataFrame, contract: Contract,
     """Every cell that breaks the contract: the ``keep`` columns as read, then
     ``column_name`` and ``rule``; one row per source row and broken rule.
 
-    One pass with no shuffle.  Each column adds an empty array, or a
-    one-element array naming the rule its cell breaks; the concatenation of
-    those arrays lists a row's violations.  Rows with an empty list are
-    dropped before the list is unfolded, and every step is generated code.
+    One pass with no shuffle, all in generated code.  Every row is first
+    tested with one boolean predicate, so rows that break nothing - most
+    rows of a healthy source - cost no allocation.  For the others each
+    column adds an empty array, or a one-element array naming the rule its
+    cell breaks, and the concatenation is unfolded into rows.
     """
     entries = []
+    conditions = []
     for name, e, source, spec in _checked_columns(df, contract):
         rules = column_rules(e, source, spec)
         if not rules:
@@ -277,14 +279,13 @@ def contract_violations(df: DataFrame, contract: Contract,
             f"WHEN {cond} THEN array(named_struct('column_name', {string_literal(name)}, "
             f"'rule', {string_literal(rule)}))" for rule, cond in rules)
         entries.append(f"CASE {whens} ELSE array() END")
+        conditions.extend(f"coalesce({cond}, false)" for _, cond in rules)
     kept = [quote(k) for k in keep]
     if not entries:
         schema = df.selectExpr(*kept).schema.add("column_name", "string").add("rule", "string")
         return df.sparkSession.createDataFrame([], schema)
-    broken = f"flatten(array({', '.join(entries)})) AS __broken"
-    return (df.selectExpr(*kept, broken)
-              .where("size(__broken) > 0")
-              .selectExpr(*kept, "inline(__broken)"))
+    broken = f"inline(flatten(array({', '.join(entries)})))"
+    return df.where(" OR ".join(conditions)).selectExpr(*kept, broken)
 
 
 def violation_counts(df: DataFrame, contract: Contract) -> DataFrame:
