@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tablerefresh.functions.sql import quote, string_literal
 
@@ -28,19 +27,13 @@ def resolve_stamp(refreshed_at: dt.datetime | dt.date | str | None = None) -> dt
     return dt.datetime.combine(refreshed_at, dt.time())
 
 
-def stamp_literal(refreshed_at: dt.datetime) -> Column:
-    """A ``timestamp_ntz`` literal of the wall-clock value, free of any zone.
+def stamp_sql(refreshed_at: dt.datetime) -> str:
+    """The stamp as SQL text: a ``timestamp_ntz`` literal of the wall-clock value.
 
     Built from text rather than from a Python datetime so that neither the
     Python process zone nor the session zone can shift it.
     """
     text = refreshed_at.isoformat(sep=" ", timespec="microseconds")
-    return F.lit(text).cast("timestamp_ntz")
-
-
-def stamp_sql(refreshed_at: dt.datetime) -> str:
-    """The stamp as SQL expression text, a ``timestamp_ntz`` literal."""
-    text = refreshed_at.isoformat(sep=" ", timespec="microseconds")
     return f"CAST({string_literal(text)} AS TIMESTAMP_NTZ)"
 
 

@@ -16,7 +16,6 @@ visible only at job commit, so a failed append adds nothing.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 import uuid
 from collections.abc import Sequence
 
@@ -26,8 +25,6 @@ from pyspark.sql import types as T
 from tablerefresh.functions.sql import quote, string_literal, type_name
 from tablerefresh.sinks.metrics import counted, observed_rows
 
-log = logging.getLogger(__name__)
-
 # View property naming the version table a target currently reads.
 CURRENT = "tablerefresh.current"
 PREVIOUS = "tablerefresh.previous"

@@ -12,19 +12,15 @@ the driver only sends those few statements.
 
 from __future__ import annotations
 
-import logging
 import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from tablerefresh.operators.contract import Contract
 from tablerefresh.operators.inference import storage_sql_type
 from tablerefresh.sinks.metrics import counted, observed_rows
 
-log = logging.getLogger(__name__)
-
 # Rows per insert statement batch, as in the original load.
 DEFAULT_BATCH_SIZE = 5000
 
@@ -167,10 +163,12 @@ class JdbcTarget:
         With ``replace`` the old rows go in the same transaction.  Returns
         the number of rows loaded.
         """
+        if self.connect is None:
+            raise ValueError("publish needs a connection factory (connect=...)")
         staging = f"{self.table}__stg_{uuid.uuid4().hex[:12]}"
         observed, observation = counted(df)
-        self._writer(observed, "errorifexists", staging).save()
         try:
+            self._writer(observed, "errorifexists", staging).save()
             rows = observed_rows(observation)
             staged = self._staged_count(staging)
             if staged != rows:
@@ -186,9 +184,16 @@ class JdbcTarget:
                               f"SELECT {cols} FROM {quote_table(staging)}")
             self._execute(statements)
         finally:
-            self._execute([f"DROP TABLE {quote_table(staging)}"])
+            self._drop_staging(staging)
         return rows
 
+    def _drop_staging(self, staging: str) -> None:
+        """Drop the staging table this load made, if it got as far as making it."""
+        try:
+            self._execute([f"DROP TABLE {quote_table(staging)}"])
+        except Exception:
+            pass
+
     def _staged_count(self, staging: str) -> int:
         r = self.spark.read.format("jdbc").option("url", self.url) \
             .option("query", f"SELECT COUNT(*) AS n FROM {quote_table(staging)}")
@@ -196,8 +201,3 @@ class JdbcTarget:
             r = r.option(k, v)
         return int(r.load().first()[0])
 
-
-def schema_ddl(schema: T.StructType) -> str:
-    """``createTableColumnTypes`` text for Spark's own table creation."""
-    return ", ".join(f"{quote_identifier(f.name)} {storage_sql_type(f.dataType)}"
-                     for f in schema.fields)
