@@ -136,3 +136,19 @@ def test_interval_becomes_microseconds(spark):
     import datetime as dt
     df = spark.createDataFrame([(dt.timedelta(days=1, seconds=1, microseconds=5),)], "o interval day to second")
     assert cast_to_derived(df).collect()[0][0] == 86_401_000_005
+
+
+def test_guards_hold_without_ansi_mode(spark):
+    """With ANSI mode off Spark casts overflow silently; the guards still fail the job."""
+    from tablerefresh.functions.values import coerce_decimal
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        big = spark.createDataFrame([(1, 0.0, 2 ** 31, "a", 1.0, None)],
+                                    "incident_id bigint, parent_id double, oms_id bigint, title string, voltage double, created string")
+        with pytest.raises(Exception, match="contract violation"):
+            apply_type_contract(big, CONTRACT).collect()
+        with pytest.raises(Exception, match="out of range"):
+            coerce_decimal(spark.createDataFrame([(1e25,)], "x double")).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
