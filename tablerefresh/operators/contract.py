@@ -106,10 +106,23 @@ class ColumnSpec:
         return meta
 
 
+# How string lengths are counted: Unicode code points (an emoji above
+# U+FFFF counts once) or UTF-16 code units (it counts twice), as databases
+# that store UTF-16 text count them.
+CODE_POINTS = "code_points"
+UTF16_UNITS = "utf16_units"
+
+
 class Contract:
-    """An ordered set of target columns, looked up by exact name."""
+    """An ordered set of target columns, looked up by exact name.
+
+    ``length_unit`` says how ``max_length`` counts characters.
+    """
 
-    def __init__(self, columns: Iterable[ColumnSpec]):
+    def __init__(self, columns: Iterable[ColumnSpec], length_unit: str = CODE_POINTS):
+        if length_unit not in (CODE_POINTS, UTF16_UNITS):
+            raise ValueError(f"length_unit must be {CODE_POINTS!r} or {UTF16_UNITS!r}")
+        self.length_unit = length_unit
         self.columns: tuple[ColumnSpec, ...] = tuple(columns)
         self._by_name = {c.name: c for c in self.columns}
         if len(self._by_name) != len(self.columns):
@@ -129,7 +142,7 @@ class Contract:
         return [c.name for c in self.columns]
 
     @classmethod
-    def from_table(cls, contract_df: DataFrame) -> Contract:
+    def from_table(cls, contract_df: DataFrame, length_unit: str = CODE_POINTS) -> Contract:
         """Read a contract table: ``column_name``, ``spark_type`` and optionally
         ``position``, ``sql_type``, ``max_length``, ``nullable``."""
         cols = set(contract_df.columns)
@@ -150,7 +163,7 @@ class Contract:
                 max_length=d.get("max_length"),
                 nullable=True if d.get("nullable") is None else bool(d["nullable"]),
             ))
-        return cls(specs)
+        return cls(specs, length_unit)
 
     def struct_type(self) -> T.StructType:
         return T.StructType([T.StructField(c.name, c.data_type, c.nullable, c.metadata())
@@ -202,7 +215,8 @@ def _narrower_int(source: T.DataType, target: T.DataType) -> bool:
     return _INT_ORDER.index(type(source)) > _INT_ORDER.index(type(target))
 
 
-def column_rules(e: str, source: T.DataType, spec: ColumnSpec) -> list[tuple[str, str]]:
+def column_rules(e: str, source: T.DataType, spec: ColumnSpec,
+                 length_unit: str = CODE_POINTS) -> list[tuple[str, str]]:
     """The rules a column can break, as (rule, SQL condition) in testing order.
 
     ``e`` is the column's SQL expression with NaN already turned into NULL.
@@ -236,7 +250,9 @@ def column_rules(e: str, source: T.DataType, spec: ColumnSpec) -> list[tuple[str
             rules.append(castable)
     elif isinstance(target, T.StringType) and spec.max_length is not None:
         text = e if isinstance(source, T.StringType) else f"CAST({e} AS STRING)"
-        rules.append((MAX_LENGTH, f"length({text}) > {int(spec.max_length)}"))
+        length = (f"length({text})" if length_unit == CODE_POINTS
+                  else f"octet_length(encode({text}, 'UTF-16BE')) div 2")
+        rules.append((MAX_LENGTH, f"{length} > {int(spec.max_length)}"))
     return rules
 
 
@@ -272,7 +288,7 @@ def contract_violations(df: DataFrame, contract: Contract,
     entries = []
     conditions = []
     for name, e, source, spec in _checked_columns(df, contract):
-        rules = column_rules(e, source, spec)
+        rules = column_rules(e, source, spec, contract.length_unit)
         if not rules:
             continue
         whens = " ".join(
@@ -320,7 +336,7 @@ def apply_type_contract(df: DataFrame, contract: Contract, strict: bool = True)
         e = missing_to_null_sql(q, field.dataType)
         target = spec.data_type
         cast = e if field.dataType == target else f"CAST({e} AS {type_name(target)})"
-        rules = column_rules(e, field.dataType, spec) if strict else []
+        rules = column_rules(e, field.dataType, spec, contract.length_unit) if strict else []
         if rules:
             whens = " ".join(
                 f"WHEN {cond} THEN raise_error(concat("

@@ -45,7 +45,7 @@ def target_table_schema(planned: DataFrame, contract: Contract) -> DataFrame:
     rows = []
     for i, name in enumerate(planned.columns, start=1):
         spec = contract[name]
-        rows.append((i, name, spec.data_type.simpleString(),
+        rows.append((i, name, spec.spark_type,
                      None if spec.max_length is None else int(spec.max_length), spec.nullable))
     return planned.sparkSession.createDataFrame(rows, TARGET_SCHEMA)
 

@@ -152,3 +152,12 @@ def test_guards_hold_without_ansi_mode(spark):
             coerce_decimal(spark.createDataFrame([(1e25,)], "x double")).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_length_in_utf16_units(spark):
+    """An emoji above U+FFFF is one code point but two UTF-16 units."""
+    df = spark.createDataFrame([("\U0001F525\U0001F525",), ("abc",)], "title string")
+    spec = [ColumnSpec("title", "string", "NVARCHAR(3)", max_length=3)]
+    assert contract_violations(df, Contract(spec), ["title"]).count() == 0
+    bad = contract_violations(df, Contract(spec, length_unit="utf16_units"), ["title"]).collect()
+    assert [(r.title, r.rule) for r in bad] == [("\U0001F525\U0001F525", "max_length")]
