@@ -180,3 +180,28 @@ def test_refresh_into_an_existing_plain_table(spark):
     full_refresh(rows(spark, [(4, "d")]), t, CONTRACT, refreshed_at=STAMP)
     assert loaded(t) == [(4, "d")]
     assert t.versions() == ()
+
+
+def test_concurrent_readers_never_see_a_mix_or_an_empty_target(spark):
+    import threading
+    t = fresh(spark)
+    old = spark.range(3000).selectExpr("CAST(id AS INT) AS ID", "'old' AS LABEL")
+    new = spark.range(20000).repartition(16).selectExpr("CAST(id AS INT) AS ID", "'new' AS LABEL")
+    full_refresh(old, t, CONTRACT, refreshed_at=STAMP)
+    errors = []
+
+    def refresh_twice():
+        try:
+            full_refresh(new, t, CONTRACT, refreshed_at="2024-03-01 00:00:00")
+            full_refresh(old, t, CONTRACT, refreshed_at="2024-04-01 00:00:00")
+        except Exception as exc:
+            errors.append(exc)
+
+    writer = threading.Thread(target=refresh_twice)
+    writer.start()
+    seen = []
+    while writer.is_alive() or not seen:
+        seen.append(sorted(tuple(r) for r in t.read().groupBy("LABEL").count().collect()))
+    writer.join()
+    assert not errors
+    assert all(s in ([("old", 3000)], [("new", 20000)]) for s in seen), seen
