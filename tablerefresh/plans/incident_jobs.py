@@ -20,6 +20,7 @@ same rows.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,8 @@ from tablerefresh.plans import refresh
 from tablerefresh.sinks.catalog import CatalogTarget
 from tablerefresh.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # Stamp of every load these jobs make unless the caller gives one.
 REPRODUCIBLE_STAMP = dt.datetime(2024, 2, 1)
 
@@ -212,8 +215,9 @@ def prepare_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 def refresh_report(spark: SparkSession, tables: str, refreshed_at=REPRODUCIBLE_STAMP) -> DataFrame:
     """Refresh a target from incident_snapshot; report rows loaded and stamp."""
-    result = refresh.full_refresh(read_table(spark, tables, SNAPSHOT), _target(spark, "refresh_report_target"),
-                              _contract(spark, tables), None, refreshed_at, LOWER)
+    result = refresh.full_refresh(read_table(spark, tables, SNAPSHOT),
+                                  _target(spark, "refresh_report_target"),
+                                  _contract(spark, tables), None, refreshed_at, LOWER)
     return result.report(spark)
 
 
@@ -221,7 +225,7 @@ def full_refresh(spark: SparkSession, tables: str, refreshed_at=REPRODUCIBLE_STA
     """Refresh a target from incident_snapshot and read the target back."""
     target = _target(spark, "full_refresh_target")
     refresh.full_refresh(read_table(spark, tables, SNAPSHOT), target, _contract(spark, tables),
-                     _renames(spark, tables), refreshed_at, LOWER)
+                         _renames(spark, tables), refreshed_at, LOWER)
     return target.read()
 
 
@@ -242,7 +246,7 @@ def wholly_unmapped_refresh(spark: SparkSession, tables: str,
     """
     target = _target(spark, "wholly_unmapped_refresh_target")
     refresh.full_refresh(read_table(spark, tables, LEGACY), target, _contract(spark, tables),
-                     None, refreshed_at, LOWER)
+                         None, refreshed_at, LOWER)
     return target.read()
 
 
@@ -271,7 +275,7 @@ def batched_append(spark: SparkSession, tables: str) -> DataFrame:
     snapshot = contract_ops.apply_type_contract(read_table(spark, tables, SNAPSHOT), contract)
     target = _target(spark, "batched_append_target", fresh=True)
     target.append(snapshot)
-    target.append(snapshot.select(*reversed(snapshot.columns)))
+    target.append(snapshot.selectExpr(*[names.quote(c) for c in reversed(snapshot.columns)]))
     return target.read()
 
 
@@ -295,9 +299,9 @@ def transactional_load(spark: SparkSession, tables: str,
     refresh.full_refresh(read_table(spark, tables, SNAPSHOT), target, contract, None, refreshed_at, LOWER)
     try:
         refresh.full_refresh(read_table(spark, tables, SOURCE), target, contract,
-                         _renames(spark, tables), refreshed_at, LOWER)
-    except Exception:
-        pass
+                             _renames(spark, tables), refreshed_at, LOWER)
+    except Exception as exc:
+        log.info("refresh from %s failed and left the target as it was: %s", SOURCE, exc)
     return target.read()
 
 
@@ -320,7 +324,8 @@ def refresh_reader_isolation(spark: SparkSession, tables: str) -> DataFrame:
     try:
         refresh.full_refresh(read_table(spark, tables, SOURCE), target, contract, renames, second, LOWER)
         outcome = "succeeded"
-    except Exception:
+    except Exception as exc:
+        log.info("refresh from %s failed: %s", SOURCE, exc)
         outcome = "failed"
     after_failed = target.read()
     refresh.full_refresh(read_table(spark, tables, SNAPSHOT), target, contract, None, second, LOWER)
