@@ -1,4 +1,4 @@
-"""Reference SQL for the incident jobs, one ``<job>.sql`` file per job.
+"""Expected results of the incident jobs as SQL, one ``<job>.sql`` file per job.
 
 Each file states in DuckDB SQL what its job returns, over the tables
 registered as views under their own names, with loads stamped
@@ -10,8 +10,8 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
-    """Job name to its reference SQL."""
+def expected_sql() -> dict[str, str]:
+    """Job name to the SQL stating its result."""
     out = {}
     for entry in resources.files(__name__).iterdir():
         if entry.name.endswith(".sql"):

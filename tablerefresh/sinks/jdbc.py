@@ -21,7 +21,7 @@ from tablerefresh.operators.contract import Contract
 from tablerefresh.operators.inference import storage_sql_type
 from tablerefresh.sinks.metrics import counted, observed_rows
 
-# Rows per insert statement batch, as in the original load.
+# Rows per insert statement batch.
 DEFAULT_BATCH_SIZE = 5000
 
 # URL prefixes of databases whose Spark dialect truncates safely; for the

@@ -16,7 +16,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Rows fetched per round trip, as the original chunk size.
+# Rows fetched per round trip; bounds the memory a read task holds.
 DEFAULT_FETCH_SIZE = 50_000
 
 

@@ -10,7 +10,7 @@ from tablerefresh.functions.names import (LOWER, UPPER, ColumnNameCollision, nam
                                           normalize_column_names, normalize_name, rename_columns)
 from tablerefresh.functions.stamp import add_refresh_timestamp
 
-# The two exact renames of the original incident load.
+# Exact renames of two awkward incident source names.
 RENAMES = {"Date/Time": "Date Time", "ILS No.": "ILS No"}
 
 
