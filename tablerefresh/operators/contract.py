@@ -250,9 +250,13 @@ def column_rules(e: str, source: T.DataType, spec: ColumnSpec,
             rules.append(castable)
     elif isinstance(target, T.StringType) and spec.max_length is not None:
         text = e if isinstance(source, T.StringType) else f"CAST({e} AS STRING)"
+        n = int(spec.max_length)
         length = (f"length({text})" if length_unit == CODE_POINTS
                   else f"octet_length(encode({text}, 'UTF-16BE')) div 2")
-        rules.append((MAX_LENGTH, f"{length} > {int(spec.max_length)}"))
+        # A text has no more characters (or UTF-16 units) than UTF-8 bytes, and
+        # its byte length is known without reading it, so only texts longer
+        # than n bytes are counted.
+        rules.append((MAX_LENGTH, f"octet_length({text}) > {n} AND {length} > {n}"))
     return rules
 
 
