@@ -6,6 +6,8 @@ import math
 from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tablerefresh.operators.contract import (ColumnSpec, Contract, apply_type_contract,
                                              contract_violations, load_integral_doubles,
@@ -38,10 +40,10 @@ ROWS = [
 ]
 
 
-def expected_violations():
+def expected_violations(rows=ROWS):
     """The rule each cell breaks, computed cell by cell."""
     out = []
-    for event_id, incident_id, parent_id, oms_id, title, voltage, created, _ in ROWS:
+    for event_id, incident_id, parent_id, oms_id, title, voltage, created, _ in rows:
         def add(column, rule):
             out.append((incident_id, event_id, column, rule))
         if incident_id is None:
@@ -161,3 +163,27 @@ def test_length_in_utf16_units(spark):
     assert contract_violations(df, Contract(spec), ["title"]).count() == 0
     bad = contract_violations(df, Contract(spec, length_unit="utf16_units"), ["title"]).collect()
     assert [(r.title, r.rule) for r in bad] == [("\U0001F525\U0001F525", "max_length")]
+
+
+def _random_rows(draw_ints, draw_doubles, draw_texts, n):
+    return [(i, draw_ints[i], draw_doubles[i], draw_ints[-i - 1], draw_texts[i], 1.0, None, None)
+            for i in range(n)]
+
+
+finite_or_odd = st.one_of(st.none(), st.floats(allow_nan=True, allow_infinity=True),
+                          st.integers(-2 ** 33, 2 ** 33).map(float),
+                          st.sampled_from([0.5, -0.5, 2147483647.0, 2147483648.0, -2147483649.0]))
+int64s = st.one_of(st.none(), st.integers(-2 ** 63, 2 ** 63 - 1),
+                   st.sampled_from([INT_MAX, INT_MAX + 1, INT_MIN, INT_MIN - 1]))
+texts = st.one_of(st.none(), st.text(max_size=6))
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(int64s, min_size=40, max_size=40), st.lists(finite_or_odd, min_size=40, max_size=40),
+       st.lists(texts, min_size=40, max_size=40))
+def test_random_rows_match_brute_force(spark, ints, doubles, strings):
+    rows = _random_rows(ints, doubles, strings, 40)
+    want = Counter(expected_violations(rows))
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = Counter(tuple(r) for r in contract_violations(df, CONTRACT, ["incident_id", "event_id"]).collect())
+    assert got == want
