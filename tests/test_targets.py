@@ -205,3 +205,11 @@ def test_concurrent_readers_never_see_a_mix_or_an_empty_target(spark):
     writer.join()
     assert not errors
     assert all(s in ([("old", 3000)], [("new", 20000)]) for s in seen), seen
+
+
+def test_a_foreign_view_is_not_overwritten(spark):
+    name = f"foreign_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE VIEW {name} AS SELECT 1 AS ID, 'a' AS LABEL")
+    with pytest.raises(ValueError, match="did not create"):
+        full_refresh(three(spark), CatalogTarget(spark, name), CONTRACT, refreshed_at=STAMP)
+    assert spark.table(name).count() == 1
