@@ -46,10 +46,17 @@ def _version_name(target: str) -> str:
 class CatalogTarget:
     """A target table in the session catalog, e.g. ``analytics.incidents``."""
 
-    def __init__(self, spark: SparkSession, name: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, name: str, file_format: str = "parquet",
+                 keep_versions: int = 2):
+        """``keep_versions`` versions made by this process stay after a swap,
+        the current one included (at least 2, so running readers of the
+        previous version keep their files)."""
+        if keep_versions < 2:
+            raise ValueError("keep_versions must be at least 2")
         self.spark = spark
         self.name = name
         self.file_format = file_format
+        self.keep_versions = keep_versions
 
     # -- lookup ---------------------------------------------------------
     def exists(self) -> bool:
@@ -104,8 +111,8 @@ class CatalogTarget:
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {_sql_identifier(self.name)} TBLPROPERTIES ({props}) "
             f"AS SELECT * FROM {_sql_identifier(version)}")
-        keep = {version, previous}
         mine = _CREATED.get(self.name, [])
+        keep = {version, previous, *mine[-self.keep_versions:]}
         for old in [v for v in mine if v not in keep]:
             self._drop(old)
             mine.remove(old)

@@ -213,3 +213,12 @@ def test_a_foreign_view_is_not_overwritten(spark):
     with pytest.raises(ValueError, match="did not create"):
         full_refresh(three(spark), CatalogTarget(spark, name), CONTRACT, refreshed_at=STAMP)
     assert spark.table(name).count() == 1
+
+
+def test_versions_kept_by_this_process(spark):
+    t = CatalogTarget(spark, f"t_{uuid.uuid4().hex[:10]}", keep_versions=3)
+    for i in range(5):
+        full_refresh(rows(spark, [(i, "x")]), t, CONTRACT, refreshed_at=STAMP)
+    assert len(t.versions()) == 3
+    assert [r["ID"] for r in t.read().collect()] == [4]
+    assert all(spark.catalog.tableExists(v) for v in t.versions())
