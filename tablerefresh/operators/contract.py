@@ -299,7 +299,7 @@ def contract_violations(df: DataFrame, contract: Contract,
             f"WHEN {cond} THEN array(named_struct('column_name', {string_literal(name)}, "
             f"'rule', {string_literal(rule)}))" for rule, cond in rules)
         entries.append(f"CASE {whens} ELSE array() END")
-        conditions.extend(f"coalesce({cond}, false)" for _, cond in rules)
+        conditions.extend(f"({cond})" for _, cond in rules)
     kept = [quote(k) for k in keep]
     if not entries:
         schema = df.selectExpr(*kept).schema.add("column_name", "string").add("rule", "string")
