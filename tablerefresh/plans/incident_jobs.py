@@ -10,9 +10,9 @@ Every job takes a SparkSession and the folder holding the tables as
 * ``column_renames``: exact renames of source names to target names.
 
 Target names are lower case, so names are normalised to lower case here.
-Jobs that write a target use a catalog table named after the job (or a
-fresh one where the job must start from no table) and return what the
-target holds afterwards, read back.  Jobs stamp their loads with
+Jobs that write a target use the catalog table named by ``target``, else
+one named after the job (a new one each call where the job must start from
+no table), and return what the target holds afterwards, read back.  Jobs stamp their loads with
 ``REPRODUCIBLE_STAMP`` unless given another time, so a rerun writes the
 same rows.
 """
@@ -69,8 +69,12 @@ def _transformed_source(spark: SparkSession, tables: str,
     return stamp.add_refresh_timestamp(named, refreshed_at, REFRESH_COLUMN_LOWER)
 
 
-def _target(spark: SparkSession, name: str, fresh: bool = False) -> CatalogTarget:
-    return CatalogTarget(spark, f"{name}_{uuid.uuid4().hex[:10]}" if fresh else name)
+def _target(spark: SparkSession, name: str | None, default: str, fresh: bool = False) -> CatalogTarget:
+    """The target named by the caller, else one named after the job (a new
+    one each call where the job must start from no table)."""
+    if name:
+        return CatalogTarget(spark, name)
+    return CatalogTarget(spark, f"{default}_{uuid.uuid4().hex[:10]}" if fresh else default)
 
 
 # -- names and types ------------------------------------------------------
@@ -213,99 +217,109 @@ def prepare_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 # -- loads -----------------------------------------------------------------
 
-def refresh_report(spark: SparkSession, tables: str, refreshed_at=REPRODUCIBLE_STAMP) -> DataFrame:
+def refresh_report(spark: SparkSession, tables: str, refreshed_at=REPRODUCIBLE_STAMP,
+                   target: str | None = None) -> DataFrame:
     """Refresh a target from incident_snapshot; report rows loaded and stamp."""
     result = refresh.full_refresh(read_table(spark, tables, SNAPSHOT),
-                                  _target(spark, "refresh_report_target"),
+                                  _target(spark, target, "refresh_report_target"),
                                   _contract(spark, tables), None, refreshed_at, LOWER)
     return result.report(spark)
 
 
-def full_refresh(spark: SparkSession, tables: str, refreshed_at=REPRODUCIBLE_STAMP) -> DataFrame:
+def full_refresh(spark: SparkSession, tables: str, refreshed_at=REPRODUCIBLE_STAMP,
+                 target: str | None = None) -> DataFrame:
     """Refresh a target from incident_snapshot and read the target back."""
-    target = _target(spark, "full_refresh_target")
-    refresh.full_refresh(read_table(spark, tables, SNAPSHOT), target, _contract(spark, tables),
+    sink = _target(spark, target, "full_refresh_target")
+    refresh.full_refresh(read_table(spark, tables, SNAPSHOT), sink, _contract(spark, tables),
                          _renames(spark, tables), refreshed_at, LOWER)
-    return target.read()
+    return sink.read()
 
 
 def derived_contract_refresh(spark: SparkSession, tables: str,
-                             refreshed_at=REPRODUCIBLE_STAMP) -> DataFrame:
+                             refreshed_at=REPRODUCIBLE_STAMP,
+                             target: str | None = None) -> DataFrame:
     """Refresh a target from legacy_extract with types derived from its own."""
-    target = _target(spark, "derived_contract_refresh_target")
-    refresh.full_refresh(read_table(spark, tables, LEGACY), target, None, None, refreshed_at, LOWER)
-    return target.read()
+    sink = _target(spark, target, "derived_contract_refresh_target")
+    refresh.full_refresh(read_table(spark, tables, LEGACY), sink, None, None, refreshed_at, LOWER)
+    return sink.read()
 
 
 def wholly_unmapped_refresh(spark: SparkSession, tables: str,
-                            refreshed_at=REPRODUCIBLE_STAMP) -> DataFrame:
+                            refreshed_at=REPRODUCIBLE_STAMP,
+                            target: str | None = None) -> DataFrame:
     """Refresh the incident target from legacy_extract, whose columns it lacks.
 
     Only the stamp survives the projection; the dropped columns are
     reported in the log and in the refresh result.
     """
-    target = _target(spark, "wholly_unmapped_refresh_target")
-    refresh.full_refresh(read_table(spark, tables, LEGACY), target, _contract(spark, tables),
+    sink = _target(spark, target, "wholly_unmapped_refresh_target")
+    refresh.full_refresh(read_table(spark, tables, LEGACY), sink, _contract(spark, tables),
                          None, refreshed_at, LOWER)
-    return target.read()
+    return sink.read()
 
 
-def load_row_count(spark: SparkSession, tables: str) -> DataFrame:
+def load_row_count(spark: SparkSession, tables: str,
+                   target: str | None = None) -> DataFrame:
     """Rows a load of incident_source reads and writes, counted by the write."""
     frame = _transformed_source(spark, tables)
-    rows = _target(spark, "load_row_count_target").publish(frame)
+    rows = _target(spark, target, "load_row_count_target").publish(frame)
     return spark.createDataFrame([(rows,)], "rows_read bigint")
 
 
-def create_table_if_missing(spark: SparkSession, tables: str) -> DataFrame:
+def create_table_if_missing(spark: SparkSession, tables: str,
+                            target: str | None = None) -> DataFrame:
     """Create a target from the contract, load incident_snapshot, create again
     (which leaves it alone) and read it back."""
     contract = _contract(spark, tables)
-    target = _target(spark, "create_table_if_missing_target", fresh=True)
-    target.create_if_missing(contract.struct_type())
-    target.append(contract_ops.apply_type_contract(read_table(spark, tables, SNAPSHOT), contract))
-    target.create_if_missing(contract.struct_type())
-    return target.read()
+    sink = _target(spark, target, "create_table_if_missing_target", fresh=True)
+    sink.create_if_missing(contract.struct_type())
+    sink.append(contract_ops.apply_type_contract(read_table(spark, tables, SNAPSHOT), contract))
+    sink.create_if_missing(contract.struct_type())
+    return sink.read()
 
 
-def batched_append(spark: SparkSession, tables: str) -> DataFrame:
+def batched_append(spark: SparkSession, tables: str,
+                   target: str | None = None) -> DataFrame:
     """Append incident_snapshot twice to a new target, by column name; the
     first append creates it.  The target holds every row twice."""
     contract = _contract(spark, tables)
     snapshot = contract_ops.apply_type_contract(read_table(spark, tables, SNAPSHOT), contract)
-    target = _target(spark, "batched_append_target", fresh=True)
-    target.append(snapshot)
-    target.append(snapshot.selectExpr(*[names.quote(c) for c in reversed(snapshot.columns)]))
-    return target.read()
+    sink = _target(spark, target, "batched_append_target", fresh=True)
+    sink.append(snapshot)
+    sink.append(snapshot.selectExpr(*[names.quote(c) for c in reversed(snapshot.columns)]))
+    return sink.read()
 
 
-def truncate_reload(spark: SparkSession, tables: str) -> DataFrame:
+def truncate_reload(spark: SparkSession, tables: str,
+                    target: str | None = None) -> DataFrame:
     """Load incident_snapshot, then empty the target in place and load it again."""
     contract = _contract(spark, tables)
     snapshot = contract_ops.apply_type_contract(read_table(spark, tables, SNAPSHOT), contract)
-    target = _target(spark, "truncate_reload_target")
-    target.publish(snapshot)
-    target.truncate_reload(snapshot)
-    return target.read()
+    sink = _target(spark, target, "truncate_reload_target")
+    sink.publish(snapshot)
+    sink.truncate_reload(snapshot)
+    return sink.read()
 
 
 def transactional_load(spark: SparkSession, tables: str,
-                       refreshed_at=REPRODUCIBLE_STAMP) -> DataFrame:
+                       refreshed_at=REPRODUCIBLE_STAMP,
+                       target: str | None = None) -> DataFrame:
     """Refresh from incident_snapshot, then attempt a refresh from
     incident_source, which breaks the contract; the target keeps the rows of
     the first refresh."""
     contract = _contract(spark, tables)
-    target = _target(spark, "transactional_load_target")
-    refresh.full_refresh(read_table(spark, tables, SNAPSHOT), target, contract, None, refreshed_at, LOWER)
+    sink = _target(spark, target, "transactional_load_target")
+    refresh.full_refresh(read_table(spark, tables, SNAPSHOT), sink, contract, None, refreshed_at, LOWER)
     try:
-        refresh.full_refresh(read_table(spark, tables, SOURCE), target, contract,
+        refresh.full_refresh(read_table(spark, tables, SOURCE), sink, contract,
                              _renames(spark, tables), refreshed_at, LOWER)
     except Exception as exc:
         log.info("refresh from %s failed and left the target as it was: %s", SOURCE, exc)
-    return target.read()
+    return sink.read()
 
 
-def refresh_reader_isolation(spark: SparkSession, tables: str) -> DataFrame:
+def refresh_reader_isolation(spark: SparkSession, tables: str,
+                             target: str | None = None) -> DataFrame:
     """What readers of a target see around a failed and a successful refresh.
 
     The target is first refreshed from incident_snapshot.  A reader opened
@@ -317,19 +331,19 @@ def refresh_reader_isolation(spark: SparkSession, tables: str) -> DataFrame:
     """
     contract = _contract(spark, tables)
     renames = _renames(spark, tables)
-    target = _target(spark, "refresh_reader_isolation_target")
+    sink = _target(spark, target, "refresh_reader_isolation_target")
     first, second = REPRODUCIBLE_STAMP - dt.timedelta(days=1), REPRODUCIBLE_STAMP
-    refresh.full_refresh(read_table(spark, tables, SNAPSHOT), target, contract, None, first, LOWER)
-    opened_before = target.read()
+    refresh.full_refresh(read_table(spark, tables, SNAPSHOT), sink, contract, None, first, LOWER)
+    opened_before = sink.read()
     try:
-        refresh.full_refresh(read_table(spark, tables, SOURCE), target, contract, renames, second, LOWER)
+        refresh.full_refresh(read_table(spark, tables, SOURCE), sink, contract, renames, second, LOWER)
         outcome = "succeeded"
     except Exception as exc:
         log.info("refresh from %s failed: %s", SOURCE, exc)
         outcome = "failed"
-    after_failed = target.read()
-    refresh.full_refresh(read_table(spark, tables, SNAPSHOT), target, contract, None, second, LOWER)
-    after_second = target.read()
+    after_failed = sink.read()
+    refresh.full_refresh(read_table(spark, tables, SNAPSHOT), sink, contract, None, second, LOWER)
+    after_second = sink.read()
 
     def seen(df: DataFrame, reader: str, refresh_outcome: str) -> DataFrame:
         return (df.groupBy(REFRESH_COLUMN_LOWER).count()
