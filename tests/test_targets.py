@@ -131,6 +131,7 @@ def test_refresh_from_an_unreadable_source_keeps_the_old_rows(spark):
     rows(spark, [(5, "e"), (6, "f")]).write.parquet(folder)
     src = spark.read.parquet(folder)
     part = [f for f in os.listdir(folder) if f.endswith(".parquet")][0]
+    # Overwrite one data file with made-up bytes so the source cannot be read.
     with open(os.path.join(folder, part), "wb") as f:
         f.write(b"deliberately corrupted for this test")
     with pytest.raises(Exception):
