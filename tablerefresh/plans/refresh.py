@@ -31,6 +31,7 @@ from tablerefresh.functions.stamp import (REFRESH_COLUMN_LOWER, REFRESH_COLUMN_U
 from tablerefresh.operators.contract import (Contract, apply_type_contract, missing_columns,
                                              project_to_contract, unmapped_columns)
 from tablerefresh.operators.inference import cast_to_derived, derive_contract
+from tablerefresh.sinks.catalog import CatalogTarget
 
 log = logging.getLogger(__name__)
 
@@ -91,11 +92,13 @@ def full_refresh(source: DataFrame, target, contract: Contract | None = None,
                  on_unmapped: str = "drop", strict: bool = True) -> RefreshResult:
     """Replace ``target`` with the refreshed ``source``; return a report.
 
-    ``target`` is a :class:`~tablerefresh.sinks.catalog.CatalogTarget` or a
-    :class:`~tablerefresh.sinks.jdbc.JdbcTarget`.  A first refresh creates
-    it.  Columns the contract does not know are dropped and reported
+    ``target`` is a :class:`~tablerefresh.sinks.catalog.CatalogTarget`, a
+    :class:`~tablerefresh.sinks.jdbc.JdbcTarget`, or the name of a catalog
+    table.  A first refresh creates it.  Columns the contract does not know are dropped and reported
     (``on_unmapped="keep"`` keeps them, ``"error"`` refuses the load).
     """
+    if isinstance(target, str):
+        target = CatalogTarget(source.sparkSession, target)
     plan = plan_refresh(source, contract, renames, refreshed_at, case, on_unmapped, strict)
     if plan.dropped_columns:
         log.warning("columns not in the contract are not loaded: %s", plan.dropped_columns)

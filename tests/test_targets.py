@@ -223,3 +223,9 @@ def test_versions_kept_by_this_process(spark):
     assert len(t.versions()) == 3
     assert [r["ID"] for r in t.read().collect()] == [4]
     assert all(spark.catalog.tableExists(v) for v in t.versions())
+
+
+def test_refresh_by_table_name(spark):
+    name = f"t_{uuid.uuid4().hex[:10]}"
+    assert full_refresh(three(spark), name, CONTRACT, refreshed_at=STAMP).rows_loaded == 3
+    assert spark.table(name).count() == 3
