@@ -16,6 +16,7 @@ from tablerefresh.operators.contract import (ColumnSpec, Contract, apply_type_co
                                              project_to_contract, violation_counts)
 from tablerefresh.operators.inference import cast_to_derived, derive_contract, storage_sql_type
 from tablerefresh.plans.refresh import RefreshResult, full_refresh, plan_refresh
+from tablerefresh.session import WIDE_ROW_SETTINGS, tune_session
 from tablerefresh.sinks.catalog import CatalogTarget
 from tablerefresh.sinks.jdbc import JdbcTarget
 from tablerefresh.sources.jdbc import jdbc_chunked_scan, jdbc_table_scan
@@ -28,4 +29,5 @@ __all__ = [
     "load_integral_doubles", "project_to_contract", "violation_counts", "cast_to_derived",
     "derive_contract", "storage_sql_type", "RefreshResult", "full_refresh", "plan_refresh",
     "CatalogTarget", "JdbcTarget", "jdbc_chunked_scan", "jdbc_table_scan",
+    "WIDE_ROW_SETTINGS", "tune_session",
 ]

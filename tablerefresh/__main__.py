@@ -28,6 +28,7 @@ from tablerefresh.functions.stamp import (REFRESH_COLUMN_LOWER, REFRESH_COLUMN_U
 from tablerefresh.functions.values import normalize_missing
 from tablerefresh.operators.contract import Contract, project_to_contract, violation_counts
 from tablerefresh.plans.refresh import full_refresh
+from tablerefresh.session import tune_session
 from tablerefresh.sinks.catalog import CatalogTarget
 from tablerefresh.sources.jdbc import jdbc_chunked_scan, jdbc_table_scan, source_relation
 
@@ -71,6 +72,7 @@ def parse(argv: list[str]) -> argparse.Namespace:
 def main(argv: list[str] | None = None) -> int:
     args = parse(sys.argv[1:] if argv is None else argv)
     spark = SparkSession.builder.appName("tablerefresh").getOrCreate()
+    tune_session(spark)
     source = _source(spark, args)
     contract = Contract.from_table(_table(spark, args.contract)) if args.contract else None
     renames = renames_from_table(_table(spark, args.renames)) if args.renames else None

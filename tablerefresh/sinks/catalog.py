@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tablerefresh.functions.sql import quote, string_literal, type_name
+from tablerefresh.session import wide_row_settings
 from tablerefresh.sinks.metrics import counted, observed_rows
 
 # View property naming the version table a target currently reads.
@@ -37,7 +38,6 @@ def _sql_identifier(name: str) -> str:
     return ".".join(quote(part) for part in name.split("."))
 
 
-
 def _version_name(target: str) -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
     return f"{target}__v{stamp}_{uuid.uuid4().hex[:8]}"
@@ -93,7 +93,8 @@ class CatalogTarget:
         version = _version_name(self.name)
         observed, observation = counted(df)
         try:
-            observed.write.format(self.file_format).saveAsTable(version)
+            with wide_row_settings(self.spark):
+                observed.write.format(self.file_format).saveAsTable(version)
         except Exception:
             self._drop(version)
             raise
@@ -163,7 +164,8 @@ class CatalogTarget:
             self._point_at(version)
             return rows
         observed, observation = counted(self._aligned(df, table))
-        observed.write.insertInto(table)
+        with wide_row_settings(self.spark):
+            observed.write.insertInto(table)
         return observed_rows(observation)
 
     def truncate_reload(self, df: DataFrame) -> int:
@@ -176,7 +178,8 @@ class CatalogTarget:
         if table is None:
             return self.publish(df)
         observed, observation = counted(self._aligned(df, table))
-        observed.write.insertInto(table, overwrite=True)
+        with wide_row_settings(self.spark):
+            observed.write.insertInto(table, overwrite=True)
         return observed_rows(observation)
 
     def publish(self, df: DataFrame) -> int:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablerefresh.operators.contract import Contract
 from tablerefresh.operators.inference import storage_sql_type
+from tablerefresh.session import wide_row_settings
 from tablerefresh.sinks.metrics import counted, observed_rows
 
 # Rows per insert statement batch.
@@ -100,6 +101,11 @@ class JdbcTarget:
             w = w.option(k, v)
         return w
 
+    def _save(self, writer) -> None:
+        """Run a write with the wide-row settings (see tablerefresh.session)."""
+        with wide_row_settings(self.spark):
+            writer.save()
+
     def read(self) -> DataFrame:
         r = self.spark.read.format("jdbc").option("url", self.url).option("dbtable", self.table) \
             .option("preferTimestampNTZ", "true")
@@ -141,7 +147,7 @@ class JdbcTarget:
             if contract is not None:
                 self.create_if_missing(contract)
         observed, observation = counted(df)
-        self._writer(observed, "append").save()
+        self._save(self._writer(observed, "append"))
         return observed_rows(observation)
 
     def truncate_reload(self, df: DataFrame) -> int:
@@ -151,10 +157,10 @@ class JdbcTarget:
         """
         observed, observation = counted(df)
         if self.url.startswith(TRUNCATE_SAFE_PREFIXES):
-            self._writer(observed, "overwrite").option("truncate", "true").save()
+            self._save(self._writer(observed, "overwrite").option("truncate", "true"))
         else:
             self._execute([f"TRUNCATE TABLE {quote_table(self.table)}"])
-            self._writer(observed, "append").save()
+            self._save(self._writer(observed, "append"))
         return observed_rows(observation)
 
     def publish(self, df: DataFrame, contract: Contract | None = None, replace: bool = True) -> int:
@@ -168,7 +174,7 @@ class JdbcTarget:
         staging = f"{self.table}__stg_{uuid.uuid4().hex[:12]}"
         observed, observation = counted(df)
         try:
-            self._writer(observed, "errorifexists", staging).save()
+            self._save(self._writer(observed, "errorifexists", staging))
             rows = observed_rows(observation)
             staged = self._staged_count(staging)
             if staged != rows:
