@@ -58,7 +58,17 @@ def _significant_digits_sql(text: str) -> str:
     return f"length(regexp_replace(regexp_replace({digits}, '^0+', ''), '0+$', ''))"
 
 
-def shortest_text_sql(x: str, dtype: T.DataType) -> str:
+def float_parts_sql(x: str) -> dict[str, str]:
+    """SQL for the pieces of a float or double that :func:`shortest_text_sql`
+    reads, keyed ``text`` (Spark's own text), ``digits`` (the first 18
+    significant digits of the exact value) and ``exponent``."""
+    wide = f"format_string('%.17e', {x})"
+    return {"text": f"CAST({x} AS STRING)",
+            "digits": f"regexp_replace(substring_index({wide}, 'e', 1), '[-.]', '')",
+            "exponent": f"CAST(substring_index({wide}, 'e', -1) AS INT)"}
+
+
+def shortest_text_sql(x: str, dtype: T.DataType, parts: dict[str, str] | None = None) -> str:
     """Shortest decimal text that reads back as the same float or double.
 
     Spark's own ``CAST(x AS STRING)`` uses the JVM's ``toString``, which
@@ -68,14 +78,19 @@ def shortest_text_sql(x: str, dtype: T.DataType) -> str:
     two neighbouring candidates at 15, 16 or 17 digits (6 to 9 for floats)
     that reads back as the same value, choosing the nearer, or the even one
     on an exact tie.  Everything stays on the JVM.
+
+    ``parts`` names columns already holding :func:`float_parts_sql` of
+    ``x`` and, optionally, ``short``: whether ``text`` has at most 15
+    significant digits (6 for a float).  Each piece is read many times, so
+    computing them once in projections below saves formatting the value
+    again for every use.
     """
     is_float = isinstance(dtype, T.FloatType)
     safe, most = (6, 9) if is_float else (15, 17)
     back = "FLOAT" if is_float else "DOUBLE"
-    text = f"CAST({x} AS STRING)"
-    wide = f"format_string('%.17e', {x})"
-    digits = f"regexp_replace(substring_index({wide}, 'e', 1), '[-.]', '')"
-    exponent = f"CAST(substring_index({wide}, 'e', -1) AS INT)"
+    parts = parts or float_parts_sql(x)
+    text, digits, exponent = parts["text"], parts["digits"], parts["exponent"]
+    short = parts.get("short") or f"{_significant_digits_sql(text)} <= {safe}"
     sign = f"CASE WHEN {x} < 0 THEN '-' ELSE '' END"
     picks = []
     for p in range(safe, most + 1):
@@ -91,26 +106,27 @@ def shortest_text_sql(x: str, dtype: T.DataType) -> str:
                   f"WHEN {down} % 2 = 0 THEN {down_text} ELSE {up_text} END")
         picks.append(f"CASE WHEN {down_ok} AND {up_ok} THEN {nearer} "
                      f"WHEN {down_ok} THEN {down_text} WHEN {up_ok} THEN {up_text} END")
-    return (f"CASE WHEN {_significant_digits_sql(text)} <= {safe} THEN {text} "
-            f"ELSE coalesce({', '.join(picks)}, {text}) END")
+    return f"CASE WHEN {short} THEN {text} ELSE coalesce({', '.join(picks)}, {text}) END"
 
 
 def float_to_decimal_sql(e: str, dtype: T.DataType, name: str,
-                         precision: int = DEFAULT_PRECISION, scale: int = DEFAULT_SCALE) -> str:
+                         precision: int = DEFAULT_PRECISION, scale: int = DEFAULT_SCALE,
+                         parts: dict[str, str] | None = None) -> str:
     """The decimal a float or double prints as; NaN gives NULL.
 
     A value that does not fit ``decimal(precision, scale)`` (infinite, or of
     absolute value ``10 ** (precision - scale)`` or more) fails the job
     instead of becoming NULL or a rounded number.  Digits beyond ``scale``
-    are rounded, so ``1e-20`` gives 0.
+    are rounded, so ``1e-20`` gives 0.  With ``parts`` (see
+    :func:`shortest_text_sql`), ``e`` must already have NaN turned into NULL.
     """
-    x = missing_to_null_sql(e, dtype)
+    x = e if parts else missing_to_null_sql(e, dtype)
     target = f"DECIMAL({precision},{scale})"
     message = string_literal(f"value out of range for decimal({precision},{scale}) in column {name}: ")
     return (f"CASE WHEN {x} IS NULL THEN CAST(NULL AS {target}) "
             f"WHEN abs({x}) >= 1.0E{precision - scale} "
             f"THEN raise_error(concat({message}, CAST({x} AS STRING))) "
-            f"ELSE CAST({shortest_text_sql(x, dtype)} AS {target}) END")
+            f"ELSE CAST({shortest_text_sql(x, dtype, parts)} AS {target}) END")
 
 
 def to_text_sql(e: str, dtype: T.DataType) -> str:
@@ -149,6 +165,50 @@ def project(df: DataFrame, convert: Callable[[str, T.DataType, str], str]) -> Da
     return df.selectExpr(*exprs)
 
 
+def _convert_floats(df: DataFrame, convert: Callable[[str, T.DataType, str], str],
+                    precision: int, scale: int) -> DataFrame:
+    """Floats and doubles to decimal, every other column by ``convert``.
+
+    Three projections in one stage, each piece computed once per value:
+    the first takes each float's NaN-free value, its text, whether that
+    text is already short enough, and only if it is not, the value's exact
+    digits (formatting them costs more than all the rest); the second splits
+    those into digits and exponent; the last builds the decimals.  Spark
+    keeps the projections apart, as merging them would repeat the pieces.
+    """
+    taken = set(df.columns)
+    first, second, last = [], [], []
+    for i, field in enumerate(df.schema.fields):
+        q = quote(field.name)
+        if not isinstance(field.dataType, FLOATING_TYPES):
+            first.append(q)
+            second.append(q)
+            sql = convert(q, field.dataType, field.name)
+            last.append(q if sql == q else f"{sql} AS {q}")
+            continue
+        prefix = f"_float_{i}"
+        while any(c.startswith(prefix) for c in taken):
+            prefix += "_"
+        names = {k: quote(f"{prefix}_{k}") for k in ("value", "text", "short", "wide", "digits", "exponent")}
+        x = missing_to_null_sql(q, field.dataType)
+        is_float = isinstance(field.dataType, T.FloatType)
+        safe, back = (6, "FLOAT") if is_float else (15, "DOUBLE")
+        short = f"{_significant_digits_sql(f'CAST({x} AS STRING)')} <= {safe}"
+        # NULL and infinities have no digits; the last projection handles them.
+        no_digits = f"{x} IS NULL OR abs({x}) = CAST('Infinity' AS {back}) OR {short}"
+        first += [f"{x} AS {names['value']}", f"CAST({x} AS STRING) AS {names['text']}",
+                  f"{short} AS {names['short']}",
+                  f"CASE WHEN {no_digits} THEN NULL ELSE format_string('%.17e', {x}) END "
+                  f"AS {names['wide']}"]
+        second += [names[k] for k in ("value", "text", "short")]
+        second += [f"regexp_replace(substring_index({names['wide']}, 'e', 1), '[-.]', '') AS {names['digits']}",
+                   f"CAST(substring_index({names['wide']}, 'e', -1) AS INT) AS {names['exponent']}"]
+        parts = {k: names[k] for k in ("text", "short", "digits", "exponent")}
+        last.append(f"{float_to_decimal_sql(names['value'], field.dataType, field.name, precision, scale, parts)} "
+                    f"AS {q}")
+    return df.selectExpr(*first).selectExpr(*second).selectExpr(*last)
+
+
 def normalize_missing(df: DataFrame) -> DataFrame:
     """NaN becomes NULL in float and double columns; nothing else changes."""
     return project(df, lambda e, t, n: missing_to_null_sql(e, t))
@@ -179,11 +239,7 @@ def coerce_temporal(df: DataFrame) -> DataFrame:
 def coerce_decimal(df: DataFrame, precision: int = DEFAULT_PRECISION,
                    scale: int = DEFAULT_SCALE) -> DataFrame:
     """Floats and doubles become the decimal they print as; decimals stay."""
-    def convert(e, t, n):
-        if isinstance(t, FLOATING_TYPES):
-            return float_to_decimal_sql(e, t, n, precision, scale)
-        return e
-    return project(df, convert)
+    return _convert_floats(df, lambda e, t, n: e, precision, scale)
 
 
 def stringify_other(df: DataFrame) -> DataFrame:
@@ -198,4 +254,5 @@ def stringify_other(df: DataFrame) -> DataFrame:
 def prepare_rows(df: DataFrame, precision: int = DEFAULT_PRECISION,
                  scale: int = DEFAULT_SCALE) -> DataFrame:
     """Convert every cell in one pass, keeping row count and column order."""
-    return project(df, lambda e, t, n: prepare_value_sql(e, t, n, precision, scale))
+    return _convert_floats(df, lambda e, t, n: prepare_value_sql(e, t, n, precision, scale),
+                           precision, scale)

@@ -7,6 +7,7 @@ import decimal
 import random
 import struct
 
+import numpy
 import pytest
 
 from tablerefresh.functions import values
@@ -113,6 +114,35 @@ def test_shortest_decimal_against_python(spark):
         assert len(_digits(s)) <= len(_digits(repr(x))), (x, s, repr(x))
 
 
+def test_coerce_decimal_matches_shortest_text_in_every_row(spark):
+    """The staged conversion of whole columns against Python's repr, with
+    short and 17-digit values, NaN, NULL and negative zero in one frame."""
+    random.seed(11)
+    xs = [random.random() * 2 for _ in range(2000)]
+    xs += [random.uniform(-1e6, 1e6) for _ in range(2000)]
+    xs += [round(random.uniform(-1e4, 1e4), 2) for _ in range(2000)]
+    xs += [struct.unpack("d", struct.pack("Q", random.getrandbits(63)))[0] for _ in range(8000)]
+    xs = [x for x in xs if x == x and (x == 0 or 1e-3 <= abs(x) < 1e19)]
+    xs += [0.1, 0.1 + 0.2, -0.0, 2.82879384806159e17, float("nan"), None]
+    floats = [struct.unpack("f", struct.pack("f", x))[0] if x is not None and x == x and abs(x) < 1e6 else None
+              for x in xs]
+    df = spark.createDataFrame([(i, x, f) for i, (x, f) in enumerate(zip(xs, floats))],
+                               "i int, x double, f float")
+    scale = decimal.Decimal(1).scaleb(-18)
+    wide = decimal.Context(prec=60)
+    for i, x, f in values.coerce_decimal(df).collect():
+        want = xs[i]
+        if want is None or want != want:
+            assert x is None
+        else:
+            assert x == decimal.Decimal(repr(want)).quantize(scale, decimal.ROUND_HALF_UP, wide), (want, x)
+        if floats[i] is None:
+            assert f is None
+        else:
+            shortest = decimal.Decimal(str(numpy.float32(floats[i])))
+            assert f == shortest.quantize(scale, decimal.ROUND_HALF_UP, wide), (floats[i], f)
+
+
 def test_stringify_other(table):
     out = values.stringify_other(table)
     types = dict(out.dtypes)
