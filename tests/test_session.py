@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
+
 from tablerefresh.operators.contract import ColumnSpec, Contract
 from tablerefresh.plans.refresh import full_refresh
 from tablerefresh.session import WIDE_ROW_SETTINGS, tune_session, wide_row_settings
@@ -13,23 +15,37 @@ from tablerefresh.sinks.catalog import CatalogTarget
 KEY = "spark.sql.codegen.hugeMethodLimit"
 
 
-def test_tune_session_keeps_a_setting_the_session_holds(spark):
-    spark.conf.set(KEY, "20000")
-    try:
-        assert tune_session(spark) == {}
-        assert spark.conf.get(KEY) == "20000"
-    finally:
+@pytest.fixture
+def unset(spark):
+    """The session without the setting (the command line sets it), restored afterwards."""
+    before = spark.conf.get(KEY, None)
+    spark.conf.unset(KEY)
+    yield spark
+    if before is None:
         spark.conf.unset(KEY)
+    else:
+        spark.conf.set(KEY, before)
+
+
+def test_tune_session_keeps_a_setting_the_session_holds(unset):
+    unset.conf.set(KEY, "20000")
+    assert tune_session(unset) == {}
+    assert unset.conf.get(KEY) == "20000"
+
+
+def test_tune_session_applies_what_is_missing(unset):
+    assert tune_session(unset) == WIDE_ROW_SETTINGS
+    assert unset.conf.get(KEY) == WIDE_ROW_SETTINGS[KEY]
 
 
-def test_settings_last_for_the_block_only(spark):
-    assert spark.conf.get(KEY, None) is None
-    with wide_row_settings(spark):
-        assert spark.conf.get(KEY) == WIDE_ROW_SETTINGS[KEY]
-    assert spark.conf.get(KEY, None) is None
+def test_settings_last_for_the_block_only(unset):
+    with wide_row_settings(unset):
+        assert unset.conf.get(KEY) == WIDE_ROW_SETTINGS[KEY]
+    assert unset.conf.get(KEY, None) is None
 
 
-def test_a_wide_refresh_loads_the_same_rows_either_way(spark):
+def test_a_wide_refresh_loads_the_same_rows_either_way(unset):
+    spark = unset
     width = 120
     contract = Contract([ColumnSpec("id", "int", nullable=False)]
                         + [ColumnSpec(f"c{i}", "string", max_length=8) for i in range(width)])
