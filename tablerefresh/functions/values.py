@@ -1,9 +1,10 @@
 """Value conversions a load applies before writing, as whole-column expressions.
 
 Each conversion is chosen from a column's Spark type, so a whole table is
-converted by one ``selectExpr`` that stays inside whole-stage code
-generation; there is no Python UDF and no per-row Python.  The
-conversions, in the order a cell is tested:
+converted by projections of SQL expressions in one stage (one
+``selectExpr``, or three stacked ones when floats become decimals); there is
+no Python UDF and no per-row Python.  The conversions, in the order a cell
+is tested:
 
 * missing: NULL stays NULL and floating-point NaN becomes NULL; the empty
   string, the text ``'NaN'`` and infinities are values and stay;
