@@ -14,7 +14,9 @@ Jobs that write a target use the catalog table named by ``target``, else
 one named after the job (a new one each call where the job must start from
 no table), and return what the target holds afterwards, read back.  Jobs stamp their loads with
 ``REPRODUCIBLE_STAMP`` unless given another time, so a rerun writes the
-same rows.
+same rows.  Jobs that return wide checked or converted rows apply the
+wide-row settings of :mod:`tablerefresh.session` to the session, unless it
+holds its own.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ from tablerefresh.operators import contract as contract_ops
 from tablerefresh.operators import reports
 from tablerefresh.operators.contract import Contract
 from tablerefresh.plans import refresh
+from tablerefresh.session import tune_session
 from tablerefresh.sinks.catalog import CatalogTarget
 from tablerefresh.sources.tables import read_table
 
@@ -151,6 +154,7 @@ def preview_rows(spark: SparkSession, tables: str) -> DataFrame:
 # -- contract checks -------------------------------------------------------
 
 def _checked_source(spark: SparkSession, tables: str) -> tuple[DataFrame, Contract]:
+    tune_session(spark)
     contract = _contract(spark, tables)
     projected = contract_ops.project_to_contract(_transformed_source(spark, tables), contract)
     return values.normalize_missing(projected), contract
@@ -176,6 +180,7 @@ def integral_double_to_int(spark: SparkSession, tables: str) -> DataFrame:
 
 def apply_type_contract_job(spark: SparkSession, tables: str) -> DataFrame:
     """incident_snapshot cast to the contract, every cast guarded by its rules."""
+    tune_session(spark)
     return contract_ops.apply_type_contract(read_table(spark, tables, SNAPSHOT),
                                             _contract(spark, tables))
 
@@ -202,6 +207,7 @@ def coerce_decimal(spark: SparkSession, tables: str) -> DataFrame:
 
     Fails when a double does not fit decimal(38,18).
     """
+    tune_session(spark)
     return values.coerce_decimal(read_table(spark, tables, LEGACY))
 
 
@@ -212,6 +218,7 @@ def stringify_other(spark: SparkSession, tables: str) -> DataFrame:
 
 def prepare_rows(spark: SparkSession, tables: str) -> DataFrame:
     """legacy_extract with every value conversion applied in one pass."""
+    tune_session(spark)
     return values.prepare_rows(read_table(spark, tables, LEGACY))
 
 
