@@ -143,6 +143,14 @@ def test_coerce_decimal_matches_shortest_text_in_every_row(spark):
             assert f == shortest.quantize(scale, decimal.ROUND_HALF_UP, wide), (floats[i], f)
 
 
+def test_coerce_decimal_keeps_columns_named_like_its_helpers(spark):
+    df = spark.createDataFrame([(0.1, "a", 2.5, 7)],
+                               "x double, `_float_0_text` string, `_float_0_value` double, n int")
+    out = values.prepare_rows(df)
+    assert out.columns == df.columns
+    assert out.collect()[0] == (decimal.Decimal("0.1"), "a", decimal.Decimal("2.5"), 7)
+
+
 def test_stringify_other(table):
     out = values.stringify_other(table)
     types = dict(out.dtypes)
