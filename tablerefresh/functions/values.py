@@ -2,7 +2,7 @@
 
 Each conversion is chosen from a column's Spark type, so a whole table is
 converted by projections of SQL expressions in one stage (one
-``selectExpr``, or three stacked ones when floats become decimals); there is
+``selectExpr``, or four stacked ones when floats become decimals); there is
 no Python UDF and no per-row Python.  The conversions, in the order a cell
 is tested:
 
@@ -69,6 +69,31 @@ def float_parts_sql(x: str) -> dict[str, str]:
             "exponent": f"CAST(substring_index({wide}, 'e', -1) AS INT)"}
 
 
+def digit_range(dtype: T.DataType) -> tuple[int, int]:
+    """Significant digits up to which a text is unique in value, and the most a
+    round-tripping text needs, for a float or a double."""
+    return (6, 9) if isinstance(dtype, T.FloatType) else (15, 17)
+
+
+# The pieces of one candidate length p, as returned by candidate_sql.
+CANDIDATE_KEYS = ("down", "rest", "down_text", "up_text", "down_ok", "up_ok")
+
+
+def candidate_sql(x: str, dtype: T.DataType, p: int, digits: str, exponent: str) -> dict[str, str]:
+    """The two texts of ``p`` significant digits around ``x`` and whether each
+    reads back as ``x``: ``down`` and ``rest`` split the exact digits at
+    ``p``; ``down_text`` and ``up_text`` are the value rounded down and up."""
+    back = "FLOAT" if isinstance(dtype, T.FloatType) else "DOUBLE"
+    sign = f"CASE WHEN {x} < 0 THEN '-' ELSE '' END"
+    down = f"CAST(substring({digits}, 1, {p}) AS BIGINT)"
+    shift = f"CAST({exponent} - {p - 1} AS STRING)"
+    down_text = f"concat({sign}, CAST({down} AS STRING), 'E', {shift})"
+    up_text = f"concat({sign}, CAST({down} + 1 AS STRING), 'E', {shift})"
+    return {"down": down, "rest": f"substring({digits}, {p + 1}, {18 - p})",
+            "down_text": down_text, "up_text": up_text,
+            "down_ok": f"CAST({down_text} AS {back}) = {x}", "up_ok": f"CAST({up_text} AS {back}) = {x}"}
+
+
 def shortest_text_sql(x: str, dtype: T.DataType, parts: dict[str, str] | None = None) -> str:
     """Shortest decimal text that reads back as the same float or double.
 
@@ -86,23 +111,16 @@ def shortest_text_sql(x: str, dtype: T.DataType, parts: dict[str, str] | None =
     computing them once in projections below saves formatting the value
     again for every use.
     """
-    is_float = isinstance(dtype, T.FloatType)
-    safe, most = (6, 9) if is_float else (15, 17)
-    back = "FLOAT" if is_float else "DOUBLE"
+    safe, most = digit_range(dtype)
     parts = parts or float_parts_sql(x)
     text, digits, exponent = parts["text"], parts["digits"], parts["exponent"]
     short = parts.get("short") or f"{_significant_digits_sql(text)} <= {safe}"
-    sign = f"CASE WHEN {x} < 0 THEN '-' ELSE '' END"
     picks = []
     for p in range(safe, most + 1):
-        down = f"CAST(substring({digits}, 1, {p}) AS BIGINT)"
-        rest = f"substring({digits}, {p + 1}, {18 - p})"
+        c = candidate_sql(x, dtype, p, digits, exponent)
+        down, rest, down_text, up_text, down_ok, up_ok = (
+            parts.get(f"{key}_{p}", c[key]) for key in CANDIDATE_KEYS)
         half = string_literal("5" + "0" * (18 - p - 1))
-        shift = f"CAST({exponent} - {p - 1} AS STRING)"
-        down_text = f"concat({sign}, CAST({down} AS STRING), 'E', {shift})"
-        up_text = f"concat({sign}, CAST({down} + 1 AS STRING), 'E', {shift})"
-        down_ok = f"CAST({down_text} AS {back}) = {x}"
-        up_ok = f"CAST({up_text} AS {back}) = {x}"
         nearer = (f"CASE WHEN {rest} > {half} THEN {up_text} WHEN {rest} < {half} THEN {down_text} "
                   f"WHEN {down} % 2 = 0 THEN {down_text} ELSE {up_text} END")
         picks.append(f"CASE WHEN {down_ok} AND {up_ok} THEN {nearer} "
@@ -170,20 +188,23 @@ def _convert_floats(df: DataFrame, convert: Callable[[str, T.DataType, str], str
                     precision: int, scale: int) -> DataFrame:
     """Floats and doubles to decimal, every other column by ``convert``.
 
-    Three projections in one stage, each piece computed once per value:
+    Four projections in one stage, each piece computed once per value:
     the first takes each float's NaN-free value, its text, whether that
     text is already short enough, and only if it is not, the value's exact
     digits (formatting them costs more than all the rest); the second splits
-    those into digits and exponent; the last builds the decimals.  Spark
-    keeps the projections apart, as merging them would repeat the pieces.
+    those into digits and exponent; the third builds the candidate texts of
+    15, 16 and 17 digits (6 to 9 for a float) and tests whether each reads
+    back as the value; the last picks among them and casts.  Spark keeps
+    the projections apart, as merging them would repeat the pieces.
     """
     taken = set(df.columns)
-    first, second, last = [], [], []
+    first, second, third, last = [], [], [], []
     for i, field in enumerate(df.schema.fields):
         q = quote(field.name)
         if not isinstance(field.dataType, FLOATING_TYPES):
             first.append(q)
             second.append(q)
+            third.append(q)
             sql = convert(q, field.dataType, field.name)
             last.append(q if sql == q else f"{sql} AS {q}")
             continue
@@ -205,9 +226,15 @@ def _convert_floats(df: DataFrame, convert: Callable[[str, T.DataType, str], str
         second += [f"regexp_replace(substring_index({names['wide']}, 'e', 1), '[-.]', '') AS {names['digits']}",
                    f"CAST(substring_index({names['wide']}, 'e', -1) AS INT) AS {names['exponent']}"]
         parts = {k: names[k] for k in ("text", "short", "digits", "exponent")}
+        third += [names[k] for k in ("value", "text", "short", "digits", "exponent")]
+        for p in range(safe, digit_range(field.dataType)[1] + 1):
+            pieces = candidate_sql(names["value"], field.dataType, p, names["digits"], names["exponent"])
+            for key in CANDIDATE_KEYS:
+                parts[f"{key}_{p}"] = quote(f"{prefix}_{key}_{p}")
+                third.append(f"{pieces[key]} AS {parts[f'{key}_{p}']}")
         last.append(f"{float_to_decimal_sql(names['value'], field.dataType, field.name, precision, scale, parts)} "
                     f"AS {q}")
-    return df.selectExpr(*first).selectExpr(*second).selectExpr(*last)
+    return df.selectExpr(*first).selectExpr(*second).selectExpr(*third).selectExpr(*last)
 
 
 def normalize_missing(df: DataFrame) -> DataFrame:
