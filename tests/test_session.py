@@ -66,3 +66,15 @@ def test_a_wide_refresh_loads_the_same_rows_either_way(unset):
             spark.conf.unset(KEY)
     assert loaded[0] == loaded[1]
     assert loaded[0][0] == len(rows)
+
+
+def test_a_write_leaves_the_session_settings_as_they_were(unset):
+    spark = unset
+    df = spark.createDataFrame([(1, "a")], "id bigint, note string")
+    target = CatalogTarget(spark, f"settings_{uuid.uuid4().hex[:10]}")
+    target.publish(df)
+    assert spark.conf.get(KEY, None) is None
+    spark.conf.set(KEY, "30000")
+    target.append(df)
+    assert spark.conf.get(KEY) == "30000"
+    assert target.read().count() == 2
