@@ -7,6 +7,7 @@ import os
 import uuid
 
 from tablerefresh.__main__ import main
+from tablerefresh.session import WIDE_ROW_SETTINGS
 
 
 def test_refresh_and_violations(spark, data_root, capsys):
@@ -25,3 +26,5 @@ def test_refresh_and_violations(spark, data_root, capsys):
                  "--renames", os.path.join(tables, "column_renames.parquet"), "--case", "lower"]) == 0
     lines = [json.loads(x) for x in capsys.readouterr().out.strip().splitlines()]
     assert lines and all(set(x) == {"column_name", "rule", "rows"} for x in lines)
+    for key, value in WIDE_ROW_SETTINGS.items():
+        assert spark.conf.get(key) == value
