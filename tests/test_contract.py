@@ -187,3 +187,20 @@ def test_random_rows_match_brute_force(spark, ints, doubles, strings):
     df = spark.createDataFrame(rows, SCHEMA)
     got = Counter(tuple(r) for r in contract_violations(df, CONTRACT, ["incident_id", "event_id"]).collect())
     assert got == want
+
+
+def test_a_rule_broken_by_a_third_of_the_rows_is_counted_whole(spark):
+    """One hot rule over many partitions: every violating row is listed and counted."""
+    n = 6000
+    df = spark.range(n).selectExpr(
+        "id AS event_id",
+        "id AS incident_id",
+        "CAST(NULL AS DOUBLE) AS parent_id",
+        "CAST(id AS BIGINT) AS oms_id",
+        "CASE WHEN id % 3 = 0 THEN 'abcd' ELSE 'ab' END AS title",
+        "1.0D AS voltage",
+        "CAST(NULL AS STRING) AS created").repartition(24)
+    listed = contract_violations(df, CONTRACT, ["incident_id"])
+    assert listed.count() == n // 3
+    counts = {(r["column_name"], r["rule"]): r["rows"] for r in violation_counts(df, CONTRACT).collect()}
+    assert counts == {("title", "max_length"): n // 3}
