@@ -44,10 +44,12 @@ def tune_session(spark: SparkSession) -> dict[str, str]:
 @contextmanager
 def wide_row_settings(spark: SparkSession) -> Iterator[None]:
     """Apply the wide-row settings the session lacks for the duration of a
-    block (the library's own writes), then unset them again."""
+    block (the library's own writes), then unset them again, unless
+    something else set them to another value meanwhile."""
     applied = tune_session(spark)
     try:
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        for key, value in applied.items():
+            if spark.conf.get(key, None) == value:
+                spark.conf.unset(key)

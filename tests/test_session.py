@@ -44,6 +44,12 @@ def test_settings_last_for_the_block_only(unset):
     assert unset.conf.get(KEY, None) is None
 
 
+def test_a_value_set_inside_the_block_stays(unset):
+    with wide_row_settings(unset):
+        unset.conf.set(KEY, "12000")
+    assert unset.conf.get(KEY) == "12000"
+
+
 def test_a_wide_refresh_loads_the_same_rows_either_way(unset):
     spark = unset
     width = 120
