@@ -229,3 +229,16 @@ def test_refresh_by_table_name(spark):
     name = f"t_{uuid.uuid4().hex[:10]}"
     assert full_refresh(three(spark), name, CONTRACT, refreshed_at=STAMP).rows_loaded == 3
     assert spark.table(name).count() == 3
+
+
+def test_a_source_the_contract_does_not_know_reports_every_dropped_column(spark, data_root):
+    from tablerefresh.sources.tables import read_table
+    tables = os.path.join(data_root, "sf0.001")
+    source = read_table(spark, tables, "legacy_extract")
+    contract = Contract.from_table(read_table(spark, tables, "column_contract"))
+    target = CatalogTarget(spark, f"unmapped_{uuid.uuid4().hex[:8]}")
+    result = full_refresh(source, target, contract, None, "2024-02-01 00:00:00", "lower")
+    assert result.dropped_columns == [c.lower() for c in source.columns]
+    assert len(result.dropped_columns) == 11
+    assert target.read().columns == ["refresh_date"]
+    assert result.rows_loaded == source.count() == target.read().count()
