@@ -12,8 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .mixing import with_copies
 from .packing import pack_documents
 from .quality import quality_rules
+from .surrogates import replace_personal_data, surrogate_collisions
 from .token_counts import token_counts
 
 
@@ -26,6 +28,11 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def surrogate_key() -> str:
+    """The secret that surrogates depend on: SURROGATE_KEY, or a fixed one for trials."""
+    return os.environ.get("SURROGATE_KEY", "trial")
+
+
 def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 2048 tokens."""
     return token_counts(read(spark, tables, "documents"), default_tokenizer())
@@ -41,3 +48,23 @@ def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Word statistics of every document and the verdict of the quality rules."""
     return quality_rules(read(spark, tables, "documents"))
+
+
+def documents_without_personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with its personal data replaced by surrogates.
+
+    Stops if a surrogate would stand for two different originals.
+    """
+    docs = read(spark, tables, "documents")
+    key = surrogate_key()
+    clash = surrogate_collisions(docs, key).first()
+    if clash:
+        raise ValueError(f"{clash.originals} originals share a surrogate of kind {clash.kind}")
+    return replace_personal_data(docs.select("doc_id", "text"), key, count_column="replacements")
+
+
+def source_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words the mix takes of every document, next to its source's target."""
+    mixed = with_copies(read(spark, tables, "documents"))
+    return mixed.select("document.doc_id", "size", "source_size", "target",
+                        (F.col("copies") * F.col("size")).alias("taken"), "copies", "document.source")
