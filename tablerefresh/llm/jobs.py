@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .mixing import with_copies
+from .near_duplicates import near_duplicates
 from .packing import pack_documents
 from .quality import quality_rules
 from .surrogates import replace_personal_data, surrogate_collisions
 from .token_counts import token_counts
+from .vector_search import top_k
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -68,3 +70,14 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     mixed = with_copies(read(spark, tables, "documents"))
     return mixed.select("document.doc_id", "size", "source_size", "target",
                         (F.col("copies") * F.col("size")).alias("taken"), "copies", "document.source")
+
+
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share 80% of their two-word runs."""
+    return near_duplicates(read(spark, tables, "documents"), shingle_words=2, percent=80)
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all others."""
+    vectors = read(spark, tables, "embeddings")
+    return top_k(vectors, vectors.filter("vec_id % 100 = 0"))
