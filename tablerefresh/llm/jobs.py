@@ -12,12 +12,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .html_text import main_text, train
 from .mixing import with_copies
 from .near_duplicates import near_duplicates
 from .packing import pack_documents
 from .quality import quality_rules
 from .surrogates import replace_personal_data, surrogate_collisions
 from .token_counts import token_counts
+from .toxicity import SAMPLE, learn_lexicon, score_toxicity
 from .vector_search import top_k
 
 
@@ -81,3 +83,20 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The ten best matches of every hundredth vector among all others."""
     vectors = read(spark, tables, "embeddings")
     return top_k(vectors, vectors.filter("vec_id % 100 = 0"))
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """A toxicity score of every document; a fifth of the documents is held out of learning."""
+    docs = read(spark, tables, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = read(spark, tables, "labels").filter(~held_out & F.col("toxic").isNotNull())
+    # The labels of at most SAMPLE documents are joined, so this side stays small.
+    labels = (labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE))
+    lexicon = learn_lexicon(docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id"))
+    return score_toxicity(docs, lexicon).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text(read(spark, tables, "pages"), train(spark))
