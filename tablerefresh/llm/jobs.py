@@ -17,6 +17,7 @@ from .mixing import with_copies
 from .near_duplicates import near_duplicates
 from .packing import pack_documents
 from .quality import quality_rules
+from .paragraph_dedup import shared_passages
 from .surrogates import replace_personal_data, surrogate_collisions
 from .token_counts import token_counts
 from .toxicity import SAMPLE, learn_lexicon, score_toxicity
@@ -100,3 +101,8 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """The main text of every page."""
     return main_text(read(spark, tables, "pages"), train(spark))
+
+
+def shared_document_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Passages that documents share, and which copies can be cut out."""
+    return shared_passages(read(spark, tables, "documents"))

@@ -45,20 +45,25 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
+def word_hashes(words: list[str]) -> np.ndarray:
+    """64-bit hashes of the words, A-Z in lower case; the same on every worker."""
+    if len(_hashes) > _REMEMBERED:
+        _hashes.clear()
+    for word in words:
+        if word not in _hashes:
+            _hashes[word] = xxhash.xxh3_64_intdigest(word.translate(_UPPER))
+    return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+
+
 def shingle_set(text: str | None, size: int) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the runs of ``size`` words, A-Z in lower case.
 
     A text with fewer words is one shingle; one without words has none.
     """
-    words = _WORD.findall(text.translate(_UPPER)) if text else []
+    words = _WORD.findall(text) if text else []
     if not words:
         return np.empty(0, np.uint64)
-    if len(_hashes) > _REMEMBERED:
-        _hashes.clear()
-    for word in words:
-        if word not in _hashes:
-            _hashes[word] = xxhash.xxh3_64_intdigest(word)
-    h = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+    h = word_hashes(words)
     if len(words) < size:
         return np.array([xxhash.xxh3_64_intdigest(h.tobytes())], np.uint64)
     runs = h[:len(h) - size + 1] * _PLACE[0]
