@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import argparse
 import json
+import logging
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +49,7 @@ def _source(spark: SparkSession, args) -> DataFrame:
         if args.partition_column:
             return jdbc_chunked_scan(spark, args.source_jdbc_url, relation, column=args.partition_column,
                                      num_partitions=args.partitions, properties=options)
+        logging.getLogger(__name__).warning("one task reads the whole of %s; --partition-column splits it", relation)
         return jdbc_table_scan(spark, args.source_jdbc_url, relation, options)
     return _table(spark, args.source_table)
 

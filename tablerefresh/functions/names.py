@@ -9,7 +9,7 @@ through Spark's name parser, and so that renames stay case-sensitive
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -19,24 +19,21 @@ from tablerefresh.functions.sql import quote
 UPPER = "upper"
 LOWER = "lower"
 
-# Most rename rows a renames table may hold; it describes columns, not data.
-MAX_RENAME_ROWS = 100_000
-
 
 class ColumnNameCollision(ValueError):
     """Two or more source columns map to one target name."""
 
 
 def renames_from_table(renames_df: DataFrame, source_col: str = "source_name",
-                       target_col: str = "target_name") -> dict[str, str]:
+                       target_col: str = "target_name",
+                       columns: Sequence[str] | None = None) -> dict[str, str]:
     """Read a renames table (one row per source name) into a mapping.
 
-    The table describes columns, so it is small by nature; the read is
-    still bounded and fails loudly rather than pulling an unbounded table.
+    With ``columns``, the names of a frame, only their renames are read.
     """
-    rows = renames_df.select(source_col, target_col).limit(MAX_RENAME_ROWS + 1).collect()
-    if len(rows) > MAX_RENAME_ROWS:
-        raise ValueError(f"renames table holds more than {MAX_RENAME_ROWS} rows")
+    if columns is not None:
+        renames_df = renames_df.where(renames_df[source_col].isin(list(columns)))
+    rows = renames_df.select(source_col, target_col).collect()
     mapping: dict[str, str] = {}
     for source, target in rows:
         if source in mapping and mapping[source] != target:

@@ -36,13 +36,14 @@ from pyspark.sql import types as T
 from tablerefresh.functions.sql import quote, string_literal, type_name
 from tablerefresh.functions.values import FLOATING_TYPES, INTEGRAL_TYPES, missing_to_null_sql
 
-# Most rows a contract table may hold; it describes columns, not data.
-MAX_CONTRACT_ROWS = 100_000
+# How the error of a row that breaks the contract begins.
+VIOLATION = "contract violation in column"
 
 # Rule names, in the order a cell is tested.
 NOT_NULL = "not_null"
 WHOLE_NUMBER = "whole_number"
 FITS_DECIMAL = "fits_decimal"
+FITS_FLOAT = "fits_float"
 CASTABLE = "castable"
 MAX_LENGTH = "max_length"
 
@@ -142,15 +143,18 @@ class Contract:
         return [c.name for c in self.columns]
 
     @classmethod
-    def from_table(cls, contract_df: DataFrame, length_unit: str = CODE_POINTS) -> Contract:
+    def from_table(cls, contract_df: DataFrame, length_unit: str = CODE_POINTS,
+                   columns: Sequence[str] | None = None) -> Contract:
         """Read a contract table: ``column_name``, ``spark_type`` and optionally
-        ``position``, ``sql_type``, ``max_length``, ``nullable``."""
+        ``position``, ``sql_type``, ``max_length``, ``nullable``.
+
+        With ``columns``, only the rows of these columns are read."""
         cols = set(contract_df.columns)
         wanted = [c for c in ("position", "column_name", "sql_type", "spark_type",
                               "max_length", "nullable") if c in cols]
-        rows = contract_df.select(*wanted).limit(MAX_CONTRACT_ROWS + 1).collect()
-        if len(rows) > MAX_CONTRACT_ROWS:
-            raise ValueError(f"contract table holds more than {MAX_CONTRACT_ROWS} rows")
+        if columns is not None:
+            contract_df = contract_df.where(contract_df["column_name"].isin(list(columns)))
+        rows = contract_df.select(*wanted).collect()
         if "position" in cols:
             rows = sorted(rows, key=lambda r: r["position"])
         specs = []
@@ -231,6 +235,9 @@ def column_rules(e: str, source: T.DataType, spec: ColumnSpec,
     if isinstance(target, INTEGRAL_TYPES):
         _, lo, hi = _INT_RANGES[type(target)]
         out_of_range = f"{e} < {lo} OR {e} > {hi}"
+        if isinstance(source, FLOATING_TYPES):
+            # As a double, the largest 64-bit integer rounds up to 2^63, which doesn't fit.
+            out_of_range = f"{e} < {lo} OR {e} >= {float(hi + 1)!r}D"
         if isinstance(source, FLOATING_TYPES + (T.DecimalType,)):
             # x % 1 is NaN for an infinity, and NaN differs from 0.
             rules.append((WHOLE_NUMBER, f"{e} % 1 <> 0"))
@@ -248,6 +255,9 @@ def column_rules(e: str, source: T.DataType, spec: ColumnSpec,
                              T.TimestampType, T.TimestampNTZType)):
         if isinstance(source, T.StringType):
             rules.append(castable)
+        elif isinstance(target, T.FloatType) and isinstance(source, T.DoubleType):
+            infinite = "DOUBLE('Infinity')"
+            rules.append((FITS_FLOAT, f"abs(CAST({e} AS FLOAT)) = {infinite} AND abs({e}) <> {infinite}"))
     elif isinstance(target, T.StringType) and spec.max_length is not None:
         text = e if isinstance(source, T.StringType) else f"CAST({e} AS STRING)"
         n = int(spec.max_length)
@@ -278,17 +288,8 @@ def _checked_columns(df: DataFrame, contract: Contract):
     return out
 
 
-def contract_violations(df: DataFrame, contract: Contract,
-                        keep: Sequence[str] = ()) -> DataFrame:
-    """Every cell that breaks the contract: the ``keep`` columns as read, then
-    ``column_name`` and ``rule``; one row per source row and broken rule.
-
-    One pass with no shuffle, all in generated code.  Every row is first
-    tested with one boolean predicate, so rows that break nothing - most
-    rows of a healthy source - cost no allocation.  For the others each
-    column adds an empty array, or a one-element array naming the rule its
-    cell breaks, and the concatenation is unfolded into rows.
-    """
+def _broken_rules(df: DataFrame, contract: Contract) -> tuple[list[str], list[str]]:
+    """SQL arrays of each column's broken rule, and the conditions that break one."""
     entries = []
     conditions = []
     for name, e, source, spec in _checked_columns(df, contract):
@@ -300,6 +301,35 @@ def contract_violations(df: DataFrame, contract: Contract,
             f"'rule', {string_literal(rule)}))" for rule, cond in rules)
         entries.append(f"CASE {whens} ELSE array() END")
         conditions.extend(f"({cond})" for _, cond in rules)
+    return entries, conditions
+
+
+def with_reasons(df: DataFrame, contract: Contract, column: str = "reasons") -> DataFrame:
+    """``df`` with an array of (column_name, rule) that each row breaks; NULL for a valid row."""
+    entries, conditions = _broken_rules(df, contract)
+    if not entries:
+        return df.selectExpr("*", f"CAST(NULL AS ARRAY<STRUCT<column_name: STRING, rule: STRING>>) AS {quote(column)}")
+    return df.selectExpr("*", f"CASE WHEN {' OR '.join(conditions)} THEN "
+                              f"flatten(array({', '.join(entries)})) END AS {quote(column)}")
+
+
+def is_contract_violation(error: Exception) -> bool:
+    """Whether a failed load was stopped by a value that breaks the contract."""
+    return VIOLATION in str(error)
+
+
+def contract_violations(df: DataFrame, contract: Contract,
+                        keep: Sequence[str] = ()) -> DataFrame:
+    """Every cell that breaks the contract: the ``keep`` columns as read, then
+    ``column_name`` and ``rule``; one row per source row and broken rule.
+
+    One pass with no shuffle, all in generated code.  Every row is first
+    tested with one boolean predicate, so rows that break nothing - most
+    rows of a healthy source - cost no allocation.  For the others each
+    column adds an empty array, or a one-element array naming the rule its
+    cell breaks, and the concatenation is unfolded into rows.
+    """
+    entries, conditions = _broken_rules(df, contract)
     kept = [quote(k) for k in keep]
     if not entries:
         schema = df.selectExpr(*kept).schema.add("column_name", "string").add("rule", "string")
@@ -344,7 +374,7 @@ def apply_type_contract(df: DataFrame, contract: Contract, strict: bool = True)
         if rules:
             whens = " ".join(
                 f"WHEN {cond} THEN raise_error(concat("
-                f"{string_literal(f'contract violation in column {field.name}: {rule} (value ')}, "
+                f"{string_literal(f'{VIOLATION} {field.name}: {rule} (value ')}, "
                 f"coalesce(CAST({e} AS STRING), 'NULL'), ')'))"
                 for rule, cond in rules)
             cast = f"CASE {whens} ELSE {cast} END"
@@ -368,6 +398,6 @@ def load_integral_doubles(df: DataFrame, columns: Sequence[str], keep: Sequence[
     values = []
     for name in columns:
         e = missing_to_null_sql(quote(name), types[name])
-        conditions.append(f"({e} IS NULL OR ({e} % 1 = 0 AND {e} >= {lo} AND {e} <= {hi}))")
+        conditions.append(f"({e} IS NULL OR ({e} % 1 = 0 AND {e} >= {lo} AND {e} < {float(hi + 1)!r}D))")
         values.append(f"CAST({e} AS {type_name(target_type)}) AS {quote(name)}")
     return df.where(" AND ".join(conditions)).selectExpr(*[quote(k) for k in keep], *values)

@@ -41,14 +41,17 @@ _SPARK_FOR_SQL = {"BOOLEAN": "boolean", "BIGINT": "bigint", "DOUBLE": "double",
                   "TIMESTAMP": "timestamp_ntz"}
 
 
-def derive_contract(df: DataFrame) -> Contract:
-    """A contract for ``df`` from its own column types; every column nullable."""
+def derive_contract(df: DataFrame, limit_text: bool = False) -> Contract:
+    """A contract for ``df`` from its own column types; every column nullable.
+
+    ``limit_text`` is for targets that declare text columns with a length.
+    Catalog tables store text of any length."""
     specs = []
     for field in df.schema.fields:
         sql_type = storage_sql_type(field.dataType)
         spark_type = _SPARK_FOR_SQL.get(sql_type, "string")
         specs.append(ColumnSpec(name=field.name, spark_type=spark_type, sql_type=sql_type,
-                                max_length=TEXT_LENGTH if spark_type == "string" else None))
+                                max_length=TEXT_LENGTH if limit_text and spark_type == "string" else None))
     return Contract(specs)
 
 

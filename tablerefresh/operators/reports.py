@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablerefresh.functions.names import UPPER, name_collisions, normalize_name
@@ -99,11 +100,48 @@ def preview_rows(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = Non
     """The first ``n`` rows in a repeatable order.
 
     Ordered by ``order_by`` and then every other column, NULLs last, so
-    ties cannot change the result.  Spark keeps the top ``n`` of each
-    partition and merges them, so no task sorts the whole table.
+    ties cannot change the result.  The first column of ``order_by`` alone
+    decides which rows can be among them, so only those are read in full.
     """
     first = list(order_by or [])
     sortable = {f.name for f in df.schema.fields if not isinstance(f.dataType, T.MapType)}
     keys = [c for c in first + [c for c in df.columns if c not in first] if c in sortable]
-    order = ", ".join(f"{quote(c)} ASC NULLS LAST" for c in keys)
-    return df.sparkSession.sql(f"SELECT * FROM {{frame}} ORDER BY {order} LIMIT {int(n)}", frame=df)
+    order = [F.col(quote(c)).asc_nulls_last() for c in keys]
+    if first and first[0] in sortable and n > 0:
+        lowest = df.select(F.col(quote(first[0])).alias("k")).orderBy(F.col("k").asc_nulls_last()).limit(n).collect()
+        if len(lowest) == n and lowest[-1].k is not None:
+            df = df.filter(F.col(quote(first[0])) <= F.lit(lowest[-1].k))
+    return df.orderBy(*order).limit(n)
+
+
+def changed_rows(before: DataFrame, after: DataFrame, key: str, ignore: Sequence[str] = ()) -> DataFrame:
+    """How the rows of each ``key`` differ between two states of a table.
+
+    Columns: the key, ``change`` (added, removed, changed or unchanged),
+    ``changed_columns`` (sorted; those whose set of distinct values
+    differs), ``rows_before`` and ``rows_after``.  NULL is a value like any
+    other.  One shuffle: values travel as 64-bit hashes, each once per key.
+    """
+    compared = sorted(c for c in before.columns if c in after.columns and c != key and c not in ignore)
+
+    def side(df: DataFrame, new: bool) -> DataFrame:
+        hashes = [F.xxhash64(quote(c), F.col(quote(c)).isNull()).alias(f"h{i}") for i, c in enumerate(compared)]
+        return df.select(F.col(quote(key)).alias("key"), F.lit(new).alias("new"), F.array(*hashes).alias("hashes"))
+
+    # A set of values per column and side: only rows of a key meet, and they are few.
+    rows = side(before, False).union(side(after, True)).groupBy("key").agg(
+        F.count_if(~F.col("new")).alias("rows_before"), F.count_if("new").alias("rows_after"),
+        F.collect_set(F.when(~F.col("new"), F.col("hashes"))).alias("old_rows"),
+        F.collect_set(F.when(F.col("new"), F.col("hashes"))).alias("new_rows"))
+
+    def values(rows: str, i) -> Column:
+        return F.array_sort(F.array_distinct(F.transform(rows, lambda row: F.get(row, i))))
+
+    names = F.array(*(F.lit(c) for c in compared)) if compared else F.array().cast("array<string>")
+    both = (F.col("rows_before") > 0) & (F.col("rows_after") > 0)
+    differing = F.filter(names, lambda name, i: values("old_rows", i) != values("new_rows", i))
+    changed = F.when(both, differing).otherwise(F.array().cast("array<string>"))
+    change = (F.when(F.col("rows_before") == 0, "added").when(F.col("rows_after") == 0, "removed")
+              .when(F.size("changed_columns") > 0, "changed").otherwise("unchanged"))
+    return (rows.withColumn("changed_columns", changed)
+            .select(F.col("key").alias(key), change.alias("change"), "changed_columns", "rows_before", "rows_after"))

@@ -26,6 +26,7 @@ import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablerefresh.functions import names, stamp, values
 from tablerefresh.functions.names import LOWER
@@ -74,10 +75,13 @@ def _transformed_source(spark: SparkSession, tables: str,
 
 def _target(spark: SparkSession, name: str | None, default: str, fresh: bool = False) -> CatalogTarget:
     """The target named by the caller, else one named after the job (a new
-    one each call where the job must start from no table)."""
+    one each call where the job must start from no table; ``purge`` removes
+    those once they are old)."""
     if name:
         return CatalogTarget(spark, name)
-    return CatalogTarget(spark, f"{default}_{uuid.uuid4().hex[:10]}" if fresh else default)
+    if fresh:
+        return CatalogTarget(spark, f"{default}_{uuid.uuid4().hex[:10]}", trial=True)
+    return CatalogTarget(spark, default)
 
 
 # -- names and types ------------------------------------------------------
@@ -321,6 +325,8 @@ def transactional_load(spark: SparkSession, tables: str,
         refresh.full_refresh(read_table(spark, tables, SOURCE), sink, contract,
                              _renames(spark, tables), refreshed_at, LOWER)
     except Exception as exc:
+        if not contract_ops.is_contract_violation(exc):
+            raise
         log.info("refresh from %s failed and left the target as it was: %s", SOURCE, exc)
     return sink.read()
 
@@ -346,6 +352,8 @@ def refresh_reader_isolation(spark: SparkSession, tables: str,
         refresh.full_refresh(read_table(spark, tables, SOURCE), sink, contract, renames, second, LOWER)
         outcome = "succeeded"
     except Exception as exc:
+        if not contract_ops.is_contract_violation(exc):
+            raise
         log.info("refresh from %s failed: %s", SOURCE, exc)
         outcome = "failed"
     after_failed = sink.read()
@@ -361,3 +369,42 @@ def refresh_reader_isolation(spark: SparkSession, tables: str,
     return (seen(opened_before, "opened_before_both", "source_" + outcome)
             .unionByName(seen(after_failed, "opened_after_source_refresh", "source_" + outcome))
             .unionByName(seen(after_second, "opened_after_snapshot_refresh", "snapshot_succeeded")))
+
+
+def refresh_with_rejects(spark: SparkSession, tables: str, refreshed_at=REPRODUCIBLE_STAMP,
+                         target: str | None = None) -> DataFrame:
+    """Load the valid rows of incident_source, set the others aside with reasons,
+    and count both, and the rows that break each rule."""
+    sink = _target(spark, target, "refresh_with_rejects_target")
+    rejects = CatalogTarget(spark, f"{sink.name}_rejects")
+    result = refresh.refresh_with_rejects(read_table(spark, tables, SOURCE), sink, rejects,
+                                          _contract(spark, tables), _renames(spark, tables), refreshed_at, LOWER)
+    rules = (contract_ops.NOT_NULL, contract_ops.WHOLE_NUMBER, "fits_int32", contract_ops.MAX_LENGTH)
+    breaks = [F.count_if(F.array_contains(f"{refresh.REASONS}.rule", rule)).alias(rule) for rule in rules]
+    loaded = F.lit(result.rows_loaded).cast("long")
+    return rejects.read().agg(F.count("*").alias("rows_rejected"), *breaks).select(
+        (loaded + F.col("rows_rejected")).alias("rows_read"), loaded.alias("rows_loaded"), "rows_rejected", *rules)
+
+
+def supplied_columns_refresh(spark: SparkSession, tables: str, refreshed_at=REPRODUCIBLE_STAMP,
+                             target: str | None = None) -> DataFrame:
+    """First refresh from legacy_extract: the new target gets the contract
+    columns it supplies, and no others."""
+    sink = _target(spark, target, "supplied_columns_target", fresh=True)
+    rejects = CatalogTarget(spark, f"{sink.name}_rejects", trial=True)
+    refresh.refresh_with_rejects(
+        read_table(spark, tables, LEGACY), sink, rejects, _contract(spark, tables),
+        {"id": "incident_id", "event_date": "date_time", "description": "comments"}, refreshed_at, LOWER)
+    return sink.read()
+
+
+def refresh_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Which incidents a refresh from incident_source adds to, removes from or
+    alters in incident_snapshot, and in which columns."""
+    contract = _contract(spark, tables)
+    source = contract_ops.project_to_contract(_transformed_source(spark, tables), contract)
+    valid = contract_ops.with_reasons(source, contract, refresh.REASONS).where(
+        f"{refresh.REASONS} IS NULL").drop(refresh.REASONS)
+    after = contract_ops.apply_type_contract(valid, contract, strict=False)
+    before = contract_ops.apply_type_contract(read_table(spark, tables, SNAPSHOT), contract, strict=False)
+    return reports.changed_rows(before, after, "incident_id", ignore=[REFRESH_COLUMN_LOWER])

@@ -29,8 +29,10 @@ from tablerefresh.functions.names import LOWER, UPPER, normalize_column_names
 from tablerefresh.functions.stamp import (REFRESH_COLUMN_LOWER, REFRESH_COLUMN_UPPER,
                                           add_refresh_timestamp, resolve_stamp, stamp_sql)
 from tablerefresh.operators.contract import (Contract, apply_type_contract, missing_columns,
-                                             project_to_contract, unmapped_columns)
+                                             project_to_contract, unmapped_columns, with_reasons)
 from tablerefresh.operators.inference import cast_to_derived, derive_contract
+from tablerefresh.operators.scratch import stored
+from tablerefresh.session import wide_row_settings
 from tablerefresh.sinks.catalog import CatalogTarget
 
 log = logging.getLogger(__name__)
@@ -70,13 +72,16 @@ def stamp_column_for(case: str) -> str:
 def plan_refresh(source: DataFrame, contract: Contract | None = None,
                  renames: Mapping[str, str] | None = None,
                  refreshed_at: dt.datetime | str | None = None, case: str = UPPER,
-                 on_unmapped: str = "drop", strict: bool = True) -> RefreshPlan:
-    """Build the refresh plan without running it."""
+                 on_unmapped: str = "drop", strict: bool = True,
+                 limit_text: bool = False) -> RefreshPlan:
+    """Build the refresh plan without running it.
+
+    ``limit_text`` makes a derived contract check the text length it declares."""
     stamp = resolve_stamp(refreshed_at)
     named = normalize_column_names(source, renames, case)
     stamped = add_refresh_timestamp(named, stamp, stamp_column_for(case))
     if contract is None:
-        contract = derive_contract(stamped)
+        contract = derive_contract(stamped, limit_text)
         frame = apply_type_contract(cast_to_derived(stamped), contract, strict)
         return RefreshPlan(frame, contract, stamp)
     dropped = unmapped_columns(stamped, contract) if on_unmapped != "keep" else []
@@ -99,7 +104,8 @@ def full_refresh(source: DataFrame, target, contract: Contract | None = None,
     """
     if isinstance(target, str):
         target = CatalogTarget(source.sparkSession, target)
-    plan = plan_refresh(source, contract, renames, refreshed_at, case, on_unmapped, strict)
+    plan = plan_refresh(source, contract, renames, refreshed_at, case, on_unmapped, strict,
+                        limit_text=hasattr(target, "url"))
     if plan.dropped_columns:
         log.warning("columns not in the contract are not loaded: %s", plan.dropped_columns)
     if plan.missing_columns:
@@ -110,3 +116,31 @@ def full_refresh(source: DataFrame, target, contract: Contract | None = None,
         rows = target.publish(plan.frame)
     log.info("refresh loaded %d rows stamped %s", rows, plan.refreshed_at)
     return RefreshResult(rows, plan.refreshed_at, plan.dropped_columns)
+
+
+# Column of a rejects table that says which rules a row breaks, and in which columns.
+REASONS = "rejected_for"
+
+
+def refresh_with_rejects(source: DataFrame, target: CatalogTarget, rejects: CatalogTarget, contract: Contract,
+                         renames: Mapping[str, str] | None = None,
+                         refreshed_at: dt.datetime | str | None = None, case: str = UPPER) -> RefreshResult:
+    """Replace ``target`` with the source's valid rows and ``rejects`` with all others.
+
+    Rejected rows keep their values as read and get the column
+    ``rejected_for``, an array of (column_name, rule).  Nothing is cut,
+    rounded or repaired.  The source is read once: the checked rows go to
+    the shared scratch folder, from which both tables are written.
+    """
+    stamp = resolve_stamp(refreshed_at)
+    stamped = add_refresh_timestamp(normalize_column_names(source, renames, case), stamp, stamp_column_for(case))
+    dropped = unmapped_columns(stamped, contract)
+    if dropped:
+        log.warning("columns not in the contract are not loaded: %s", dropped)
+    with wide_row_settings(source.sparkSession):
+        checked = stored(with_reasons(project_to_contract(stamped, contract), contract, REASONS), "checked")
+    valid = checked.where(f"{REASONS} IS NULL").drop(REASONS)
+    rejected = rejects.publish(checked.where(f"{REASONS} IS NOT NULL"))
+    loaded = target.publish(apply_type_contract(valid, contract, strict=False))
+    log.info("refresh loaded %d rows and rejected %d", loaded, rejected)
+    return RefreshResult(loaded, stamp, dropped)

@@ -3,11 +3,10 @@
 An ``INSERT OVERWRITE`` deletes the old files before the new ones are
 written, so a failure part way leaves an empty table.  A refresh here
 therefore writes each new snapshot as its own *version* table and then
-points the target - a view - at it in one catalog call.  Readers resolve
-the view when they start, so a reader sees the old version or the new one,
-never a mix and never an empty table.  The previous version is kept for
-readers still running; older versions made by this process are dropped.
-Versions left by earlier runs are kept: they may be in use elsewhere.
+points the target - a view - at it with ``ALTER VIEW``, which replaces the
+view's definition in place.  A reader sees the old version or the new one,
+never a mix, an empty table or no table.  No refresh deletes a version,
+because someone may still read it; :func:`purge` does so on request.
 
 Appends go straight into the current version.  A file write becomes
 visible only at job commit, so a failed append adds nothing.
@@ -16,6 +15,7 @@ visible only at job commit, so a failed append adds nothing.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -26,12 +26,11 @@ from tablerefresh.functions.sql import quote, string_literal, type_name
 from tablerefresh.session import wide_row_settings
 from tablerefresh.sinks.metrics import counted, observed_rows
 
-# View property naming the version table a target currently reads.
-CURRENT = "tablerefresh.current"
-PREVIOUS = "tablerefresh.previous"
+# View property that marks a target made here; its value says for what.
+MADE_FOR = "tablerefresh.target"
+LASTING, TRIAL = "lasting", "trial"
 
-# Version tables this process created, per target, oldest first.
-_CREATED: dict[str, list[str]] = {}
+_VERSION = re.compile(r"__v(\d{20})_[0-9a-f]{8}$")
 
 
 def _sql_identifier(name: str) -> str:
@@ -47,16 +46,12 @@ class CatalogTarget:
     """A target table in the session catalog, e.g. ``analytics.incidents``."""
 
     def __init__(self, spark: SparkSession, name: str, file_format: str = "parquet",
-                 keep_versions: int = 2):
-        """``keep_versions`` versions made by this process stay after a swap,
-        the current one included (at least 2, so running readers of the
-        previous version keep their files)."""
-        if keep_versions < 2:
-            raise ValueError("keep_versions must be at least 2")
+                 trial: bool = False):
+        """:func:`purge` removes a ``trial`` target altogether once it is old."""
         self.spark = spark
         self.name = name
         self.file_format = file_format
-        self.keep_versions = keep_versions
+        self.trial = trial
 
     # -- lookup ---------------------------------------------------------
     def exists(self) -> bool:
@@ -67,22 +62,20 @@ class CatalogTarget:
         return {r["key"]: r["value"] for r in rows}
 
     def is_versioned(self) -> bool:
-        if not self.exists():
-            return False
-        if self.spark.catalog.getTable(self.name).tableType != "VIEW":
-            return False
-        return CURRENT in self._view_properties()
+        return (self.exists() and self.spark.catalog.getTable(self.name).tableType == "VIEW"
+                and MADE_FOR in self._view_properties())
 
     def current_table(self) -> str | None:
         """The table holding the target's rows now, or None if it is absent."""
         if not self.exists():
             return None
-        if self.spark.catalog.getTable(self.name).tableType == "VIEW":
-            props = self._view_properties()
-            if CURRENT not in props:
-                raise ValueError(f"{self.name} is a view this library did not create")
-            return props[CURRENT]
-        return self.name
+        if self.spark.catalog.getTable(self.name).tableType != "VIEW":
+            return self.name
+        if not self.is_versioned():
+            raise ValueError(f"{self.name} is a view this library did not create")
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_sql_identifier(self.name)}").collect()
+        text = next(r["data_type"] for r in rows if r["col_name"] == "View Text")
+        return text.partition(" FROM ")[2].replace("`", "")
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
@@ -98,33 +91,28 @@ class CatalogTarget:
         except Exception:
             self._drop(version)
             raise
-        _CREATED.setdefault(self.name, []).append(version)
         return version, observed_rows(observation)
 
     def _drop(self, table: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {_sql_identifier(table)}")
 
     def _point_at(self, version: str) -> None:
-        previous = self.current_table() if self.is_versioned() else None
-        props = f"{string_literal(CURRENT)} = {string_literal(version)}"
-        if previous:
-            props += f", {string_literal(PREVIOUS)} = {string_literal(previous)}"
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {_sql_identifier(self.name)} TBLPROPERTIES ({props}) "
-            f"AS SELECT * FROM {_sql_identifier(version)}")
-        mine = _CREATED.get(self.name, [])
-        keep = {version, previous, *mine[-self.keep_versions:]}
-        for old in [v for v in mine if v not in keep]:
-            self._drop(old)
-            mine.remove(old)
+        """Let the target read ``version`` from now on; one change in the catalog."""
+        query = f"SELECT * FROM {_sql_identifier(version)}"
+        if self.exists():
+            self.spark.sql(f"ALTER VIEW {_sql_identifier(self.name)} AS {query}")
+        else:
+            made_for = string_literal(TRIAL if self.trial else LASTING)
+            self.spark.sql(f"CREATE VIEW {_sql_identifier(self.name)} "
+                           f"TBLPROPERTIES ({string_literal(MADE_FOR)} = {made_for}) AS {query}")
 
     # -- operations -----------------------------------------------------
     def create_if_missing(self, schema: T.StructType) -> bool:
         """Create an empty target of ``schema`` unless one exists; True if created."""
         if self.exists():
             return False
-        empty = self.spark.createDataFrame([], schema)
-        version, _ = self._write_version(empty)
+        version = _version_name(self.name)
+        self.spark.createDataFrame([], schema).write.format(self.file_format).saveAsTable(version)
         self._point_at(version)
         return True
 
@@ -159,7 +147,6 @@ class CatalogTarget:
             version, rows = self._write_version(df)
             if rows == 0:
                 self._drop(version)
-                _CREATED[self.name].remove(version)
                 return 0
             self._point_at(version)
             return rows
@@ -190,7 +177,8 @@ class CatalogTarget:
         if self.exists() and not self.is_versioned():
             if self.spark.catalog.getTable(self.name).tableType == "VIEW":
                 raise ValueError(f"{self.name} is a view this library did not create")
-            return self._publish_into_table(df)
+            raise ValueError(f"{self.name} is a plain table, whose rows can't be replaced all at once; "
+                             "call adopt() first to make it a versioned target")
         version, rows = self._write_version(df)
         try:
             self._point_at(version)
@@ -199,22 +187,56 @@ class CatalogTarget:
             raise
         return rows
 
-    def _publish_into_table(self, df: DataFrame) -> int:
-        """Publish into a plain table this library did not create.
+    def adopt(self) -> None:
+        """Turn a plain table into a versioned target with the same rows.
 
-        The new rows are first written and checked in a staging table, so the
-        final in-place overwrite reads only finished, valid data.
+        The table is renamed and a view takes its name; between these two
+        steps readers find no table, so adopt while nobody reads.
         """
-        version, rows = self._write_version(df)
+        if not self.exists() or self.spark.catalog.getTable(self.name).tableType == "VIEW":
+            raise ValueError(f"{self.name} is not a plain table")
+        version = _version_name(self.name)
+        self.spark.sql(f"ALTER TABLE {_sql_identifier(self.name)} RENAME TO {_sql_identifier(version)}")
         try:
-            staged = self._aligned(self.spark.table(_sql_identifier(version)), self.name)
-            with wide_row_settings(self.spark):
-                staged.write.insertInto(self.name, overwrite=True)
-        finally:
-            self._drop(version)
-            _CREATED[self.name].remove(version)
-        return rows
+            self._point_at(version)
+        except Exception:
+            self.spark.sql(f"ALTER TABLE {_sql_identifier(version)} RENAME TO {_sql_identifier(self.name)}")
+            raise
 
     def versions(self) -> Sequence[str]:
-        """Version tables this process created for the target, oldest first."""
-        return tuple(_CREATED.get(self.name, []))
+        """All version tables of the target in the catalog, oldest first."""
+        database, _, name = self.name.rpartition(".")
+        return [v for v in _versions(self.spark, database or None)
+                if _VERSION.sub("", v.rpartition(".")[2]) == name.lower()]
+
+
+def _versions(spark: SparkSession, database: str | None) -> list[str]:
+    where = f"IN {_sql_identifier(database)} " if database else ""
+    rows = spark.sql(f"SHOW TABLES {where}LIKE '*__v*'").collect()
+    found = [r["tableName"] for r in rows if _VERSION.search(r["tableName"])]
+    return [f"{database}.{n}" if database else n for n in sorted(found, key=lambda n: _VERSION.search(n)[1])]
+
+
+def purge(spark: SparkSession, older_than: dt.timedelta, database: str | None = None) -> list[str]:
+    """Drop versions made longer ago than ``older_than`` that no target reads now.
+
+    Finds the versions of every target of the database in the catalog, also
+    those that other processes made, and removes old trial targets as a
+    whole.  Choose an age that no reader's query lasts.  Returns what was
+    dropped.
+    """
+    limit = (dt.datetime.now(dt.timezone.utc) - older_than).strftime("%Y%m%d%H%M%S%f")
+    dropped = []
+    for version in _versions(spark, database):
+        if _VERSION.search(version)[1] >= limit:
+            continue
+        target = CatalogTarget(spark, _VERSION.sub("", version))
+        current = target.current_table() if target.is_versioned() else None
+        if current is not None and current.rpartition(".")[2].lower() == version.rpartition(".")[2].lower():
+            if target._view_properties()[MADE_FOR] != TRIAL:
+                continue
+            spark.sql(f"DROP VIEW {_sql_identifier(target.name)}")
+            dropped.append(target.name)
+        target._drop(version)
+        dropped.append(version)
+    return dropped

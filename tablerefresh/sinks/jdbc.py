@@ -12,6 +12,7 @@ the driver only sends those few statements.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Mapping
 
@@ -22,6 +23,8 @@ from tablerefresh.operators.inference import storage_sql_type
 from tablerefresh.session import wide_row_settings
 from tablerefresh.sinks.metrics import counted, observed_rows
 
+log = logging.getLogger(__name__)
+
 # Rows per insert statement batch.
 DEFAULT_BATCH_SIZE = 5000
 
@@ -171,17 +174,24 @@ class JdbcTarget:
         """
         if self.connect is None:
             raise ValueError("publish needs a connection factory (connect=...)")
+        supplied = contract and Contract([contract[c] for c in df.columns if c in contract], contract.length_unit)
         staging = f"{self.table}__stg_{uuid.uuid4().hex[:12]}"
         observed, observation = counted(df)
+        made = False
         try:
-            self._save(self._writer(observed, "errorifexists", staging))
+            # One quoted name throughout: a database may fold unquoted names to another case.
+            if supplied:
+                self._execute([f"CREATE TABLE {quote_table(staging)} ({column_ddl(supplied)})"])
+                made = True
+            self._save(self._writer(observed, "append", quote_table(staging)))
+            made = True
             rows = observed_rows(observation)
             staged = self._staged_count(staging)
             if staged != rows:
                 raise RuntimeError(f"staging holds {staged} rows but {rows} were written; "
                                    "a retried task may have inserted a partition twice")
-            if contract is not None:
-                self.create_if_missing(contract)
+            if supplied:
+                self.create_if_missing(supplied)
             cols = ", ".join(quote_identifier(c) for c in df.columns)
             statements = []
             if replace:
@@ -190,15 +200,15 @@ class JdbcTarget:
                               f"SELECT {cols} FROM {quote_table(staging)}")
             self._execute(statements)
         finally:
-            self._drop_staging(staging)
+            self._drop_staging(staging, made)
         return rows
 
-    def _drop_staging(self, staging: str) -> None:
-        """Drop the staging table this load made, if it got as far as making it."""
+    def _drop_staging(self, staging: str, made: bool) -> None:
+        """Drop the staging table of this load; a failure is logged, not raised."""
         try:
             self._execute([f"DROP TABLE {quote_table(staging)}"])
-        except Exception:
-            pass
+        except Exception as error:
+            log.log(logging.WARNING if made else logging.INFO, "staging table %s was not dropped: %s", staging, error)
 
     def _staged_count(self, staging: str) -> int:
         r = self.spark.read.format("jdbc").option("url", self.url) \

@@ -25,4 +25,6 @@ def counted(df: DataFrame, name: str | None = None) -> tuple[DataFrame, Observat
 def observed_rows(observation: Observation) -> int:
     """Rows counted by the action that consumed a :func:`counted` frame."""
     value = observation.get.get(ROWS)
-    return int(value) if value is not None else 0
+    if value is None:
+        raise RuntimeError("the write reported no row count")
+    return int(value)

@@ -80,7 +80,7 @@ def jdbc_chunked_scan(spark: SparkSession, url: str, relation: str,
         props.setdefault("preferTimestampNTZ", "true")
         return spark.read.jdbc(url, relation, predicates=list(predicates), properties=props)
     if column is None:
-        return jdbc_table_scan(spark, url, relation, properties, fetch_size)
+        raise ValueError("a chunked scan needs a column or predicates; jdbc_table_scan reads in one task")
     if lower_bound is None or upper_bound is None:
         lo, hi = partition_bounds(spark, url, relation, column, properties)
         if lo is None:

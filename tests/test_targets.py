@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import uuid
@@ -10,8 +11,8 @@ import pytest
 
 from tablerefresh.functions.names import ColumnNameCollision
 from tablerefresh.operators.contract import ColumnSpec, Contract
-from tablerefresh.plans.refresh import full_refresh
-from tablerefresh.sinks.catalog import CatalogTarget
+from tablerefresh.plans.refresh import full_refresh, refresh_with_rejects
+from tablerefresh.sinks.catalog import CatalogTarget, purge
 
 CONTRACT = Contract([ColumnSpec("ID", "int", "INTEGER NOT NULL", nullable=False),
                      ColumnSpec("LABEL", "string", "NVARCHAR(3)", max_length=3),
@@ -174,31 +175,35 @@ def test_two_refreshes_with_one_stamp_equal_one(spark):
     assert sorted(map(tuple, a.read().collect())) == sorted(map(tuple, b.read().collect()))
 
 
-def test_refresh_into_an_existing_plain_table(spark):
+def test_a_plain_table_is_refused_until_adopted(spark):
     name = f"plain_{uuid.uuid4().hex[:8]}"
-    spark.sql(f"CREATE TABLE {name} (ID INT, LABEL STRING, REFRESH_DATE TIMESTAMP_NTZ) USING parquet")
+    three(spark).write.saveAsTable(name)
     t = CatalogTarget(spark, name)
-    full_refresh(rows(spark, [(4, "d")]), t, CONTRACT, refreshed_at=STAMP)
-    assert loaded(t) == [(4, "d")]
-    assert t.versions() == ()
+    with pytest.raises(ValueError, match="adopt"):
+        t.publish(rows(spark, [(9, "z")]))
+    assert len(loaded(t)) == 3
+    t.adopt()
+    assert len(loaded(t)) == 3
+    assert t.publish(rows(spark, [(9, "z")])) == 1
+    assert loaded(t) == [(9, "z")]
 
 
-def test_concurrent_readers_never_see_a_mix_or_an_empty_target(spark):
+def test_concurrent_readers_never_see_a_mix_or_a_missing_target(spark):
     import threading
     t = fresh(spark)
-    old = spark.range(3000).selectExpr("CAST(id AS INT) AS ID", "'old' AS LABEL")
-    new = spark.range(20000).repartition(16).selectExpr("CAST(id AS INT) AS ID", "'new' AS LABEL")
-    full_refresh(old, t, CONTRACT, refreshed_at=STAMP)
+    t.publish(spark.range(3000).selectExpr("CAST(id AS INT) AS ID", "'old' AS LABEL"))
+    t.publish(spark.range(20000).selectExpr("CAST(id AS INT) AS ID", "'new' AS LABEL"))
+    old, new = t.versions()
     errors = []
 
-    def refresh_twice():
+    def swap():
         try:
-            full_refresh(new, t, CONTRACT, refreshed_at="2024-03-01 00:00:00")
-            full_refresh(old, t, CONTRACT, refreshed_at="2024-04-01 00:00:00")
+            for i in range(150):
+                t._point_at(old if i % 2 else new)
         except Exception as exc:
             errors.append(exc)
 
-    writer = threading.Thread(target=refresh_twice)
+    writer = threading.Thread(target=swap)
     writer.start()
     seen = []
     while writer.is_alive() or not seen:
@@ -216,13 +221,39 @@ def test_a_foreign_view_is_not_overwritten(spark):
     assert spark.table(name).count() == 1
 
 
-def test_versions_kept_by_this_process(spark):
-    t = CatalogTarget(spark, f"t_{uuid.uuid4().hex[:10]}", keep_versions=3)
-    for i in range(5):
-        full_refresh(rows(spark, [(i, "x")]), t, CONTRACT, refreshed_at=STAMP)
+def test_only_a_purge_removes_versions(spark):
+    t = fresh(spark)
+    t.publish(rows(spark, [(1, "a")]))
+    first = t.read()
+    for i in (2, 3):
+        t.publish(rows(spark, [(i, "a")]))
+    assert [r.ID for r in first.collect()] == [1]
     assert len(t.versions()) == 3
-    assert [r["ID"] for r in t.read().collect()] == [4]
-    assert all(spark.catalog.tableExists(v) for v in t.versions())
+    assert not [v for v in purge(spark, dt.timedelta(days=1)) if t.name in v]
+    purge(spark, dt.timedelta(0))
+    assert len(t.versions()) == 1 and loaded(t) == [(3, "a")]
+
+
+def test_a_purge_removes_trial_targets(spark):
+    t = CatalogTarget(spark, f"t_{uuid.uuid4().hex[:10]}", trial=True)
+    t.publish(three(spark))
+    purge(spark, dt.timedelta(0))
+    assert not t.exists() and not t.versions()
+
+
+def test_long_text_loads_without_a_contract(spark):
+    t = fresh(spark)
+    full_refresh(rows(spark, [(1, "x" * 5001)]), t)
+    assert len(t.read().first().LABEL) == 5001
+
+
+def test_rejected_rows_are_kept_with_reasons(spark):
+    t, rejects = fresh(spark), fresh(spark)
+    source = rows(spark, [(1, "ok"), (None, "long text"), (None, "long text"), (2 ** 40, "b"), (2, None)])
+    result = refresh_with_rejects(source, t, rejects, CONTRACT, refreshed_at=STAMP)
+    assert result.rows_loaded == 2 and loaded(t) == [(1, "ok"), (2, None)]
+    reasons = sorted(sorted(r.rule for r in row.rejected_for) for row in rejects.read().collect())
+    assert reasons == [["fits_int32"], ["max_length", "not_null"], ["max_length", "not_null"]]
 
 
 def test_refresh_by_table_name(spark):
