@@ -83,6 +83,12 @@ class WordEncoder:
         added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.by_word = (self._ids("a b.\n c") == sum(map(self._ids, ("a", "b", ".", "c")), [])
                         and not any(_SPACE.search(t) for t in added))
+        # Plain words that the tokenizer neither changes nor cuts go straight to its model.
+        letters = "abcdefghijklmnopqrstuvwxyz"
+        steps = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.plain = (all(steps) and not any(t.isalpha() for t in added)
+                      and steps[0].normalize_str(letters) == letters
+                      and [w for w, _ in steps[1].pre_tokenize_str(letters)] == [letters])
         self.cut_trailing = not any(c in t for t in added for c in _TRAILING)
 
     def _ids(self, text: str) -> list[int]:
@@ -98,7 +104,13 @@ class WordEncoder:
                 whole.update((core, tail))
             else:
                 whole.add(word)
-        for batch in batches(w for w in whole if w not in self.seen):
+        whole = {w for w in whole if w not in self.seen}
+        if self.plain:
+            tokenize = self.tokenizer.model.tokenize
+            for word in [w for w in whole if w.isascii() and w.isalpha() and w.islower()]:
+                self.seen[word] = self.value([t.id for t in tokenize(word)])
+                whole.remove(word)
+        for batch in batches(whole):
             found = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
             self.seen.update(zip(batch, (self.value(e.ids) for e in found)))
         for word, core, tail in cut:
