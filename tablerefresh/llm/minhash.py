@@ -8,6 +8,9 @@ overlapping blocks, whose members agree in more values the denser the region
 is.  Within a block, texts are compared by one bit of each of the 128 minima,
 and the most similar pairs that hold the block together become candidates: at
 most one per text, so that large groups of copies give as many pairs as texts.
+
+These pairs join most copies.  For what they leave apart, ``regions`` and
+``close_apart`` find every text that is close to one of another component.
 """
 
 from __future__ import annotations
@@ -143,6 +146,41 @@ def _neighbours(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pairs(*held)
 
 
+def regions(texts: DataFrame) -> DataFrame:
+    """Every text in its region of each order: ``region``, ``id``, ``bits`` and ``component``."""
+    found = F.transform(F.sequence(F.lit(0), F.lit(ORDERS - 1)), lambda i: F.xxhash64(
+        i, F.substring(F.col("signature"), i * (4 * DEPTH) + 1, F.lit(4 * FIRST))))
+    return texts.select(F.explode(found).alias("region"), "id", "bits", "component")
+
+
+def _close_apart(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts of groups that are close to one of another component."""
+    for batch in found:
+        out = []
+        for group, ids, components, all_asks, bits in zip(*(c.to_pylist() for c in batch.columns)):
+            component, asks = np.array(components), np.array(all_asks)
+            bits = np.frombuffer(b"".join(bits), np.uint64).reshape(len(ids), -1)
+            close = np.zeros(len(ids), bool)
+            for at in np.flatnonzero(asks):
+                near = ((np.bitwise_count(bits ^ bits[at]).sum(axis=1) <= MAX_BITS)
+                        & (component != component[at]))
+                close |= near
+                close[at] |= near.any()
+            out.extend((group, ids[i], components[i], all_asks[i]) for i in np.flatnonzero(close))
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.bool_())
+        columns = zip(*out) if out else [[]] * 4
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+                                         names=["group", "id", "component", "asks"])
+
+
+def close_apart(dealt: DataFrame) -> DataFrame:
+    """The rows of ``dealt`` regions that may link two components, without their bits."""
+    columns = ["id", "component", "asks", "bits"]
+    return (dealt.groupBy("group").agg(F.collect_list(F.struct(*columns)).alias("members"))
+            .select("group", *(F.col(f"members.{c}").alias(c) for c in columns))
+            .mapInArrow(_close_apart, "group long, id long, component long, asks boolean"))
+
+
 def candidate_pairs(signatures: DataFrame) -> DataFrame:
     """Distinct pairs ``(a, b)`` of ids, a < b, that may be similar.
 

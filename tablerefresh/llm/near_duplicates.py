@@ -4,7 +4,8 @@ Documents with the same set of shingles are one text from the start, so a text
 that a third of all documents copy costs no more than any other.  Different
 texts become candidates as neighbours in sorted signature orders (see
 ``minhash``), every candidate is confirmed on the full sets, and confirmed
-links give components.
+links give components.  Texts that could still link two components are then
+all compared with one another.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
 from ..operators.scratch import stored
-from .minhash import candidate_pairs, shingle_set, signature
+from .exact_links import divided_regions, exact_links
+from .minhash import BLOCK, candidate_pairs, close_apart, regions, shingle_set, signature
 
 
 def _signatures(size: int):
@@ -86,14 +88,25 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
         F.min_by("bits", "id").alias("bits")), "texts")
     pairs = stored(candidate_pairs(distinct).filter("a < b"), "candidates")
 
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = stored(texts.join(wanted, "id", "left_semi").mapInArrow(*_sets(shingle_words))
-                  .dropDuplicates(["id"]), "shingles")
+    def shingles(ids: DataFrame) -> DataFrame:
+        return stored(texts.join(ids.distinct(), "id", "left_semi").mapInArrow(*_sets(shingle_words))
+                      .dropDuplicates(["id"]), "shingles")
+
+    sets = shingles(pairs.select(F.col("a").alias("id")).union(pairs.select("b")))
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
     links = (pairs.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b")
              .mapInArrow(*_confirmed(percent)))
-    groups = connected_components(links).withColumnRenamed("id", "first")
+    groups = stored(connected_components(links), "components")
+
+    # A text whose candidate was refused, or that stood far from its copies, may still have links.
+    labelled = stored(distinct.join(groups, "id", "left")
+                      .withColumn("component", F.coalesce("component", "id")), "labels")
+    apart = stored(close_apart(divided_regions(regions(labelled), BLOCK)), "apart")
+    more = stored(exact_links(apart, shingles(apart.select("id")), percent), "links")
+    if not more.isEmpty():
+        groups = connected_components(groups.toDF("a", "b").union(more))
+    groups = groups.withColumnRenamed("id", "first")
 
     first = distinct.select("digest", F.col("id").alias("first")).join(groups, "first", "left").select(
         "digest", F.coalesce("component", "first").alias("component"))

@@ -49,6 +49,18 @@ def test_near_duplicates_match_brute_force(spark, odd_docs, no_docs):
     assert near_duplicates(no_docs).count() == 0
 
 
+def test_all_edited_copies_join_their_original(spark):
+    original = prose(500, 100).split()
+    texts = {0: " ".join(original)}
+    for i in range(1, 300):
+        words = list(original)
+        for k in np.random.default_rng(i).choice(49, 5, replace=False):
+            words[2 * k + 1] = f"edit{i}x{k}"
+        texts[i] = " ".join(words)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.component_id for r in near_duplicates(docs, shingle_words=2).collect()} == {0}
+
+
 def test_a_passage_is_found_wherever_it_stands(spark, odd_docs, no_docs):
     passage = prose(77, 70)
     docs = [(i, f"{prose(i, 40 + i)} {passage} {prose(100 + i, 30)}") for i in range(5)]
