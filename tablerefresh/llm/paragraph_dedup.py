@@ -3,8 +3,8 @@
 A passage may stand anywhere in a line, so texts are cut where their words say
 so: before a word pair whose hash is the smallest of its surroundings.  A
 passage thus gives the same paragraphs in every document, but for its edges.
-Paragraphs that collide in a band are verified by exact Jaccard similarity of
-their five-word runs, linked paragraphs form components, and neighbouring
+Equal paragraphs are linked at once.  Different ones that collide in a band are
+all compared by exact Jaccard similarity of their five-word runs, linked paragraphs form components, and neighbouring
 paragraphs of a document are put together to passages again.
 """
 
@@ -21,11 +21,14 @@ from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
 from ..operators.scratch import stored
-from .minhash import _MULTIPLY, _PLACE, _mixed, word_hashes
+from .exact_links import divided_regions, exact_links
+from .minhash import _MULTIPLY, _PLACE, _mixed, shingle_set, word_hashes
 
 SHINGLE = 5
 #: Words on either side among which the hash before a cut is the smallest.
 REACH = 7
+#: Colliding paragraphs compared with one another at a time.
+BLOCK = 4096
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -102,21 +105,10 @@ def _listed(bands: int, rows: int):
     return listed, ", ".join(f"{n} long" for n in names)
 
 
-def _run_set(text: str) -> set:
-    words = _WORD.findall(text.lower())
-    return {tuple(words[i:i + SHINGLE]) for i in range(len(words) - SHINGLE + 1)}
-
-
-def _similar(percent: int):
-    def rows(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in found:
-            keep = []
-            for left, right in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                a, b = _run_set(left), _run_set(right)
-                keep.append(100 * len(a & b) >= percent * len(a | b))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
-
-    return rows, "a long, b long"
+def _run_sets(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in found:
+        sets = [shingle_set(part.as_py(), SHINGLE).tobytes() for part in batch.column(1)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["id", "shingles"])
 
 
 def shared_passages(docs: DataFrame, *, percent: int = 80, recall: float = 0.95, min_words: int = 20,
@@ -135,33 +127,24 @@ def shared_passages(docs: DataFrame, *, percent: int = 80, recall: float = 0.95,
              .filter("doc_id IS NOT NULL AND text IS NOT NULL"))
     listed = stored(texts.mapInArrow(*_listed(bands, rows)), "paragraphs")
 
-    # Every colliding paragraph is compared with the first of its band value, never all with all.
-    values = F.explode(F.array(*(F.col(f"band{i}") for i in range(bands)))).alias("value")
-    banded = listed.select(values, "paragraph")
-    buckets = (banded.groupBy("value").agg(F.min("paragraph").alias("first"), F.max("paragraph").alias("last"))
-               .filter("first < last").drop("last"))
-    pairs = stored(banded.join(buckets, "value").filter("first < paragraph")
-                   .select(F.col("first").alias("a"), F.col("paragraph").alias("b")).distinct(), "collisions")
-
-    def side(name: str) -> DataFrame:
-        return listed.select(F.col("paragraph").alias(name), F.struct("doc_id", "start", "end", "digest").alias(f"{name}_at"))
-
-    placed = stored(pairs.join(side("a"), "a").join(side("b"), "b"), "collisions")
-    equal = placed.filter("a_at.digest = b_at.digest").select("a", "b")
-    other = placed.filter("a_at.digest <> b_at.digest")
-    # Only paragraphs that are not equal anyway need their texts.
-    needed = other.select(F.col("a").alias("paragraph"), "a_at.*").union(
-        other.select("b", "b_at.*")).drop("digest").distinct()
-    cut = stored(texts.dropDuplicates(["doc_id"]).join(needed, "doc_id").select(
-        "paragraph", F.substring("text", F.col("start") + 1, F.col("end") - F.col("start")).alias("part"))
-        if not needed.isEmpty() else needed.select("paragraph", F.lit("").alias("part")), "parts")
-    verified = (other.select("a", "b").join(cut.select(F.col("paragraph").alias("a"), F.col("part").alias("left")), "a")
-                .join(cut.select(F.col("paragraph").alias("b"), F.col("part").alias("right")), "b")
-                .select("a", "b", "left", "right").mapInArrow(*_similar(percent)))
-    groups = connected_components(equal.union(verified)).withColumnRenamed("id", "paragraph")
-
-    members = stored(listed.select("paragraph", "doc_id", "place", "start", "end", "words")
-                     .join(groups, "paragraph"), "members")
+    # Equal paragraphs are linked by their digest; the first of each digest is compared with all it collides with.
+    values = [f"band{i}" for i in range(bands)]
+    different = stored(listed.groupBy("digest").agg(
+        F.min("paragraph").alias("id"), F.count("*").alias("n"),
+        F.min_by(F.struct("doc_id", "start", "end", *values), "paragraph").alias("at")), "different")
+    colliding = stored(divided_regions(different.select(
+        F.explode(F.array(*(F.col(f"at.{v}") for v in values))).alias("region"), "id",
+        F.col("id").alias("component")), BLOCK), "collisions")
+    needed = different.join(colliding.select("id").distinct(), "id", "left_semi").select("id", "at.*").drop(*values)
+    parts = texts.dropDuplicates(["doc_id"]).join(needed, "doc_id").select(
+        "id", F.substring("text", F.col("start") + 1, F.col("end") - F.col("start")).alias("part"))
+    sets = stored(parts.mapInArrow(_run_sets, "id long, shingles binary"), "parts")
+    groups = connected_components(exact_links(colliding, sets, percent))
+
+    linked = (different.join(groups, "id", "left").filter("n > 1 OR component IS NOT NULL")
+              .select("digest", F.coalesce("component", "id").alias("component")))
+    members = stored(listed.select("paragraph", "doc_id", "place", "start", "end", "words", "digest")
+                     .join(linked, "digest").drop("digest"), "members")
     across = (members.groupBy("component").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
                                                F.min_by("doc_id", "paragraph").alias("first_doc_id"))
               .filter("low < high").select("component", "first_doc_id"))

@@ -75,6 +75,17 @@ def test_a_passage_is_found_wherever_it_stands(spark, odd_docs, no_docs):
     assert tuned_bands(0.8, 0.95) == (2, 1)
 
 
+def test_equal_passages_are_found_behind_variants(spark):
+    words = prose(600, 70).split()
+    docs = []
+    for i in range(40):
+        variant = [f"edit{i}x{k}" if k % 9 == i % 9 else w for k, w in enumerate(words)]
+        docs.append((i, f"{prose(700 + i, 30)} {' '.join(variant)} {prose(800 + i, 30)}"))
+    docs += [(i, f"{prose(700 + i, 30)} {' '.join(words)} {prose(800 + i, 30)}") for i in (90, 91)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)
+    assert {90, 91} <= {r.doc_id for r in shared_passages(docs).collect()}
+
+
 def test_mix_reaches_its_targets(spark, odd_docs, no_docs):
     docs = spark.range(3000).selectExpr(
         "id AS doc_id", "CASE WHEN id % 3 = 0 THEN NULL WHEN id % 10 = 1 THEN 'b' ELSE 'a' END AS source",
