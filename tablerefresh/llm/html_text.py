@@ -27,6 +27,8 @@ TRAINING_PAGES = 600
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SKIPPED = frozenset("script style noscript template head title svg iframe object select textarea button".split())
+#: Elements that can stand in a head; any other ends it.
+HEAD = frozenset("base link meta noscript script style template title".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
 #: Elements that a start tag ends if they are still open, and where the search for them stops.
@@ -70,9 +72,11 @@ class Tree(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in SKIPPED:
-            self.skipping.append(tag)
-        if self.skipping:
+        if self.skipping[:1] == ["head"] and (tag == "body" or len(self.skipping) == 1 and tag not in HEAD):
+            self.skipping.clear()
+        if self.skipping or tag in SKIPPED:
+            if tag not in VOID:
+                self.skipping.append(tag)
             return
         if tag in VOID:
             self.at.items.append(" ")
@@ -99,13 +103,22 @@ class Tree(HTMLParser):
                 return
             node = node.parent
 
+    def _is_open(self, tag: str) -> bool:
+        node = self.at
+        while node.parent and node.tag != tag:
+            node = node.parent
+        return node.parent is not None
+
     def handle_endtag(self, tag: str) -> None:
         if self.skipping:
             if tag in self.skipping:
-                del self.skipping[self.skipping.index(tag):]
-            elif tag in ("html", "body"):
-                self.skipping.clear()
-            return
+                while self.skipping.pop() != tag:
+                    pass
+                return
+            # The end of an element around a skipped one ends that as well.
+            if tag not in ("html", "body") and not self._is_open(tag):
+                return
+            self.skipping.clear()
         node = self.at
         while node.parent and node.tag != tag:
             if node.tag in SCOPES and tag in INLINE:
@@ -115,6 +128,8 @@ class Tree(HTMLParser):
             self.at = node.parent
 
     def handle_data(self, data: str) -> None:
+        if self.skipping == ["head"] and data.strip():
+            self.skipping.clear()
         if not self.skipping:
             self.at.items.append(data)
 

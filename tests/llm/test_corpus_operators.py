@@ -139,6 +139,18 @@ def test_main_text_of_pages(spark):
     assert found[2] == found[3] == ""
 
 
+def test_pages_with_elements_left_open():
+    def text(html):
+        return "".join(x for n in html_text.Tree(html).nodes for x in n.items if isinstance(x, str)).split()
+
+    assert text("<html><head><title>T</title><meta charset=utf-8><body><p>Seen</p></body></html>") == ["Seen"]
+    assert text("<head><title>T</title><style>x</style><p>Seen") == ["Seen"]
+    assert text("<head><title>T</title>Seen") == ["Seen"]
+    assert text("<head><title>T</title></head><div><button><b>no</b></div><p>Seen") == ["Seen"]
+    assert text("<div><select><option>no<option>no</div><p>Seen") == ["Seen"]
+    assert text("<div><svg><g><title>no</title></g>no</svg>Seen</div>") == ["Seen"]
+
+
 def test_pipeline_stages_keep_the_columns(spark, odd_docs, no_docs):
     for docs in (odd_docs, no_docs):
         columns = docs.columns
