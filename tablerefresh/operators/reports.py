@@ -120,27 +120,27 @@ def changed_rows(before: DataFrame, after: DataFrame, key: str, ignore: Sequence
     Columns: the key, ``change`` (added, removed, changed or unchanged),
     ``changed_columns`` (sorted; those whose set of distinct values
     differs), ``rows_before`` and ``rows_after``.  NULL is a value like any
-    other.  One shuffle: values travel as 64-bit hashes, each once per key.
+    other.  Values travel as 64-bit hashes and are counted by key, column and
+    hash, so a key with very many rows is spread over tasks.
     """
     compared = sorted(c for c in before.columns if c in after.columns and c != key and c not in ignore)
 
     def side(df: DataFrame, new: bool) -> DataFrame:
         hashes = [F.xxhash64(quote(c), F.col(quote(c)).isNull()).alias(f"h{i}") for i, c in enumerate(compared)]
-        return df.select(F.col(quote(key)).alias("key"), F.lit(new).alias("new"), F.array(*hashes).alias("hashes"))
-
-    # A set of values per column and side: only rows of a key meet, and they are few.
-    rows = side(before, False).union(side(after, True)).groupBy("key").agg(
-        F.count_if(~F.col("new")).alias("rows_before"), F.count_if("new").alias("rows_after"),
-        F.collect_set(F.when(~F.col("new"), F.col("hashes"))).alias("old_rows"),
-        F.collect_set(F.when(F.col("new"), F.col("hashes"))).alias("new_rows"))
-
-    def values(rows: str, i) -> Column:
-        return F.array_sort(F.array_distinct(F.transform(rows, lambda row: F.get(row, i))))
-
-    names = F.array(*(F.lit(c) for c in compared)) if compared else F.array().cast("array<string>")
+        return df.select(F.col(quote(key)).alias("key"), F.lit(new).alias("new"),
+                         F.posexplode(F.array(F.lit(0).cast("long"), *hashes)).alias("place", "hash"))
+
+    # Place 0 stands for the row itself, the others for the compared columns.
+    values = side(before, False).union(side(after, True)).groupBy("key", "place", "hash").agg(
+        F.count_if(~F.col("new")).alias("old"), F.count_if("new").alias("new"))
+    names = F.array(F.lit(None).cast("string"), *(F.lit(c) for c in compared))
+    one_sided = (F.col("place") > 0) & ((F.col("old") == 0) | (F.col("new") == 0))
+    rows = values.groupBy("key").agg(
+        F.sum(F.when(F.col("place") == 0, F.col("old"))).alias("rows_before"),
+        F.sum(F.when(F.col("place") == 0, F.col("new"))).alias("rows_after"),
+        F.array_sort(F.collect_set(F.when(one_sided, F.get(names, F.col("place"))))).alias("differing"))
     both = (F.col("rows_before") > 0) & (F.col("rows_after") > 0)
-    differing = F.filter(names, lambda name, i: values("old_rows", i) != values("new_rows", i))
-    changed = F.when(both, differing).otherwise(F.array().cast("array<string>"))
+    changed = F.when(both, F.col("differing")).otherwise(F.array().cast("array<string>"))
     change = (F.when(F.col("rows_before") == 0, "added").when(F.col("rows_after") == 0, "removed")
               .when(F.size("changed_columns") > 0, "changed").otherwise("unchanged"))
     return (rows.withColumn("changed_columns", changed)
