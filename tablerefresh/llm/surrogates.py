@@ -4,7 +4,9 @@ A surrogate is a keyed permutation of its original: letters become letters,
 digits digits, vowels vowels, and separators stay, so an address, number or
 name keeps its type, script, case and length.  A permutation gives two
 originals two surrogates and one original the same surrogate everywhere,
-without a table of replacements; ``surrogate_collisions`` checks that.  Only
+without a table of replacements; ``surrogate_collisions`` checks that.  Each
+part of a name has a surrogate of its own, so 'Dr. Anna Klein', 'Dr. Klein' and
+a plain 'Klein' in the same text still name one person.  Only
 whoever holds the key can tell which original belongs to a surrogate.
 
 All of it is built-in expressions: one map over the scan.
@@ -37,8 +39,10 @@ PREFIXES = {
     "person": r"^\p{L}+\.? ",
     "card": r"^\d",
 }
-#: Endings that stay: a mail domain, the last letter of a name, which can mark gender.
-SUFFIXES = {"email": r"@.*$", "person": r"\p{L}$"}
+#: Endings that stay: a mail domain.
+SUFFIXES = {"email": r"@.*$"}
+#: Where a word that may be part of a name begins or ends.
+NAME_EDGE = r"(?<![\p{L}\p{N}])(?=\p{Lu}\p{Ll})|(?<=\p{Ll})(?![\p{L}\p{N}])"
 
 #: Characters replace others of their own group only.
 GROUPS = (
@@ -104,6 +108,14 @@ def kind_of(entity: Column) -> Column:
     return out
 
 
+def name_surrogate(part: Column, key: str) -> Column:
+    """The surrogate of one part of a name; its last letter, which can mark gender, stays."""
+    last = F.right(part, F.lit(1))
+    letters = F.split(F.substring(part, F.lit(1), F.length(part) - 1), "")
+    new = _permuted(letters, F.xxhash64(F.concat(F.lit(f"{key}/person/"), last)), lambda c, by: _moved(c, by, GROUPS))
+    return F.concat(F.array_join(new, ""), last)
+
+
 def surrogate(entity: Column, key: str) -> Column:
     """The surrogate of an entity: same kind, form, length and case.
 
@@ -115,9 +127,7 @@ def surrogate(entity: Column, key: str) -> Column:
         tail = F.regexp_extract(entity, SUFFIXES[kind], 0) if kind in SUFFIXES else F.lit("")
         middle = F.substring(entity, F.length(head) + 1, F.length(entity) - F.length(head) - F.length(tail))
         salt = F.concat(F.lit(f"{key}/{kind}/"), head if kind == "card" else F.lit(""), tail)
-        # The last letter of a first name stays with the space after it.
-        letters = F.split(middle, "(?=[^ -])" if kind == "person" else "")
-        new = _permuted(letters, F.xxhash64(salt), lambda c, by: _moved(c, by, groups))
+        new = _permuted(F.split(middle, ""), F.xxhash64(salt), lambda c, by: _moved(c, by, groups))
         return F.concat(head, F.array_join(new, ""), tail)
 
     octets = _permuted(F.split(entity, r"\."), F.xxhash64(F.lit(f"{key}/ip/")),
@@ -133,6 +143,11 @@ def surrogate(entity: Column, key: str) -> Column:
     new_digits = F.split(F.concat(F.regexp_replace(new_body, r"\D", ""), F.lit("0")), "")
     last = F.pmod(_check_digit_sum(digits) - _check_digit_sum(new_digits), F.lit(10))
 
+    title = F.regexp_extract(entity, PREFIXES["person"], 0)
+    parts = F.split(F.substring(entity, F.length(title) + 1, F.length(entity)), "(?<=[ -])|(?=[ -])")
+    person = F.concat(title, F.array_join(F.transform(
+        parts, lambda part: F.when(F.length(part) > 1, name_surrogate(part, key)).otherwise(part)), ""))
+
     value = F.regexp_replace(entity, PREFIXES["secret"], "")
     secret = F.when(value.rlike("^[0-9a-f]+$|^[0-9A-F]+$"), text("secret", HEX_GROUPS)).otherwise(
         text("secret", GROUPS))
@@ -142,7 +157,7 @@ def surrogate(entity: Column, key: str) -> Column:
             .when(kind == "secret", secret)
             .when(kind == "email", text("email", GROUPS))
             .when(kind == "phone", text("phone", GROUPS))
-            .when(kind == "person", text("person", GROUPS))
+            .when(kind == "person", person)
             .otherwise(text("national_id", GROUPS)))
 
 
@@ -150,20 +165,38 @@ def _entities(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
 
 
+def _name_parts(found: Column) -> Column:
+    """The different parts of all names among the entities of a text."""
+    people = F.filter(found, lambda entity: entity.rlike(f"^(?:{KINDS['person']})$"))
+    return F.array_distinct(F.flatten(F.transform(
+        people, lambda name: F.split(F.regexp_replace(name, PREFIXES["person"], ""), "[ -]"))))
+
+
 def replace_personal_data(docs: DataFrame, key: str, *, text_column: str = "text",
                           count_column: str | None = None) -> DataFrame:
     """``docs`` with every personal datum in its text replaced by its surrogate.
 
+    Parts of a name that stands with a title are also replaced where they
+    stand alone in the same text.
+
     Other columns, whatever their names, and texts without personal data stay
     as they are; NULL stays NULL.  ``count_column`` names a column to add for
-    the number of replacements.
+    the number of replacements, without those of names that stand alone.
     """
     text = F.col(f"`{text_column}`")
     found = _entities(text)
     between = F.split(text, ANY, -1)
+
+    def renamed(gap: Column, names: Column) -> Column:
+        words = F.transform(F.split(gap, NAME_EDGE, -1), lambda word: F.when(
+            F.array_contains(names, word), name_surrogate(word, key)).otherwise(word))
+        return F.when(F.size(names) > 0, F.array_join(words, "")).otherwise(gap)
+
     # Both lists come from the same pattern; the last gap has no entity after it.
-    replaced = F.array_join(F.zip_with(between, found, lambda gap, entity: F.concat(
-        gap, F.when(entity.isNull(), F.lit("")).otherwise(surrogate(entity, key)))), "")
+    # The outer list of one holds the names, which are thus found once per text.
+    replaced = F.transform(F.array(_name_parts(found)), lambda names: F.array_join(F.zip_with(
+        between, found, lambda gap, entity: F.concat(renamed(gap, names), F.when(
+            entity.isNull(), F.lit("")).otherwise(surrogate(entity, key)))), ""))[0]
     affected = text.rlike(ANY)
     new = F.when(affected, replaced).otherwise(text)
     columns = [new.alias(c) if c == text_column else F.col(f"`{c}`") for c in docs.columns]

@@ -127,6 +127,17 @@ def test_surrogates_keep_kind_and_form(spark, odd_docs, no_docs):
     assert replace_personal_data(no_docs, "secret").count() == 0
 
 
+def test_a_person_keeps_one_surrogate_in_a_text(spark):
+    # Made-up names.
+    text = "Dr. Anna Klein came. Dr. Klein left; Klein's car, Anna and Kleinberg stayed."
+    docs = spark.createDataFrame([(1, text), (2, "Klein alone, ann@mail.example.org")], "doc_id int, text string")
+    rows = {r.doc_id: r for r in replace_personal_data(docs, "secret", count_column="n").collect()}
+    match = re.fullmatch(r"Dr\. (\w+) (\w+) came\. Dr\. (\w+) left; (\w+)'s car, (\w+) and Kleinberg stayed\.", rows[1].text)
+    first, last, *others = match.groups()
+    assert others == [last, last, first] and last != "Klein" and first != "Anna"
+    assert rows[1].n == 2 and rows[2].n == 1 and rows[2].text.startswith("Klein alone, ")
+
+
 def test_surrogates_of_a_small_domain_stay_distinct(spark):
     docs = spark.range(2000).selectExpr("id AS doc_id", "concat('at 10.0.', id div 250, '.', id % 250) AS text")
     assert surrogate_collisions(docs, "secret").count() == 0
