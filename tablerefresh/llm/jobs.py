@@ -21,6 +21,7 @@ from .paragraph_dedup import shared_passages
 from .surrogates import replace_personal_data, surrogate_collisions
 from .token_counts import token_counts
 from .toxicity import SAMPLE, learn_lexicon, score_toxicity
+from .vector_graph import similar_vectors
 from .vector_search import top_k
 
 
@@ -86,6 +87,12 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     return top_k(vectors, vectors.filter("vec_id % 100 = 0"))
 
 
+def similar_vectors_by_graph(spark: SparkSession, tables: str) -> DataFrame:
+    """The five most similar vectors that every fiftieth vector finds among all others."""
+    vectors = read(spark, tables, "embeddings")
+    return similar_vectors(vectors, vectors.filter("vec_id % 50 = 0"))
+
+
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """A toxicity score of every document; a fifth of the documents is held out of learning."""
     docs = read(spark, tables, "documents")
