@@ -21,13 +21,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.scratch import stored
+
 ORDERS, DEPTH, FIRST = 16, 8, 3
 MINIMA = ORDERS * DEPTH
 #: Texts of a region compared with one another at a time.
 BLOCK = 1024
+#: Texts outside the largest component of a region from which on it is parted.
+CROWD = 4 * BLOCK
 #: Differing bits of 128 up to which a pair is worth an exact check.  At a
 #: similarity of 0.8 a tenth differs, 12.8 on average with a deviation of 3.4.
 MAX_BITS = 28
@@ -146,18 +150,45 @@ def _neighbours(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pairs(*held)
 
 
+def _region_rows(texts: DataFrame, depth: int) -> DataFrame:
+    """Every text in its region of each order: those agree in the first ``depth`` minima."""
+    def region(order: Column, depth: int) -> Column:
+        return F.xxhash64(order, F.substring(F.col("signature"), order * (4 * DEPTH) + 1, F.lit(4 * depth)))
+
+    orders = F.transform(F.sequence(F.lit(0), F.lit(ORDERS - 1)),
+                         lambda i: F.struct(region(i, depth).alias("region"), region(i, depth - 1).alias("wider")))
+    return texts.select(F.explode(orders).alias("at"), "id", "bits", "component").select("at.*", "id", "bits", "component")
+
+
 def regions(texts: DataFrame) -> DataFrame:
-    """Every text in its region of each order: ``region``, ``id``, ``bits`` and ``component``."""
-    found = F.transform(F.sequence(F.lit(0), F.lit(ORDERS - 1)), lambda i: F.xxhash64(
-        i, F.substring(F.col("signature"), i * (4 * DEPTH) + 1, F.lit(4 * FIRST))))
-    return texts.select(F.explode(found).alias("region"), "id", "bits", "component")
+    """Every text in its region of each order: ``region``, ``id``, ``bits`` and ``component``.
+
+    Texts of a region agree in three minima.  If more than CROWD of them stand
+    outside its largest component, as texts do that share a long template, the
+    region is parted by the next minima, up to eight.  A pair at a similarity of
+    0.8 agrees in eight minima of some order in 95% of cases, in three always.
+    """
+    rows = _region_rows(texts, FIRST)
+    done = None
+    for depth in range(FIRST + 1, DEPTH + 1):
+        crowded = stored(rows.groupBy("region", "component").agg(F.count("*").alias("n"))
+                         .groupBy("region").agg((F.sum("n") - F.max("n")).alias("apart"))
+                         .filter(F.col("apart") > CROWD).select(F.col("region").alias("wider")), "crowded")
+        if crowded.isEmpty():
+            break
+        calm = rows.drop("wider").join(crowded, F.col("region") == F.col("wider"), "left_anti")
+        done = calm if done is None else done.union(calm)
+        rows = _region_rows(texts, depth).join(crowded, "wider", "left_semi").select(
+            "region", "wider", "id", "bits", "component")
+    rows = rows.drop("wider")
+    return rows if done is None else done.union(rows)
 
 
 def _close_apart(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts of groups that are close to one of another component."""
     for batch in found:
         out = []
-        for group, ids, components, all_asks, bits in zip(*(c.to_pylist() for c in batch.columns)):
+        for ids, components, all_asks, bits in zip(*(c.to_pylist() for c in batch.columns)):
             component, asks = np.array(components), np.array(all_asks)
             bits = np.frombuffer(b"".join(bits), np.uint64).reshape(len(ids), -1)
             close = np.zeros(len(ids), bool)
@@ -166,7 +197,10 @@ def _close_apart(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         & (component != component[at]))
                 close |= near
                 close[at] |= near.any()
-            out.extend((group, ids[i], components[i], all_asks[i]) for i in np.flatnonzero(close))
+            rows = sorted((ids[i], components[i], all_asks[i]) for i in np.flatnonzero(close))
+            # The same rows often meet in several orders: a group named by its rows can be dropped once it repeats.
+            group = xxhash.xxh3_64_intdigest(repr(rows).encode()) >> 1
+            out.extend((group, *row) for row in rows)
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.bool_())
         columns = zip(*out) if out else [[]] * 4
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
@@ -177,8 +211,8 @@ def close_apart(dealt: DataFrame) -> DataFrame:
     """The rows of ``dealt`` regions that may link two components, without their bits."""
     columns = ["id", "component", "asks", "bits"]
     return (dealt.groupBy("group").agg(F.collect_list(F.struct(*columns)).alias("members"))
-            .select("group", *(F.col(f"members.{c}").alias(c) for c in columns))
-            .mapInArrow(_close_apart, "group long, id long, component long, asks boolean"))
+            .select(*(F.col(f"members.{c}").alias(c) for c in columns))
+            .mapInArrow(_close_apart, "group long, id long, component long, asks boolean").distinct())
 
 
 def candidate_pairs(signatures: DataFrame) -> DataFrame:

@@ -19,10 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
-from ..operators.scratch import stored
+from ..operators.scratch import released, stored
 from .exact_links import divided_regions, exact_links
 from .minhash import BLOCK, candidate_pairs, close_apart, regions, shingle_set, signature
 
+#: Ids sent to every task at most, 16 bytes each; a longer list is joined by a shuffle.
+SENT = 4_000_000
+#: A name that no column of a document table has.
+OTHER_ID = "_near_duplicates_id"
+
 
 def _signatures(size: int):
     names = ["id", "n_shingles", "digest", "signature", "bits"]
@@ -82,38 +87,52 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
     results; other columns are ignored.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    signed = stored(texts.mapInArrow(*_signatures(shingle_words)), "signatures")
-    distinct = stored(signed.filter("id IS NOT NULL AND digest IS NOT NULL").groupBy("digest").agg(
-        F.min("id").alias("id"), F.min_by("signature", "id").alias("signature"),
-        F.min_by("bits", "id").alias("bits")), "texts")
-    pairs = stored(candidate_pairs(distinct).filter("a < b"), "candidates")
+    spark = docs.sparkSession
 
     def shingles(ids: DataFrame) -> DataFrame:
-        return stored(texts.join(ids.distinct(), "id", "left_semi").mapInArrow(*_sets(shingle_words))
+        ids = stored(ids.distinct(), "needed")
+        # A short list of ids is sent to the texts, which are large and then stay where they are.
+        ids = F.broadcast(ids) if ids.count() <= SENT else ids
+        return stored(texts.join(ids, "id", "left_semi").mapInArrow(*_sets(shingle_words))
                       .dropDuplicates(["id"]), "shingles")
 
-    sets = shingles(pairs.select(F.col("a").alias("id")).union(pairs.select("b")))
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
-    links = (pairs.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b")
-             .mapInArrow(*_confirmed(percent)))
-    groups = stored(connected_components(links), "components")
-
-    # A text whose candidate was refused, or that stood far from its copies, may still have links.
-    labelled = stored(distinct.join(groups, "id", "left")
-                      .withColumn("component", F.coalesce("component", "id")), "labels")
-    apart = stored(close_apart(divided_regions(regions(labelled), BLOCK)), "apart")
-    more = stored(exact_links(apart, shingles(apart.select("id")), percent), "links")
-    if not more.isEmpty():
-        groups = connected_components(groups.toDF("a", "b").union(more))
-    groups = groups.withColumnRenamed("id", "first")
-
-    first = distinct.select("digest", F.col("id").alias("first")).join(groups, "first", "left").select(
-        "digest", F.coalesce("component", "first").alias("component"))
-    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
-    return (signed.select("id", "n_shingles", "digest").join(first, "digest", "left")
+    def first_links(distinct: DataFrame) -> DataFrame:
+        pairs = stored(candidate_pairs(distinct).filter("a < b"), "candidates")
+        sets = shingles(pairs.select(F.col("a").alias("id")).union(pairs.select("b")))
+        left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
+        right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
+        return (pairs.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b")
+                .mapInArrow(*_confirmed(percent)))
+
+    def further_links(distinct: DataFrame, groups: DataFrame) -> DataFrame:
+        # A text whose candidate was refused, or that stood far from its copies, may still have links.
+        labelled = stored(distinct.join(groups, "id", "left")
+                          .withColumn("component", F.coalesce("component", "id")), "labels")
+        apart = stored(close_apart(divided_regions(regions(labelled), BLOCK)), "apart")
+        return exact_links(apart, shingles(apart.select("id")), percent)
+
+    with released(spark) as keep_result:
+        with released(spark) as keep:
+            signed = stored(texts.mapInArrow(*_signatures(shingle_words)), "signatures")
+            distinct = keep(signed.filter("id IS NOT NULL AND digest IS NOT NULL").groupBy("digest").agg(
+                F.min("id").alias("id"), F.min_by("signature", "id").alias("signature"),
+                F.min_by("bits", "id").alias("bits")), "texts")
+            signed = keep(signed.select("id", "n_shingles", "digest"), "digests")
+        with released(spark) as keep:
+            groups = keep(connected_components(first_links(distinct)), "components")
+        with released(spark) as keep:
+            more = keep(further_links(distinct, groups), "links")
+        if not more.isEmpty():
+            groups = connected_components(groups.toDF("a", "b").union(more))
+        groups = groups.withColumnRenamed("id", "first")
+
+        first = distinct.select("digest", F.col("id").alias("first")).join(groups, "first", "left").select(
+            "digest", F.coalesce("component", "first").alias("component"))
+        component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
+        return keep_result(
+            signed.join(first, "digest", "left")
             .select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"),
-                    F.coalesce(component == F.col("id"), F.lit(True)).alias("kept")))
+                    F.coalesce(component == F.col("id"), F.lit(True)).alias("kept")), "groups")
 
 
 def without_near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", **options) -> DataFrame:
@@ -122,14 +141,13 @@ def without_near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", **opt
     Of rows that repeat an id, one stays as well.  Options are those of
     ``near_duplicates``.
     """
-    found = stored(near_duplicates(docs, id_column=id_column, **options).select(
-        F.col(id_column).alias("near_id"), "kept"), "groups")
-    same = F.col(f"`{id_column}`") == F.col("near_id")
-    dropped = found.filter("NOT kept").select("near_id").distinct()
+    found = near_duplicates(docs, id_column=id_column, **options).select(F.col(id_column).alias(OTHER_ID), "kept")
+    same = F.col(f"`{id_column}`") == F.col(OTHER_ID)
+    dropped = found.filter("NOT kept").select(OTHER_ID).distinct()
     rest = docs.join(dropped, same, "left_anti")
-    repeated = found.filter("kept AND near_id IS NOT NULL").groupBy("near_id").count().filter("count > 1")
+    repeated = found.filter(f"kept AND {OTHER_ID} IS NOT NULL").groupBy(OTHER_ID).count().filter("count > 1")
     if repeated.isEmpty():
         return rest
-    repeated = repeated.select("near_id")
+    repeated = repeated.select(OTHER_ID)
     return rest.join(repeated, same, "left_anti").union(
         rest.join(repeated, same, "left_semi").dropDuplicates([id_column]))
