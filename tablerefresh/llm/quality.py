@@ -3,8 +3,8 @@
 Compression bands reject text that compresses far better than prose
 (repetition) or hardly at all (encoded data, noise).  The zstandard ratio of
 whole documents depends on their length, so each length has its own limits;
-long documents are also judged by fixed chunks, which find a bad part that the
-rest of a document hides.
+documents that hold a chunk of fixed size are also judged by chunks, which find
+a bad part that the rest of a document hides.
 """
 
 from __future__ import annotations
@@ -82,7 +82,9 @@ def within_bands(data: bytes, compressor: zstandard.ZstdCompressor) -> tuple[flo
         return 0.0, 0.0, False
     ratio = len(data) / len(compressor.compress(data))
     _, lowest, highest = next(band for band in reversed(BANDS) if len(data) >= band[0])
-    chunks = range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES) if len(data) >= 2 * CHUNK_BYTES else ()
+    # Chunks overlap by half, so that a bad part can't hide on an edge; the last one ends with the text.
+    last = len(data) - CHUNK_BYTES
+    chunks = [*range(0, last, CHUNK_BYTES // 2), last] if last >= 0 else []
     bad = sum(not CHUNK_BAND[0] <= CHUNK_BYTES / len(compressor.compress(data[i:i + CHUNK_BYTES]))
               <= CHUNK_BAND[1] for i in chunks)
     share = bad / len(chunks) if chunks else 0.0

@@ -21,7 +21,7 @@ from ..operators.scratch import stored
 #: Counts that describe a word: letters share one if their code points are equal modulo this number.
 COUNTS = 32
 #: Words of the sample that fits the upper splits, and words that a task is meant to hold.
-SAMPLE, PART = 200_000, 4096
+SAMPLE, PART = 100_000, 4096
 #: Words of a leaf, and numbers compared at a time.
 LEAF, CHUNK = 32, 1 << 22
 
@@ -180,10 +180,13 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
 
     ``vocabulary`` has distinct words ``word`` with a number ``n``; returns
     ``a``, ``a_n``, ``b`` and ``b_n``, each pair once.  The upper splits are
-    fitted to a sample of SAMPLE words at most; all words are placed by them.
+    fitted to a sample of about SAMPLE words at most; all words are placed by them.
     """
-    parts = -(-vocabulary.count() // PART)
-    sample = [r.word for r in vocabulary.select("word").orderBy(F.xxhash64("word"), "word").limit(SAMPLE).collect()]
+    count = vocabulary.count()
+    parts = -(-count // PART)
+    # Words are chosen by hash, so each task sends its share of the sample and no more.
+    chosen = vocabulary.filter(F.pmod(F.xxhash64("word"), F.lit(-(-count // SAMPLE) or 1)) == 0)
+    sample = [r.word for r in chosen.select("word").collect()]
     nodes = upper_splits(letter_counts(sample), min(parts, max(1, len(sample) // LEAF))) if sample else []
 
     def placed(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -87,6 +87,11 @@ def test_compression_bands(odd_docs, no_docs):
     assert not quality.within_bands(b"same line again and again\n" * 200, press)[2]
     spoiled = prose(8, 1500) + " spam" * 2000
     assert not quality.within_bands(spoiled.encode(), press)[2]
+    for size in (5000, 8100, 8192, 20000):  # half of the text repeats, wherever it stands
+        half, spam = prose(9, size // 8).encode()[:size // 2], b"spam " * (size // 10)
+        for text in (half + spam, spam + half, half[:size // 4] + spam + half[size // 4:]):
+            assert not quality.within_bands(text, press)[2]
+        assert quality.within_bands(prose(10, size).encode()[:size], press)[2]
     found = quality.quality_rules(odd_docs).collect()
     assert len(found) == odd_docs.count()
     assert all(r.base_failed and not r.kept for r in found if r.doc_id in (2, 3, 4, 6))
