@@ -44,7 +44,7 @@ _PLACE = _random.integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.u
 
 #: Hashes of words met by this worker; starts afresh when full.
 _hashes: dict[str, int] = {}
-_REMEMBERED = 500_000
+_REMEMBERED = 150_000
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:

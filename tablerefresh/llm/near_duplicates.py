@@ -25,6 +25,8 @@ from .minhash import BLOCK, candidate_pairs, close_apart, regions, shingle_set,
 
 #: Ids sent to every task at most, 16 bytes each; a longer list is joined by a shuffle.
 SENT = 4_000_000
+#: Texts whose shingles a worker holds at a time.
+PIECE = 256
 #: A name that no column of a document table has.
 OTHER_ID = "_near_duplicates_id"
 
@@ -54,9 +56,10 @@ def _signatures(size: int):
 def _sets(size: int):
     def rows(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in found:
-            sets = [shingle_set(text.as_py(), size).tobytes() for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())],
-                                             names=["id", "shingles"])
+            for at in range(0, len(batch), PIECE):  # sets are larger than their texts
+                ids, texts = batch.slice(at, PIECE).columns
+                sets = [shingle_set(text.as_py(), size).tobytes() for text in texts]
+                yield pa.RecordBatch.from_arrays([ids, pa.array(sets, pa.binary())], names=["id", "shingles"])
 
     return rows, "id long, shingles binary"
 
