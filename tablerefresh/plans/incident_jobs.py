@@ -37,6 +37,7 @@ from tablerefresh.operators import reports
 from tablerefresh.operators.contract import Contract
 from tablerefresh.plans import refresh
 from tablerefresh.session import tune_session
+from tablerefresh.sinks.buckets import BucketTarget
 from tablerefresh.sinks.catalog import CatalogTarget
 from tablerefresh.sources.tables import read_table
 
@@ -269,6 +270,44 @@ def wholly_unmapped_refresh(spark: SparkSession, tables: str,
     return sink.read()
 
 
+def _recent_incidents(spark: SparkSession, tables: str) -> DataFrame:
+    """incident_snapshot with the incidents that were entered since its refresh.
+
+    Only valid rows of incident_source count; they replace the snapshot's rows
+    of the same incident.
+    """
+    contract = _contract(spark, tables)
+    snapshot = contract_ops.apply_type_contract(read_table(spark, tables, SNAPSHOT), contract)
+    last = snapshot.agg(F.max(REFRESH_COLUMN_LOWER)).first()[0]
+    source = contract_ops.project_to_contract(_transformed_source(spark, tables, last), contract)
+    checked = contract_ops.with_reasons(source.filter(F.col("created") > F.lit(last)), contract)
+    recent = contract_ops.apply_type_contract(checked.filter("reasons IS NULL").drop("reasons"), contract, strict=False)
+    older = snapshot.join(recent.select("incident_id").distinct(), "incident_id", "left_anti")
+    return older.unionByName(recent, allowMissingColumns=True).select(*snapshot.columns)
+
+
+def _refreshed_by_buckets(spark: SparkSession, tables: str, target: str | None) -> tuple[BucketTarget, list]:
+    sink = BucketTarget(spark, target or f"incidents_{uuid.uuid4().hex[:10]}", ["incident_id"])
+    snapshot = contract_ops.apply_type_contract(read_table(spark, tables, SNAPSHOT), _contract(spark, tables))
+    recent = _recent_incidents(spark, tables)
+    return sink, [sink.refresh(rows, REPRODUCIBLE_STAMP + dt.timedelta(days=day))
+                  for day, rows in enumerate((snapshot, recent, recent))]
+
+
+def incremental_refresh(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+    """What three refreshes in a row write: a first load, one with recent incidents, one without a change."""
+    _, done = _refreshed_by_buckets(spark, tables, target)
+    return spark.createDataFrame(
+        [(n, d.refreshed_at, d.rows, d.rows_written, d.buckets, d.buckets_written) for n, d in enumerate(done, 1)],
+        "refresh int, refreshed_at timestamp_ntz, rows long, rows_written long, buckets int, buckets_written int")
+
+
+def incident_history(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+    """Every incident row that the target held over these refreshes, and from when until when."""
+    sink, _ = _refreshed_by_buckets(spark, tables, target)
+    return sink.history()
+
+
 def load_row_count(spark: SparkSession, tables: str,
                    target: str | None = None) -> DataFrame:
     """Rows a load of incident_source reads and writes, counted by the write."""
