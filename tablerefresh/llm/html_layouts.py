@@ -2,13 +2,16 @@
 
 Each page is drawn from a grammar of common layouts: an article with headings,
 paragraphs, lists and quotes among menus, headers, footers, sidebars, adverts,
-notices, forms and reader comments, under varied tags and names.  Elements
-that hold main text carry ``data-main``, which the model never sees.
+notices, forms and reader comments, under varied tags and names.  Many pages
+hide what names and tags tell: their text stands in plain or oddly named
+elements, in tables or right in the body.  Elements that hold main text carry
+``data-main``, which the model never sees.
 """
 
 from __future__ import annotations
 
 import random
+import re
 
 #: Sections other than main text: tags, names and what they hold.
 OTHER = {
@@ -23,7 +26,11 @@ OTHER = {
     "comments": (("div", "section", "ol"), ("comments", "comment-list", "replies", "discussion", "responses"), "thread"),
 }
 MAIN = (("article", ""), ("main", ""), ("article", "post"), ("div", "content"), ("div", "article-body"),
-        ("div", "entry-content"), ("section", "story"), ("div", "post"), ("main", "content"), ("div", "text"))
+        ("div", "entry-content"), ("section", "story"), ("div", "post"), ("main", "content"), ("div", "text"),
+        ("div", ""), ("section", ""), ("", ""), ("", ""), ("", ""))
+
+_NAME = re.compile(r' (?:class|id)="[^"]*"')
+_PURPOSE = re.compile(r"(</?)(?:article|main|section|nav|aside|header|footer)\b")
 
 
 def _words(rng: random.Random, n: int) -> str:
@@ -63,16 +70,41 @@ def _main(rng: random.Random) -> str:
             parts.append(_other(rng, rng.choice(("advert", "share", "notice", "sidebar", "form"))))
     if rng.random() < 0.15:
         parts.append(_other(rng, "comments"))
+    if not tag:
+        return "".join(parts)
     named = f' class="{name}"' if name else ""
     return f"<{tag}{named} data-main>{''.join(parts)}</{tag}>"
 
 
-def page(seed: int) -> str:
+def _disguised(rng: random.Random, html: str, layout: str) -> str:
+    """The page without names (``plain``), with meaningless ones (``hashed``), or as it is."""
+    if layout == "plain":
+        html = _NAME.sub("", html)
+    if layout == "hashed":
+        html = _NAME.sub(lambda _: f' class="css-{rng.randrange(36 ** 4):x} x{rng.randrange(99)}"', html)
+    return _PURPOSE.sub(r"\1div", html) if layout in ("plain", "hashed") and rng.random() < 0.5 else html
+
+
+#: Kinds of pages, from those that name everything to those that name nothing.
+LAYOUTS = ("named", "named", "named", "named", "plain", "hashed", "table")
+
+
+def page(seed: int, layout: str | None = None) -> str:
     """One page; equal seeds give equal pages."""
     rng = random.Random(seed)
+    layout = layout or rng.choice(LAYOUTS)
     before = [_other(rng, k) for k in ("notice", "header", "menu", "advert", "form") if rng.random() < 0.5]
     after = [_other(rng, k) for k in ("share", "comments", "sidebar", "advert", "form", "footer") if rng.random() < 0.5]
+    if rng.random() < 0.3:
+        after.append(f"<{(tag := rng.choice(('p', 'div', 'small')))}>© {rng.randint(1999, 2030)} {_words(rng, rng.randint(1, 8))}</{tag}>")
+    if rng.random() < 0.12:
+        before, after = before[:1], []
     middle = _main(rng)
-    if rng.random() < 0.4:
+    if layout == "table":
+        cells = "".join(f"<td>{x}</td>" for x in before[1:])
+        middle = f"<table data-main><tr data-main>{cells}<td data-main>{middle}</td></tr></table>"
+        before = before[:1]
+    elif rng.random() < 0.4:
         middle = f'<div class="{rng.choice(("wrapper", "container", "row", "page"))}" data-main>{middle}{_other(rng, "sidebar")}</div>'
-    return f"<html data-main><body data-main>{''.join(before)}{middle}{''.join(after)}</body></html>"
+    body = _disguised(rng, "".join([*before, middle, *after]), layout)
+    return f"<html data-main><body data-main>{body}</body></html>"

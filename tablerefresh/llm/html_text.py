@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from .html_layouts import page
 
 #: Made-up pages the model is trained on.
-TRAINING_PAGES = 600
+TRAINING_PAGES = 1000
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SKIPPED = frozenset("script style noscript template head title svg iframe object select textarea button".split())
@@ -34,6 +34,7 @@ INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd la
 #: Elements that a start tag ends if they are still open, and where the search for them stops.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
         "th": ("td", "th"), "option": ("option",)}
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 SCOPES = frozenset("ul ol dl table div section article main aside nav header footer form body blockquote".split())
 
 #: Parts of tag, class, id and role names that tell what an element is for.
@@ -47,6 +48,9 @@ NAMES = {
     "talk": ("comment", "comments", "reply", "replies", "discussion", "responses", "respond"),
     "share": ("share", "social", "tags", "meta", "byline", "form", "search", "login"),
 }
+#: Elements that a page may nest; deeper ones stand side by side, as in browsers.
+DEEPEST = 400
+_LEGAL = re.compile(r"\s*(?:©|\(c\)|copyright\b)", re.IGNORECASE)
 _NAME_PART = re.compile(r"[a-z]+")
 
 
@@ -83,6 +87,8 @@ class Tree(HTMLParser):
             return
         if tag not in INLINE:
             self._end(("p",), SCOPES)
+        if tag in HEADINGS and self.at.tag in HEADINGS or self.at.depth >= DEEPEST:
+            self.at = self.at.parent
         if tag in ENDS:
             self._end(ENDS[tag], SCOPES - {tag})
         found = dict(attrs)
@@ -142,6 +148,10 @@ def features(nodes: list[Node]) -> list[list[float]]:
         node.links = node.chars if node.tag == "a" else sum(c.links for c in node.children)
         node.tags = 1 + sum(c.tags for c in node.children)
     total = max(1, nodes[0].chars)
+    alike: dict[tuple[int, str], tuple[int, int]] = {}
+    for node in nodes[1:]:
+        n, chars = alike.get((id(node.parent), node.tag), (0, 0))
+        alike[id(node.parent), node.tag] = n + 1, chars + node.chars
     rows, above = [], {id(nodes[0]): (0.0,) * len(NAMES)}
     places = {id(child): i for node in nodes for i, child in enumerate(node.children)}
     for node in nodes[1:]:
@@ -149,9 +159,12 @@ def features(nodes: list[Node]) -> list[list[float]]:
         inherited = tuple(map(max, above[id(parent)], node.names))
         above[id(node)] = inherited
         siblings = len(parent.children)
+        same, chars = alike[id(parent), node.tag]
         rows.append([*node.names, *above[id(parent)], node.depth, math.log1p(node.chars), math.log1p(node.own),
                      node.links / max(1, node.chars), math.log1p(node.chars / node.tags), node.chars / total,
+                     parent.chars / total, parent.links / max(1, parent.chars), math.log1p(same), math.log1p(chars / same),
                      node.chars / max(1, parent.chars), places[id(node)] / siblings, math.log1p(siblings),
+                     float(any(isinstance(x, str) and _LEGAL.match(x) for x in node.items[:2])),
                      float(node.tag == "p"), float(node.tag in INLINE), float(node.tag in ("ul", "ol", "li")),
                      float(node.tag in ("h1", "h2", "h3", "h4"))])
     return rows
@@ -196,7 +209,7 @@ def train(spark: SparkSession, pages: int = TRAINING_PAGES) -> Trees:
         rows += [(float(n.main), x) for n, x in zip(nodes[1:], features(nodes))]
     table = pa.table({"label": [r[0] for r in rows], "x": [r[1] for r in rows]})
     data = spark.createDataFrame(table).select("label", array_to_vector("x").alias("features")).coalesce(2)
-    model = GBTClassifier(maxIter=20, maxDepth=4, stepSize=0.3, seed=1).fit(data)
+    model = GBTClassifier(maxIter=25, maxDepth=5, stepSize=0.3, seed=1).fit(data)
     trees = []
     for weight, tree in zip(model.treeWeights, model.trees):
         nodes = []

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from tablerefresh.llm import html_text
@@ -120,8 +123,48 @@ def test_search_matches_brute_force(spark):
     assert [tuple(r) for r in found] == expected
 
 
-def test_main_text_of_pages(spark):
-    model = html_text.train(spark, 200)
+@pytest.fixture(scope="module")
+def trees(spark):
+    return html_text.train(spark)
+
+
+def extracted(model, html):
+    nodes = html_text.Tree(html).nodes
+    return "\n\n".join(html_text.blocks(nodes[0], html_text.decode(nodes, model(np.array(html_text.features(nodes))))))
+
+
+def test_articles_in_containers_that_tell_nothing(trees):
+    # A made-up article of twelve paragraphs in layouts without telling tags or names.
+    paragraphs = [prose(i, 20 + 3 * i).capitalize() + "." for i in range(12)]
+    article = "<h1>A plain title</h1>" + "".join(f"<p>{p}</p>" for p in paragraphs)
+    menu = "<ul>" + "".join(f'<li><a href="/{i}">{prose(90 + i, 2)}</a></li>' for i in range(6)) + "</ul>"
+    for body in (article, f"<div>{article}</div>", f'<div class="css-7q">{article}</div>', f"{menu}{article}",
+                 f"<table><tr><td>{menu}</td><td>{article}</td></tr></table>",
+                 f'{menu}<div class="x1"><div class="x2">{article}</div></div><p>© 2024 Example</p>'):
+        assert extracted(trees, f"<html><body>{body}</body></html>") == "\n\n".join(["A plain title", *paragraphs])
+
+
+@pytest.mark.parametrize("layout", ["named", "plain", "hashed", "table"])
+def test_main_text_of_unseen_pages(trees, layout):
+    right = kept_chars = main_chars = 0
+    for seed in range(10 ** 6, 10 ** 6 + 150):
+        nodes = html_text.Tree(page(seed, layout)).nodes
+        kept = html_text.decode(nodes, trees(np.array(html_text.features(nodes))))
+        right += sum(n.own for n in nodes if n.main and id(n) in kept)
+        kept_chars += sum(n.own for n in nodes if id(n) in kept)
+        main_chars += sum(n.own for n in nodes if n.main)
+    assert right > 0.95 * kept_chars and right > 0.95 * main_chars
+
+
+def test_unclosed_tags_take_linear_time():
+    for tag in ("h2", "q", "div", "b"):
+        start = time.perf_counter()
+        assert len(html_text.Tree(f"<{tag}>x" * 40000).nodes) == 40001
+        assert time.perf_counter() - start < 10
+
+
+def test_main_text_of_pages(spark, trees):
+    model = trees
     right = total = 0
     for seed in range(9000, 9060):
         nodes = html_text.Tree(page(seed)).nodes
