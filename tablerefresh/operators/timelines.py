@@ -15,17 +15,18 @@ from pyspark.sql import functions as F
 PERIOD = "month"
 
 
-def running_totals(rows: DataFrame, key: str, time: str, totals: Sequence[str]) -> DataFrame:
-    """``rows`` with ``<name>_so_far``: the sum of each total over all rows of the key up to this time.
+def running_totals(rows: DataFrame, key: str, order: str, totals: Sequence[str], period: Column | None = None) -> DataFrame:
+    """``rows`` with ``<name>_so_far``: the sum of each total over all rows of the key up to this one.
 
-    Each key and time has one row.
+    Each key has one row for each value of ``order``.  That is a time, or else
+    ``period`` cuts its values into ranges in the same order.
     """
-    rows = rows.withColumn("_period", F.trunc(time, PERIOD))
+    rows = rows.withColumn("_period", F.trunc(order, PERIOD) if period is None else period)
     periods = rows.groupBy(key, "_period").agg(*(F.sum(t).alias(f"_{t}") for t in totals))
     earlier = Window.partitionBy(key).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
     periods = periods.select(F.col(key).alias("_key"), F.col("_period").alias("_of"),
                              *(F.coalesce(F.sum(f"_{t}").over(earlier), F.lit(0)).alias(f"_{t}") for t in totals))
-    within = Window.partitionBy(key, "_period").orderBy(time)
+    within = Window.partitionBy(key, "_period").orderBy(order)
     return (rows.select("*", *(F.sum(t).over(within).alias(f"{t}_so_far") for t in totals))
             .join(periods, (F.col(key) == F.col("_key")) & F.col("_period").eqNullSafe(F.col("_of")))
             .select(*[c for c in rows.columns if c != "_period"],
@@ -101,3 +102,18 @@ def overlaps(intervals: DataFrame, key: str, start: str, end: str) -> DataFrame:
     return (at.groupBy(key).agg(F.sum("started").alias("intervals"), F.sum(pairs).alias("overlapping_pairs"), peak.alias("peak"))
             .select(key, "intervals", "overlapping_pairs", (-F.col("peak.open")).alias("peak_open"),
                     F.col("peak.time").alias("peak_at")))
+
+
+def exact_quantiles(values: DataFrame, key: str, value: str, count: str, percents: Sequence[int]) -> DataFrame:
+    """Per key, ``p<percent>``: the smallest value that at least so many percent of its values don't exceed.
+
+    ``values`` has one row for each key and non-negative value, with how often it
+    occurs.  Values are ranked in ranges that double in width, each cut into 64,
+    so that a key with most of all values is ranked by many tasks.
+    """
+    size = F.floor(F.log2(F.col(value) + 1))
+    period = F.floor((size + (F.col(value) + 1) / F.pow(2.0, size) - 1) * 64)
+    ranked = running_totals(values, key, value, [count], period)
+    totals = values.groupBy(F.col(key).alias("_of")).agg(F.sum(count).alias("_total"))
+    enough = [F.min(F.when(F.col(f"{count}_so_far") * 100 >= F.col("_total") * p, F.col(value))).alias(f"p{p}") for p in percents]
+    return ranked.join(totals, F.col(key) == F.col("_of")).groupBy(key).agg(*enough)
