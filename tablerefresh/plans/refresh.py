@@ -31,9 +31,9 @@ from tablerefresh.functions.stamp import (REFRESH_COLUMN_LOWER, REFRESH_COLUMN_U
 from tablerefresh.operators.contract import (Contract, apply_type_contract, missing_columns,
                                              project_to_contract, unmapped_columns, with_reasons)
 from tablerefresh.operators.inference import cast_to_derived, derive_contract
-from tablerefresh.operators.scratch import stored
+from tablerefresh.operators.scratch import released, stored
 from tablerefresh.session import wide_row_settings
-from tablerefresh.sinks.catalog import CatalogTarget
+from tablerefresh.sinks.catalog import CatalogTarget, publish_together
 
 log = logging.getLogger(__name__)
 
@@ -137,10 +137,10 @@ def refresh_with_rejects(source: DataFrame, target: CatalogTarget, rejects: Cata
     dropped = unmapped_columns(stamped, contract)
     if dropped:
         log.warning("columns not in the contract are not loaded: %s", dropped)
-    with wide_row_settings(source.sparkSession):
+    with wide_row_settings(source.sparkSession), released(source.sparkSession):
         checked = stored(with_reasons(project_to_contract(stamped, contract), contract, REASONS), "checked")
-    valid = checked.where(f"{REASONS} IS NULL").drop(REASONS)
-    rejected = rejects.publish(checked.where(f"{REASONS} IS NOT NULL"))
-    loaded = target.publish(apply_type_contract(valid, contract, strict=False))
+        valid = checked.where(f"{REASONS} IS NULL").drop(REASONS)
+        loaded, rejected = publish_together((target, apply_type_contract(valid, contract, strict=False)),
+                                            (rejects, checked.where(f"{REASONS} IS NOT NULL")))
     log.info("refresh loaded %d rows and rejected %d", loaded, rejected)
     return RefreshResult(loaded, stamp, dropped)

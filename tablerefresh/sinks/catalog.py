@@ -174,18 +174,14 @@ class CatalogTarget:
 
         Returns the number of rows the target holds afterwards.
         """
+        return publish_together((self, df))[0]
+
+    def _check_versioned(self) -> None:
         if self.exists() and not self.is_versioned():
             if self.spark.catalog.getTable(self.name).tableType == "VIEW":
                 raise ValueError(f"{self.name} is a view this library did not create")
             raise ValueError(f"{self.name} is a plain table, whose rows can't be replaced all at once; "
                              "call adopt() first to make it a versioned target")
-        version, rows = self._write_version(df)
-        try:
-            self._point_at(version)
-        except Exception:
-            self._drop(version)
-            raise
-        return rows
 
     def adopt(self) -> None:
         """Turn a plain table into a versioned target with the same rows.
@@ -210,6 +206,29 @@ class CatalogTarget:
                 if _VERSION.sub("", v.rpartition(".")[2]) == name.lower()]
 
 
+def publish_together(*loads: tuple[CatalogTarget, DataFrame]) -> list[int]:
+    """Replace the rows of several targets once all of them are written.
+
+    If a write fails, every target keeps its old rows.  Returns the rows that
+    each target holds afterwards.
+    """
+    for target, _ in loads:
+        target._check_versioned()
+    written: list[tuple[CatalogTarget, str, int]] = []
+    switched = 0
+    try:
+        for target, df in loads:
+            written.append((target, *target._write_version(df)))
+        for target, version, _ in written:
+            target._point_at(version)
+            switched += 1
+    except Exception:
+        for target, version, _ in written[switched:]:
+            target._drop(version)
+        raise
+    return [rows for _, _, rows in written]
+
+
 def _versions(spark: SparkSession, database: str | None) -> list[str]:
     where = f"IN {_sql_identifier(database)} " if database else ""
     rows = spark.sql(f"SHOW TABLES {where}LIKE '*__v*'").collect()

@@ -12,7 +12,7 @@ import pytest
 from tablerefresh.functions.names import ColumnNameCollision
 from tablerefresh.operators.contract import ColumnSpec, Contract
 from tablerefresh.plans.refresh import full_refresh, refresh_with_rejects
-from tablerefresh.sinks.catalog import CatalogTarget, purge
+from tablerefresh.sinks.catalog import CatalogTarget, publish_together, purge
 
 CONTRACT = Contract([ColumnSpec("ID", "int", "INTEGER NOT NULL", nullable=False),
                      ColumnSpec("LABEL", "string", "NVARCHAR(3)", max_length=3),
@@ -273,3 +273,11 @@ def test_a_source_the_contract_does_not_know_reports_every_dropped_column(spark,
     assert len(result.dropped_columns) == 11
     assert target.read().columns == ["refresh_date"]
     assert result.rows_loaded == source.count() == target.read().count()
+
+
+def test_targets_switch_together_or_not_at_all(spark):
+    a, b = CatalogTarget(spark, f"together_a_{uuid.uuid4().hex[:8]}"), CatalogTarget(spark, f"together_b_{uuid.uuid4().hex[:8]}")
+    assert publish_together((a, spark.range(3)), (b, spark.range(2))) == [3, 2]
+    with pytest.raises(Exception, match="made to fail"):
+        publish_together((a, spark.range(9)), (b, spark.range(1).selectExpr("raise_error('made to fail') AS id")))
+    assert (a.read().count(), b.read().count()) == (3, 2) and len(a.versions()) == 1
