@@ -35,8 +35,9 @@ from tablerefresh.functions.stamp import REFRESH_COLUMN_LOWER
 from tablerefresh.operators import contract as contract_ops
 from tablerefresh.operators import reports
 from tablerefresh.operators.contract import Contract
+from tablerefresh.operators.scratch import released, stored
 from tablerefresh.plans import refresh
-from tablerefresh.session import tune_session
+from tablerefresh.session import tune_session, wide_row_settings
 from tablerefresh.sinks.buckets import BucketTarget
 from tablerefresh.sinks.catalog import CatalogTarget
 from tablerefresh.sources.tables import read_table
@@ -287,11 +288,13 @@ def _recent_incidents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _refreshed_by_buckets(spark: SparkSession, tables: str, target: str | None) -> tuple[BucketTarget, list]:
-    sink = BucketTarget(spark, target or f"incidents_{uuid.uuid4().hex[:10]}", ["incident_id"])
+    sink = BucketTarget(spark, target or f"incidents_{uuid.uuid4().hex[:10]}", ["incident_id"], buckets=64)
     snapshot = contract_ops.apply_type_contract(read_table(spark, tables, SNAPSHOT), _contract(spark, tables))
-    recent = _recent_incidents(spark, tables)
-    return sink, [sink.refresh(rows, REPRODUCIBLE_STAMP + dt.timedelta(days=day))
-                  for day, rows in enumerate((snapshot, recent, recent))]
+    with wide_row_settings(spark), released(spark):
+        # A refresh reads its rows for digests and again to write them, so checked rows are stored first.
+        recent = stored(_recent_incidents(spark, tables), "recent")
+        return sink, [sink.refresh(rows, REPRODUCIBLE_STAMP + dt.timedelta(days=day))
+                      for day, rows in enumerate((snapshot, recent, recent))]
 
 
 def incremental_refresh(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
