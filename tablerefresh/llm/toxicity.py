@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import ahocorasick
@@ -27,19 +27,26 @@ SAMPLE = 8000
 TERMS = 2000
 #: Lengths of the beginnings of words that may be terms.
 STEMS = range(4, 9)
-#: Harmless phrases that hold insulting words.
+#: Harmless phrases that hold insulting words, besides those learned from clean documents.
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "trash collection")
 
-#: Letters of other scripts and signs, and the Latin letters they look like.
+#: Clean documents in which a phrase must stand to be learned as harmless.
+HARMLESS_DOCUMENTS = 5
+
+#: Letters of other scripts and digits, and the Latin letters they look like.
 LOOK_ALIKES = str.maketrans(
-    "аеорсухіјѕԁһкмтвνοαερικτυ0134578@$!",
-    "aeopcyxijsdhkmtbvoaepiktuoieastbasi")
+    "аеорсухіјѕԁһкмтвνοαερικτυ0134578",
+    "aeopcyxijsdhkmtbvoaepiktuoieastb")
+#: Signs are letters only before others, and an exclamation mark only between them.
+SIGNS = str.maketrans("@$!", "asi")
+_SIGN = re.compile(r"(?<![@$])[@$]++(?=[^\W\d_])|(?<=[^\W\d_])!(?=[^\W\d_])")
 _GAP = re.compile(r"[\W_]+")
 
 
 def fold(text: str) -> str:
     """Words in lower case with look-alikes replaced, each with a space before it."""
-    return " " + _GAP.sub(" ", text.lower().translate(LOOK_ALIKES)).strip() + " "
+    text = _SIGN.sub(lambda sign: sign[0].translate(SIGNS), text.lower())
+    return " " + _GAP.sub(" ", text.translate(LOOK_ALIKES)).strip() + " "
 
 
 class Lexicon(NamedTuple):
@@ -65,13 +72,13 @@ def density(text: str, automaton: ahocorasick.Automaton) -> float:
     if not len(automaton):
         return 0.0
     folded = fold(text)
-    matches, spared = [], []
+    matches, spared = [], bytearray(len(folded))
     for end, (length, weight) in automaton.iter(folded):
         if weight is None:
-            spared.append((end - length + 1, end))
+            spared[end - length + 1:end] = b"\1" * (length - 1)
         else:
             matches.append((end - length + 1, weight))
-    total = sum(w for at, w in matches if not any(a <= at < b for a, b in spared))
+    total = sum(weight for at, weight in matches if not spared[at])
     return total / math.sqrt(max(1, folded.count(" ") - 1))
 
 
@@ -81,15 +88,26 @@ def _terms(text: str) -> set[str]:
             | {f" {w[:n]}" for w in words for n in STEMS if len(w) > n})
 
 
-def _counted(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    toxic, clean = Counter(), Counter()
-    for batch in found:
-        for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            (toxic if label else clean).update(_terms(text))
-    terms = list(toxic.keys() | clean.keys())
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(terms, pa.string()), pa.array([toxic[t] for t in terms], pa.int64()),
-         pa.array([clean[t] for t in terms], pa.int64())], names=["term", "toxic", "clean"])
+def _phrases(text: str, weights: dict[str, float]) -> set[str]:
+    """Each word that a term matches, with the word before and with the word after it."""
+    words = fold(text).split()
+    matched = {w for w in set(words) if f" {w} " in weights or any(f" {w[:n]}" in weights for n in STEMS if len(w) > n)}
+    return {f"{a} {b}" for a, b in zip(words, words[1:]) if a in matched or b in matched}
+
+
+def _counted(parts_of: Callable[[str], set[str]]):
+    """Count the toxic and the clean documents that hold each part."""
+    def rows(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        toxic, clean = Counter(), Counter()
+        for batch in found:
+            for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                (toxic if label else clean).update(parts_of(text))
+        terms = list(toxic.keys() | clean.keys())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(terms, pa.string()), pa.array([toxic[t] for t in terms], pa.int64()),
+             pa.array([clean[t] for t in terms], pa.int64())], names=["term", "toxic", "clean"])
+
+    return rows
 
 
 def _calibrated(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -111,8 +129,10 @@ def learn_lexicon(labelled: DataFrame, *, id_column: str = "doc_id", text_column
     ``labelled`` has a text and a label of 0 or 1 per row; rows with a NULL in
     either are left out.  At most ``sample`` documents are used, chosen by a
     hash of their id.  A term counts only if chance does not explain how often
-    toxic documents hold it, given the number of terms tried.  Without toxic
-    or without clean documents the lexicon is empty.
+    toxic documents hold it, given the number of terms tried.  Pairs of words
+    with a term that clean documents hold, and toxic ones no more often than
+    any text, join the ``exceptions``.  Without toxic or without clean documents
+    the lexicon is empty.
     """
     chosen = (labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                               F.col(label_column).cast("int").alias("label"))
@@ -122,10 +142,13 @@ def learn_lexicon(labelled: DataFrame, *, id_column: str = "doc_id", text_column
     if len(docs) < 2:
         return Lexicon({}, 1.0, -5.0, tuple(exceptions))
     base = docs[1] / (docs[0] + docs[1])
-    counts = (chosen.repartition(chosen.sparkSession.sparkContext.defaultParallelism)
-              .mapInArrow(_counted, "term string, toxic long, clean long")
-              .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-              .filter("toxic > 2"))
+
+    def counted(parts_of: Callable[[str], set[str]]) -> DataFrame:
+        return (chosen.repartition(chosen.sparkSession.sparkContext.defaultParallelism)
+                .mapInArrow(_counted(parts_of), "term string, toxic long, clean long")
+                .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+
+    counts = counted(_terms).filter("toxic > 2")
     share = F.col("toxic") / (F.col("toxic") + F.col("clean"))
     surprise = (F.col("toxic") * F.log(share / base)
                 + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - share) / (1 - base))).otherwise(0.0))
@@ -141,6 +164,11 @@ def learn_lexicon(labelled: DataFrame, *, id_column: str = "doc_id", text_column
             weights[term] = (math.log((row.toxic + 0.5) / (docs[1] + 1))
                              - math.log((row.clean + 0.5) / (docs[0] + 1)))
 
+    harmless = (counted(lambda text: _phrases(text, weights))
+                .filter((F.col("clean") >= HARMLESS_DOCUMENTS) & (share <= base))
+                .orderBy(F.desc("clean"), "term").limit(TERMS).collect())
+    exceptions = (*exceptions, *(row.term for row in harmless))
+
     def measured(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = _automaton(weights, exceptions)
         for batch in found:
@@ -151,7 +179,7 @@ def learn_lexicon(labelled: DataFrame, *, id_column: str = "doc_id", text_column
     points = chosen.mapInArrow(measured, "x double, label int").collect()
     chosen.unpersist()
     return Lexicon(weights, *_calibrated(np.array([p.x for p in points]), np.array([p.label for p in points])),
-                   tuple(exceptions))
+                   exceptions)
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon, *, id_column: str = "doc_id",
