@@ -5,6 +5,8 @@ a source every document first gets the whole copies that its expected number
 of copies promises for certain; Pareto order sampling then decides who gets
 one more: documents are ranked by the odds of a random number over the odds of
 their inclusion, and taken in that order until the source reaches its target.
+Long documents hold more context and are taken more often: a document's expected
+copies grow with the number of binary digits of its length.
 The random number is a hash of the document's id, so reruns agree.
 
 Everything is a DataFrame expression or aggregate.  No task sorts a source:
@@ -50,6 +52,25 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: floa
         "most", F.max("level").over(everything) * F.col("share")).alias("target"))
 
 
+def expected_copies(classes: DataFrame, max_repeats: float) -> DataFrame:
+    """Copies to expect of documents by source and ``worth``, as ``expected``.
+
+    ``classes`` has a row per source ``of`` and worth, with the words of its
+    documents (``size``) and the source's ``target``.  Copies are in proportion to the
+    worth, up to ``max_repeats``, and their words add up to the target.
+    """
+    source = Window.partitionBy("of")
+    before = source.orderBy(F.desc("worth")).rowsBetween(Window.unboundedPreceding, -1)
+    share = F.col("worth") * F.col("size")
+    # As for sources, the level rises until no further class reaches its limit.
+    reached = F.try_divide(
+        F.col("target") - F.coalesce(F.sum("size").over(before), F.lit(0)) * float(max_repeats),
+        F.sum(share).over(source) - F.coalesce(F.sum(share).over(before), F.lit(0)))
+    level = F.coalesce(F.max("level").over(source), F.lit(0.0))
+    return classes.withColumn("level", reached).withColumn(
+        "expected", F.least(F.lit(float(max_repeats)), level * F.col("worth"))).drop("level")
+
+
 def _rank(document: Column, inclusion: Column, seed: int) -> Column:
     """Pareto rank in [0, 1]: q / (1 + q) for q = odds of a random number over odds of inclusion."""
     u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), document), 11) + 0.5) / float(1 << 53)
@@ -71,15 +92,18 @@ def with_copies(docs: DataFrame, *, weights: Sequence[float] = (1, 2, 3), max_re
     size = F.coalesce(F.regexp_count(F.col(text_column), F.lit(WORD)), F.lit(0)).cast("long")
     sizes = stored(docs.select(F.col(source_column).cast("string").alias("source"),
                                F.col(id_column).alias("id"), size.alias("size")), "sizes")
-    expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    whole = F.floor(expected + 1e-9)
-    targets = stored(source_targets(sizes, weights, max_repeats)
+    worth = F.length(F.bin("size"))
+    classes = stored(sizes.groupBy("source", worth.alias("worth")).agg(F.sum("size").alias("size")), "lengths")
+    totals = source_targets(classes, weights, max_repeats).withColumnRenamed("source", "of")
+    classes = classes.join(totals, F.col("source").eqNullSafe(F.col("of"))).drop("source")
+    whole = F.floor(F.col("expected") + 1e-9)
+    certain = F.sum(F.col("whole") * F.col("size")).over(Window.partitionBy("of"))
+    targets = stored(expected_copies(classes, max_repeats)
                      .withColumn("whole", whole.cast("int"))
-                     .withColumn("inclusion", F.greatest(F.lit(0.0), expected - F.col("whole")))
-                     .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
-                     .withColumnRenamed("source", "of"), "targets")
+                     .withColumn("inclusion", F.greatest(F.lit(0.0), F.col("expected") - F.col("whole")))
+                     .withColumn("rest", F.col("target") - certain).drop("size", "expected"), "targets")
 
-    same = F.col("source").eqNullSafe(F.col("of"))
+    same = F.col("source").eqNullSafe(F.col("of")) & (worth == F.col("worth"))
     ranked = (sizes.join(targets.filter("inclusion > 1e-9"), same)
               .select("of", "rest", "size", _rank(F.col("id"), F.col("inclusion"), seed).alias("rank"))
               .withColumn("interval", F.floor(F.col("rank") * INTERVALS)))

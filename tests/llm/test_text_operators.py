@@ -13,7 +13,8 @@ from tokenizers import Tokenizer
 
 from tablerefresh.llm import quality, toxicity
 from tablerefresh.llm.packing import cut_lengths, pack_documents
-from tablerefresh.llm.surrogates import replace_personal_data, surrogate_collisions
+from tablerefresh.llm.mixing import with_copies
+from tablerefresh.llm.surrogates import FAMILY_NAMES, GIVEN_NAMES, replace_personal_data, surrogate_collisions
 from tablerefresh.llm.token_counts import token_counts
 
 from .conftest import prose
@@ -115,10 +116,11 @@ def test_toxicity_is_learned_and_folded(spark, no_docs):
 
 
 def test_surrogates_keep_kind_and_form(spark, odd_docs, no_docs):
+    women, families = GIVEN_NAMES[0].replace(" ", "|"), FAMILY_NAMES[0].replace(" ", "|")
     # Made-up personal data.
     data = {"ann.07@mail.example.org": r"[a-z]{3}\.\d\d@mail\.example\.org", "4111 1111 1111 1111": r"4\d{3}( \d{4}){3}",
             "+1 (555) 010-9999": r"\+1 \(\d{3}\) \d{3}-\d{4}", "10.20.30.40": r"(\d{1,3}\.){3}\d{1,3}",
-            "password=0123abcdef": r"password=[0-9a-f]{10}", "Frau Anna Klein": r"Frau [A-Z][a-z]{2}a [A-Z][a-z]{3}n"}
+            "password=0123abcdef": r"password=[0-9a-f]{10}", "Frau Anna Klein": rf"Frau (?:{women}) (?:{families})"}
     docs = spark.createDataFrame([(i, f"See {e}, or {e}; thanks", "k") for i, e in enumerate(data)],
                                  "doc_id int, text string, key string")
     found = {r.doc_id: r.text for r in replace_personal_data(docs, "secret").collect()}
@@ -147,3 +149,49 @@ def test_surrogates_of_a_small_domain_stay_distinct(spark):
     docs = spark.range(2000).selectExpr("id AS doc_id", "concat('at 10.0.', id div 250, '.', id % 250) AS text")
     assert surrogate_collisions(docs, "secret").count() == 0
     assert replace_personal_data(docs, "secret").select("text").distinct().count() == 2000
+
+
+def test_no_personal_data_stays_readable(spark):
+    # Made-up personal data.
+    data = ["555-123-4567", "020 7946 0958", "01 23 45 67 89", "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000",
+            "2001:db8:85a3::8a2e:370:7334", "Dr. O'Brien", "Anna Klein", "Dr. Jean-Luc Picard Dupont", "Mr. Łukasz Wójcik",
+            "Dr. Անի Պետրոսյան", "Иван Петров", *(f"Ms. {a}{b}" for a in "AEIOUWZ" for b in "aeioulz")]
+    docs = spark.createDataFrame([(i, f"See {e}; thanks") for i, e in enumerate(data)], "doc_id int, text string")
+    found = {r.doc_id: r.text[4:-8] for r in replace_personal_data(docs, "secret").collect()}
+    assert len(set(found.values())) == len(data)
+    for i, original in enumerate(data):
+        parts = [p for p in re.split(r"[ -]", original) if len(p) > 1 and p not in ("Dr.", "Mr.", "Ms.")]
+        assert found[i] != original and not set(parts) & set(re.split(r"[ -]", found[i])), (original, found[i])
+    for i in (3, 4):
+        number = found[i].replace(" ", "")
+        assert number[:2] == data[i][:2] and int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1
+    assert surrogate_collisions(docs, "secret").count() == 0
+
+
+def test_signs_are_letters_only_within_words():
+    assert toxicity.fold("Idiot! 1d!ot, $illy @ss; 5$ a$$ets") == " idiot idiot silly ass s assets "
+    assert toxicity.fold("$" * 200_000) == "  "
+
+
+def test_exceptions_are_learned_and_take_linear_time(spark):
+    # Made-up labelled texts: "grobian" marks the toxic ones, but for a street of that name.
+    rows = [(i, prose(i, 30) + (" grobian" if i % 4 == 0 else " grobian street" if i % 4 == 1 and i < 60 else ""),
+             int(i % 4 == 0)) for i in range(400)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "doc_id int, text string, toxic int"), exceptions=())
+    assert "grobian street" in lexicon.exceptions
+    automaton = toxicity._automaton(lexicon.weights, lexicon.exceptions)
+    assert toxicity.density("grobian street " * 100_000, automaton) == 0 < toxicity.density("you grobian", automaton)
+
+
+def test_inclusion_rates_match_the_odds(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "repeat('w ', IF(id % 2 = 0, 15, 1000)) AS text",
+                                        "IF(id % 3 = 0, 'a', 'b') AS source")
+    taken = defaultdict(float)
+    for seed in range(4):
+        for r in with_copies(docs, weights=(1, 5), seed=seed).groupBy("document.source", "size").avg("copies").collect():
+            taken[r.source, r.size] += r["avg(copies)"] / 4
+    # 15 words have four binary digits, 1000 have ten.
+    assert taken["a", 1000] / taken["a", 15] == pytest.approx(10 / 4, rel=0.15)
+    for source, n, share in (("a", 500, 1 / 6), ("b", 1000, 5 / 6)):
+        words = n * (15 * taken[source, 15] + 1000 * taken[source, 1000])
+        assert words == pytest.approx(share * 1500 * 1015, rel=0.01)
