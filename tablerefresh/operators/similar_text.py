@@ -1,4 +1,4 @@
-"""Pairs of texts within a small edit distance."""
+"""Pairs of texts that are nearly the same: by edit distance, or by their words."""
 
 from __future__ import annotations
 
@@ -44,3 +44,40 @@ def similar_texts(texts: DataFrame, column: str, most: int = 2) -> DataFrame:
             .filter((F.col("own") > F.col("size")) | (F.col("text") < F.col("other")))
             .select(F.least("text", "other").alias("a"), F.greatest("text", "other").alias("b")).distinct())
     return near.withColumn("distance", F.levenshtein("a", "b", most)).filter("distance > 0")
+
+
+def word_set(text: Column) -> Column:
+    """The distinct words between spaces, tabs and line breaks, in lower case, longest first."""
+    words = F.array_distinct(F.filter(F.split(F.lower(text), r"[ \t\r\n]+"), lambda word: word != ""))
+    # Long words are rare as a rule, which keeps few texts under each of the first ones.
+    ranked = F.transform(words, lambda word: F.struct((-F.length(word)).alias("rank"), word.alias("word")))
+    return F.transform(F.array_sort(ranked), lambda pair: pair["word"])
+
+
+def similar_entries(entries: DataFrame, key: str, time: str, text: str, id_column: str, *, percent: int = 80) -> DataFrame:
+    """Pairs of ids with entries of one key, at most a day apart, whose texts share ``percent`` of their words.
+
+    Returns ``a`` and ``b`` (a < b) once each, with the largest ``similarity`` of
+    their entries.  Rows with a NULL and texts without words match nothing.
+
+    Of two such sets in the same order, the first words of one, those beyond the
+    share that both need, hold one of the first words of the other.  Entries are
+    compared only if they share such a word and their days touch, so a key with
+    most of all rows is spread by its words and days.
+    """
+    rows = (entries.select(F.col(id_column).alias("id"), F.col(key).alias("key"), F.col(time).alias("time"),
+                           word_set(F.col(text)).alias("words")).dropna().filter("size(words) > 0").distinct())
+    size = F.size("words")
+    first = F.slice("words", F.lit(1), (size - F.ceil(size * percent / 100) + 1).cast("int"))
+    day = F.datediff("time", F.lit("1970-01-01").cast("date"))
+    rows = rows.select("*", day.alias("day"), F.explode(first).alias("word"))
+    earlier = rows.select("key", "word", F.explode(F.array(F.col("day"), F.col("day") + 1)).alias("day"),
+                          *(F.col(c).alias(f"{c}_a") for c in ("id", "time", "words")))
+    both = F.size(F.array_intersect("words_a", "words"))
+    either = F.size("words_a") + F.size("words") - F.col("both")
+    return (earlier.join(rows, ["key", "word", "day"])
+            .filter((F.col("id_a") != F.col("id")) & (F.col("time_a") <= F.col("time"))
+                    & (F.col("time") <= F.col("time_a") + F.expr("INTERVAL 24 HOURS")))
+            .withColumn("both", both).filter(100 * F.col("both") >= percent * either)
+            .groupBy(F.least("id_a", "id").alias("a"), F.greatest("id_a", "id").alias("b"))
+            .agg(F.max(F.col("both") / either).alias("similarity")))

@@ -35,8 +35,9 @@ from tablerefresh.functions.stamp import REFRESH_COLUMN_LOWER
 from tablerefresh.operators import contract as contract_ops
 from tablerefresh.operators import reports
 from tablerefresh.operators.contract import Contract
-from tablerefresh.operators.scratch import released, stored
+from tablerefresh.operators.scratch import released, scratch_folder, stored
 from tablerefresh.plans import refresh
+from tablerefresh.plans.continuous import follow_changes
 from tablerefresh.session import tune_session, wide_row_settings
 from tablerefresh.sinks.buckets import BucketTarget
 from tablerefresh.sinks.catalog import CatalogTarget
@@ -311,6 +312,20 @@ def incident_history(spark: SparkSession, tables: str, target: str | None = None
     return sink.history()
 
 
+def continuous_refresh(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+    """A target that follows the files of incident_source as a stream: the last modified row of each incident.
+
+    Rows without an incident number can't be matched with later ones and are left out.
+    """
+    sink = BucketTarget(spark, target or f"incidents_{uuid.uuid4().hex[:10]}", ["incident_id"], buckets=64)
+    # A pattern, since a stream takes a plain path for a folder, and the table may be a single file.
+    changes = (spark.readStream.schema(read_table(spark, tables, SOURCE).schema)
+               .parquet(f"{tables}/incident_source.parque[t]").filter("incident_id IS NOT NULL"))
+    checkpoint = f"{scratch_folder(spark)}/continuous-refresh-{uuid.uuid4().hex}"
+    follow_changes(changes, sink, "modified", checkpoint).awaitTermination()
+    return spark.table(sink.name)
+
+
 def load_row_count(spark: SparkSession, tables: str,
                    target: str | None = None) -> DataFrame:
     """Rows a load of incident_source reads and writes, counted by the write."""

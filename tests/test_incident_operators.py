@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablerefresh.operators.keys import keys_and_dependencies
+from tablerefresh.operators.places import others_within
 from tablerefresh.operators.similar_text import similar_texts
 from tablerefresh.operators.summaries import column_summaries, drift, merged
 from tablerefresh.operators.timelines import overlaps, previous_of_others
@@ -150,3 +151,23 @@ def test_keys_of_the_legacy_extract_hold(spark, data_root, scale):
     for r in [r for r in found if r.kind == "dependency"][:8]:
         pairs = df.select(*r.column_names, F.col(r.determines)).distinct().count()
         assert pairs == (df.select(*r.column_names).distinct().count() if r.column_names else 1)
+
+
+def test_places_within_a_kilometre(spark):
+    rng = random.Random(7)
+    # Made-up places around a pole, on the 180th meridian and in a town; every fifth id has more than one.
+    centres = [(89.999, 10.0, 180.0), (-17.0, 180.0, 0.01), (45.0, 7.0, 0.01)]
+    places = [(n % 100, lat + rng.uniform(-0.001, 0.001) * (1 if lat > 80 else 10), long + rng.uniform(-spread, spread))
+              for n in range(130) for lat, long, spread in [centres[n % 3]]]
+    places = [(i, lat, long - 360 if long > 180 else long) for i, lat, long in places] + [(1, 91.0, 0.0), (2, math.nan, 0.0), (None, 1.0, 1.0)]
+
+    def apart(a, b):
+        (p, q), (r, s) = ((math.radians(v) for v in x) for x in (a, b))
+        flat = [(math.cos(u) * math.cos(v), math.cos(u) * math.sin(v), math.sin(u)) for u, v in ((p, q), (r, s))]
+        return 2 * 6371.0088 * math.asin(math.dist(*flat) / 2)
+
+    good = [p for p in places if p[0] is not None and abs(p[1]) <= 90]
+    found = others_within(spark.createDataFrame(places * 2, "i int, a double, b double"), "i", "a", "b", 1.0).collect()
+    assert sorted(tuple(r) for r in found) == sorted(
+        (i, a, b, len({j for j, c, d in good if j != i and apart((a, b), (c, d)) <= 1})) for i, a, b in good)
+    assert max(r.nearby for r in found) > 10
