@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablerefresh.operators.scratch import stored
+
 
 def _piece_start(length: Column, piece: Column, pieces: int) -> Column:
     """Where a piece of a text of this length starts, from 0; pieces differ by one character at most."""
@@ -47,37 +49,83 @@ def similar_texts(texts: DataFrame, column: str, most: int = 2) -> DataFrame:
 
 
 def word_set(text: Column) -> Column:
-    """The distinct words between spaces, tabs and line breaks, in lower case, longest first."""
-    words = F.array_distinct(F.filter(F.split(F.lower(text), r"[ \t\r\n]+"), lambda word: word != ""))
-    # Long words are rare as a rule, which keeps few texts under each of the first ones.
-    ranked = F.transform(words, lambda word: F.struct((-F.length(word)).alias("rank"), word.alias("word")))
-    return F.transform(F.array_sort(ranked), lambda pair: pair["word"])
+    """The distinct words between spaces, tabs and line breaks, in lower case, sorted."""
+    return F.array_sort(F.array_distinct(F.filter(F.split(F.lower(text), r"[ \t\r\n]+"), lambda word: word != "")))
+
+
+def _sketch(words: Column) -> list[Column]:
+    """256 bits, of which each word sets one; two sketches differ in no more bits than their sets in words."""
+    def quarter(n: int) -> Column:
+        here = F.filter(words, lambda word: F.pmod(F.xxhash64(word), F.lit(4)) == n)
+        return F.aggregate(here, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseOR(
+            F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(word), F.lit(64)).cast("int"))))
+
+    return [quarter(n).alias(f"bits{n}") for n in range(4)]
+
+
+def _parts(words: Column, percent: int) -> Column:
+    """Hashes of which two sets that share ``percent`` of their words have one in common.
 
+    Sizes are put into levels so that the sizes of two such sets are at most one
+    level apart.  Words are dealt into one part more than sets of a level can
+    differ in words, so one part is the same in both.  A set is dealt for its own
+    level and for the next, where a larger one may be.
+    """
+    tops = [1]
+    while tops[-1] < 2 ** 31:
+        tops.append(max(tops[-1] + 1, tops[-1] * 100 // percent))
+    level = F.size(F.filter(F.array(*(F.lit(top).cast("long") for top in tops)), lambda top: top < F.size(words)))
+    most = F.array(*(F.lit(2 * top * (100 - percent) // (100 + percent)).cast("long") for top in tops))
+
+    def dealt(level: Column) -> Column:
+        count = F.get(most, level) + 1
+        return F.transform(F.sequence(F.lit(0).cast("long"), count - 1), lambda part: F.xxhash64(
+            level, part, F.filter(words, lambda word: F.pmod(F.xxhash64(word), count) == part)))
+
+    return F.concat(dealt(level), dealt(level + 1))
 
-def similar_entries(entries: DataFrame, key: str, time: str, text: str, id_column: str, *, percent: int = 80) -> DataFrame:
+
+def similar_entries(entries: DataFrame, key: str, time: str, text: str, id_column: str, *, percent: int = 80,
+                    crowd: int = 2000) -> DataFrame:
     """Pairs of ids with entries of one key, at most a day apart, whose texts share ``percent`` of their words.
 
     Returns ``a`` and ``b`` (a < b) once each, with the largest ``similarity`` of
     their entries.  Rows with a NULL and texts without words match nothing.
 
-    Of two such sets in the same order, the first words of one, those beyond the
-    share that both need, hold one of the first words of the other.  Entries are
-    compared only if they share such a word and their days touch, so a key with
-    most of all rows is spread by its words and days.
+    Entries of a key whose days touch are compared by short sketches of their
+    words; only pairs that these can't tell apart get their words, for the exact
+    share.  On days when a key has more than ``crowd`` entries, only those that
+    also have a part of their words in common are compared, which spreads them.
     """
-    rows = (entries.select(F.col(id_column).alias("id"), F.col(key).alias("key"), F.col(time).alias("time"),
-                           word_set(F.col(text)).alias("words")).dropna().filter("size(words) > 0").distinct())
-    size = F.size("words")
-    first = F.slice("words", F.lit(1), (size - F.ceil(size * percent / 100) + 1).cast("int"))
-    day = F.datediff("time", F.lit("1970-01-01").cast("date"))
-    rows = rows.select("*", day.alias("day"), F.explode(first).alias("word"))
-    earlier = rows.select("key", "word", F.explode(F.array(F.col("day"), F.col("day") + 1)).alias("day"),
-                          *(F.col(c).alias(f"{c}_a") for c in ("id", "time", "words")))
+    rows = stored(entries.select(F.col(id_column).alias("id"), F.col(key).alias("key"), F.col(time).alias("time"),
+                                 word_set(F.col(text)).alias("words")).dropna().filter("size(words) > 0").distinct()
+                  .select("*", F.monotonically_increasing_id().alias("entry"), F.size("words").alias("size"),
+                          F.datediff("time", F.lit("1970-01-01").cast("date")).alias("day"), *_sketch(F.col("words"))),
+                  "entries")
+    crowded = stored(rows.groupBy("key", "day").count().filter(F.col("count") > crowd)
+                     .select("key", F.explode(F.array(F.col("day"), F.col("day") + 1)).alias("day")).distinct(), "crowded-days")
+    short = ["id", "time", "entry", "size", "bits0", "bits1", "bits2", "bits3"]
+
+    def spread(side: DataFrame) -> DataFrame:
+        """A row for each entry and day; for each of its parts on crowded days."""
+        calm = side.join(crowded, ["key", "day"], "left_anti").select("key", "day", F.lit(0).cast("long").alias("part"), *short)
+        busy = side.join(crowded, ["key", "day"], "left_semi").select(
+            "key", "day", F.explode(_parts(F.col("words"), percent)).alias("part"), *short)
+        return calm.union(busy)
+
+    earlier = spread(rows.withColumn("day", F.explode(F.array(F.col("day"), F.col("day") + 1))))
+    earlier = earlier.withColumnsRenamed({c: f"{c}_a" for c in short})
+    unlike = sum((F.bit_count(F.col(f"bits{n}").bitwiseXOR(F.col(f"bits{n}_a"))) for n in range(4)), F.lit(0))
+    # Sizes can't be foretold after rows are multiplied, so neither side may be sent whole to every task.
+    near = (earlier.hint("merge").join(spread(rows), ["key", "day", "part"])
+            .filter((F.col("id_a") != F.col("id")) & (F.col("time_a") <= F.col("time"))
+                    & (F.col("time") <= F.col("time_a") + F.expr("INTERVAL 24 HOURS"))
+                    & ((100 + percent) * unlike <= (100 - percent) * (F.col("size") + F.col("size_a"))))
+            .select("id_a", "entry_a", "id", "entry").distinct())
+    words = rows.select("entry", "words").hint("merge")
     both = F.size(F.array_intersect("words_a", "words"))
     either = F.size("words_a") + F.size("words") - F.col("both")
-    return (earlier.join(rows, ["key", "word", "day"])
-            .filter((F.col("id_a") != F.col("id")) & (F.col("time_a") <= F.col("time"))
-                    & (F.col("time") <= F.col("time_a") + F.expr("INTERVAL 24 HOURS")))
+    return (near.join(words.toDF("entry_a", "words_a").hint("merge"), "entry_a").join(words, "entry")
             .withColumn("both", both).filter(100 * F.col("both") >= percent * either)
             .groupBy(F.least("id_a", "id").alias("a"), F.greatest("id_a", "id").alias("b"))
             .agg(F.max(F.col("both") / either).alias("similarity")))

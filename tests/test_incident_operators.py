@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablerefresh.operators.keys import keys_and_dependencies
 from tablerefresh.operators.places import others_within
-from tablerefresh.operators.similar_text import similar_texts
+from tablerefresh.operators.similar_text import similar_entries, similar_texts
 from tablerefresh.operators.summaries import column_summaries, drift, merged
 from tablerefresh.operators.timelines import overlaps, previous_of_others
 from tablerefresh.plans.incident_reports import refresh_drift, source_keys
@@ -84,6 +84,38 @@ def test_summaries_stay_within_their_bounds_and_merge(spark, data_root):
         assert (r.nulls_before, r.filled_before, r.filled_after, r.distinct_before, r.median_before) == (20002, 0, 0, 0, None)
 
 
+@pytest.mark.parametrize("crowd, percent", [(2000, 80), (3, 80), (0, 80), (0, 55)])
+def test_similar_entries(spark, crowd, percent):
+    rng = random.Random(5)
+    start = dt.datetime(2024, 3, 1)
+    rows = []
+    for n in range(240):  # made-up comments: variants of six texts of 1 to 45 words
+        words = [f"w{n % 6}x{i}" for i in range((1, 4, 5, 9, 20, 45)[n % 6])]
+        words = [w for w in words if rng.random() > 0.08] + [f"extra{rng.randrange(9)}"] * (rng.random() < 0.4)
+        rng.shuffle(words)
+        rows.append((n % 200, rng.choice("aab"), start + dt.timedelta(hours=rng.randrange(96)), " ".join(words)))
+    rows += [(500, "a", start, None), (501, "a", start, " "), (None, "a", start, rows[5][3]), (502, "a", None, rows[5][3])]
+    expected = {}
+    for (i, k, s, a), (j, m, t, b) in itertools.product(rows[:240], repeat=2):
+        a, b = set(a.split()), set(b.split())
+        if i < j and k == m and abs(s - t) <= dt.timedelta(hours=24) and a and b and 100 * len(a & b) >= percent * len(a | b):
+            expected[i, j] = max(expected.get((i, j), 0), len(a & b) / len(a | b))
+    df = spark.createDataFrame(rows * 2, "id int, k string, t timestamp_ntz, s string")
+    found = similar_entries(df, "k", "t", "s", "id", percent=percent, crowd=crowd)
+    assert {(r.a, r.b): r.similarity for r in found.collect()} == expected and len(expected) > 100
+
+
+def test_similar_entries_are_not_sent_whole_to_every_task(spark, tmp_path):
+    # Made-up comments of 60 words each, in a file whose size says little about the rows made from it.
+    words = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(60)), lambda i: F.concat(F.lit("word"), i + F.col("id") % 7)))
+    spark.range(300).select("id", F.lit("c").alias("k"), F.lit(dt.datetime(2024, 3, 1)).cast("timestamp_ntz").alias("t"),
+                            words.alias("s")).write.parquet(str(tmp_path / "entries"))
+    found = similar_entries(spark.read.parquet(str(tmp_path / "entries")), "k", "t", "s", "id")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    sent = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
+    assert all("LeftAnti" in line or "LeftSemi" in line for line in sent) and "SortMergeJoin" in plan
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_drift_of_the_incident_tables(spark, data_root, scale):
     tables = os.path.join(data_root, scale)
