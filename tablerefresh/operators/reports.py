@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +18,7 @@ from tablerefresh.functions.names import UPPER, name_collisions, normalize_name
 from tablerefresh.functions.sql import quote, string_literal
 from tablerefresh.operators.contract import Contract
 from tablerefresh.operators.inference import storage_sql_type
+from tablerefresh.operators.scratch import stored
 
 SOURCE_COLUMN_TYPES = ("position int, source_name string, column_name string, "
                        "spark_type string, in_contract boolean")
@@ -120,28 +121,41 @@ def changed_rows(before: DataFrame, after: DataFrame, key: str, ignore: Sequence
     Columns: the key, ``change`` (added, removed, changed or unchanged),
     ``changed_columns`` (sorted; those whose set of distinct values
     differs), ``rows_before`` and ``rows_after``.  NULL is a value like any
-    other.  Values travel as 64-bit hashes and are counted by key, column and
-    hash, so a key with very many rows is spread over tasks.
+    other.  Values travel as 64-bit hashes, one list for each key and state.
+    Only where the rows of a key differ within a state are they counted by key,
+    column and hash, so a key with very many rows is spread over tasks.
     """
     compared = sorted(c for c in before.columns if c in after.columns and c != key and c not in ignore)
+    names = F.array(*(F.lit(c) for c in compared)).cast("array<string>")
 
     def side(df: DataFrame, new: bool) -> DataFrame:
-        hashes = [F.xxhash64(quote(c), F.col(quote(c)).isNull()).alias(f"h{i}") for i, c in enumerate(compared)]
-        return df.select(F.col(quote(key)).alias("key"), F.lit(new).alias("new"),
-                         F.posexplode(F.array(F.lit(0).cast("long"), *hashes)).alias("place", "hash"))
-
-    # Place 0 stands for the row itself, the others for the compared columns.
-    values = side(before, False).union(side(after, True)).groupBy("key", "place", "hash").agg(
-        F.count_if(~F.col("new")).alias("old"), F.count_if("new").alias("new"))
-    names = F.array(F.lit(None).cast("string"), *(F.lit(c) for c in compared))
-    one_sided = (F.col("place") > 0) & ((F.col("old") == 0) | (F.col("new") == 0))
-    rows = values.groupBy("key").agg(
-        F.sum(F.when(F.col("place") == 0, F.col("old"))).alias("rows_before"),
-        F.sum(F.when(F.col("place") == 0, F.col("new"))).alias("rows_after"),
-        F.array_sort(F.collect_set(F.when(one_sided, F.get(names, F.col("place"))))).alias("differing"))
+        hashes = F.array(*(F.xxhash64(quote(c), F.col(quote(c)).isNull()) for c in compared)).cast("array<bigint>")
+        return df.select(F.col(quote(key)).alias("key"), F.lit(new).alias("new"), hashes.alias("hashes"))
+
+    rows = stored(side(before, False).union(side(after, True)), "row-hashes")
+    old, new = ~F.col("new"), F.col("new")
+
+    def varied(state: Column) -> Column:
+        row = F.when(state, F.col("row"))
+        return F.min(row) != F.max(row)
+
     both = (F.col("rows_before") > 0) & (F.col("rows_after") > 0)
-    changed = F.when(both, F.col("differing")).otherwise(F.array().cast("array<string>"))
+    keys = stored(
+        rows.withColumn("row", F.xxhash64("hashes")).groupBy("key").agg(
+            F.count_if(old).alias("rows_before"), F.count_if(new).alias("rows_after"),
+            F.min(F.when(old, F.col("hashes"))).alias("old"), F.min(F.when(new, F.col("hashes"))).alias("new"),
+            (varied(old) | varied(new)).alias("varied"))
+        .select("key", "rows_before", "rows_after", (both & F.col("varied")).alias("varied"),
+                F.when(both & ~F.col("varied"), F.filter(
+                    names, lambda _, i: F.get("old", i) != F.get("new", i))).alias("differing")), "changed-keys")
+    several = stored(keys.filter("varied").select(F.col("key").alias("several")), "varied-keys")
+    values = (rows.join(several, F.col("key").eqNullSafe(F.col("several")), "left_semi")
+              .select("key", "new", F.posexplode("hashes").alias("place", "hash"))
+              .groupBy("key", "place", "hash").agg(F.bool_or(old).alias("old"), F.bool_or(new).alias("new")))
+    found = (values.filter("NOT (old AND new)").groupBy(F.col("key").alias("several"))
+             .agg(F.array_sort(F.collect_set(F.get(names, F.col("place")))).alias("found")))
     change = (F.when(F.col("rows_before") == 0, "added").when(F.col("rows_after") == 0, "removed")
               .when(F.size("changed_columns") > 0, "changed").otherwise("unchanged"))
-    return (rows.withColumn("changed_columns", changed)
+    return (keys.join(found, F.col("key").eqNullSafe(F.col("several")), "left")
+            .withColumn("changed_columns", F.coalesce("differing", "found", F.array().cast("array<string>")))
             .select(F.col("key").alias(key), change.alias("change"), "changed_columns", "rows_before", "rows_after"))

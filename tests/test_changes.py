@@ -21,3 +21,14 @@ def test_changes_of_keys_with_one_and_many_rows(spark):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert not re.search(r"collect_set\([^\n]*?THEN hashes", plan)
     assert changed_rows(before.select("id"), after.select("id"), "id").filter("change = 'changed'").count() == 0
+
+
+def test_values_of_single_rows_travel_together(spark):
+    rows = [(i, str(i), float(i), i % 3) for i in range(50)]
+    before = spark.createDataFrame(rows + [(7, "seven", 7.0, 1)], "id int, a string, b double, c int")
+    after = spark.createDataFrame([(i, a, b + (i == 4), c) for i, a, b, c in rows], "id int, a string, b double, c int")
+    found = changed_rows(before, after, "id")
+    assert {r.id: r.changed_columns for r in found.collect() if r.change == "changed"} == {4: ["b"], 7: ["a"]}
+    # Only rows of keys with different rows in one state are unfolded into a row for each value.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Generate posexplode[^\n]*\n(?:[^\n]*Project[^\n]*\n)?[^\n]*Join LeftSemi", plan)
