source_keys: group only rows that can repeat another one

Symptom: source_keys shuffled 373 MB to search 15,000 rows of legacy_extract, since it sent every row once for each of over a thousand sets of columns.
Evidence: Twelve passes wrote up to 56 MB each, two hashes of each row and set. Most of these rows have a value in one of the set's columns that no other row has there, so they can't repeat another row in the set. The 150 sets of a pass were also spelled out in the plan, which made code too large to compile.
Fix: Mark once, for each row and column, whether no other row has its value. Counts of different values then group only the rows without such a value in the set. The sets are listed as data in the plan.
Effect: at 1 GB of input CPU 1280 -> 552 s, shuffle 5.51 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.41 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 168 -> 68 MB; at 6 GB of input CPU 9851 -> 1653 s, shuffle 33.46 -> 1.80 GB, spill 26.64 -> 0.00 GB, read 1.83 -> 2.54 GB, longest task 76 -> 12 s, peak JVM execution memory of a task 705 -> 168 MB; with hot keys, at 1 GB of input CPU 1270 -> 544 s, shuffle 5.51 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.41 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 168 -> 68 MB.

@@ -32,15 +32,34 @@ def _digests(df: DataFrame) -> DataFrame:
     return df.select(*columns).distinct()
 
 
-def _distinct_counts(rows: DataFrame, sets: Iterable[Columns]) -> dict[Columns, int]:
-    """How many different values each set of columns has."""
+def with_lone_values(rows: DataFrame, width: int) -> DataFrame:
+    """The values ``c0``, ``c1`` ... of each ``row`` as a list, and for each whether no other row has it in that column."""
+    values = F.array(*(f"c{c}" for c in range(width)))
+    lone = (rows.select("row", F.posexplode(values).alias("place", "value")).groupBy("place", "value")
+            .agg(F.count("*").alias("rows"), F.min("row").alias("row")).filter("rows = 1")
+            .groupBy("row").agg(F.collect_list("place").alias("places")))
+    flags = F.array(*(F.coalesce(F.array_contains("places", c), F.lit(False)) for c in range(width)))
+    # There may be as many rows with such a value as there are rows, so they aren't sent whole to every task.
+    return rows.join(lone.hint("merge"), "row", "left").select(values.alias("values"), flags.alias("lone"))
+
+
+def _distinct_counts(rows: DataFrame, total: int, sets: Iterable[Columns]) -> dict[Columns, int]:
+    """How many different values each set of columns has in ``total`` rows.
+
+    A row with a lone value in one column of a set repeats no other row there,
+    so only the remaining rows are grouped, to count those that repeat another.
+    """
     sets, counts = list(sets), {}
     for at in range(0, len(sets), TOGETHER):
         some = sets[at:at + TOGETHER]
-        values = [F.struct(F.lit(i).alias("place"), *(F.xxhash64(F.lit(seed), *(f"c{c}" for c in sorted(columns))).alias(f"h{seed}")
-                                                      for seed in (0, 1))) for i, columns in enumerate(some)]
-        found = rows.select(F.inline(F.array(*values))).distinct().groupBy("place").count().collect()
-        counts.update({some[r.place]: r["count"] for r in found})
+        listed = F.array(*(F.array(*(F.lit(c) for c in sorted(columns))) for columns in some))
+        own = F.transform("columns", lambda c: F.get("values", c))
+        groups = (rows.select("*", F.posexplode(listed).alias("place", "columns"))
+                  .filter(~F.exists("columns", lambda c: F.get("lone", c)))
+                  .groupBy("place", F.xxhash64(F.lit(0), own).alias("h0"), F.xxhash64(F.lit(1), own).alias("h1")).count())
+        found = groups.groupBy("place").agg(F.sum(F.col("count") - 1).alias("repeats")).collect()
+        repeats = {r.place: r.repeats for r in found}
+        counts.update({columns: total - repeats.get(i, 0) for i, columns in enumerate(some)})
     return counts
 
 
@@ -56,16 +75,17 @@ def keys_and_dependencies(df: DataFrame) -> list[tuple[str, list[str], str | Non
     """
     names = df.columns
     with released(df.sparkSession):
-        rows = stored(_digests(df), "digests")
+        rows = stored(_digests(df).withColumn("row", F.monotonically_increasing_id()), "digests")
         total = rows.count()
         if total <= 1:
             return [("key", [], None)]
+        rows = stored(with_lone_values(rows, len(names)), "lone-values")
         found: list[tuple[str, Columns, int | None]] = []
         determined: dict[int, list[Columns]] = {c: [] for c in range(len(names))}
         free: dict[Columns, int] = {frozenset(): 1}  # sets of this size without a superfluous column, and no keys
         while free:
             wider = {columns | {c} for columns in free for c in range(len(names)) if c not in columns}
-            counts = _distinct_counts(rows, wider)
+            counts = _distinct_counts(rows, total, wider)
             for columns, n in free.items():
                 for c in set(range(len(names))) - columns:
                     if counts[columns | {c}] == n and not any(d < columns for d in determined[c]):

@@ -11,7 +11,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tablerefresh.operators.keys import keys_and_dependencies
+from tablerefresh.operators.keys import keys_and_dependencies, with_lone_values
 from tablerefresh.operators.places import others_within
 from tablerefresh.operators.similar_text import similar_entries, similar_texts
 from tablerefresh.operators.summaries import column_summaries, drift, merged
@@ -172,6 +172,15 @@ def test_keys_tell_odd_values_apart(spark):
     assert keys_and_dependencies(df.limit(0)) == keys_and_dependencies(df.limit(1)) == [("key", [], None)]
 
 
+def test_values_that_only_one_row_has(spark):
+    rows = [(1, None, "x"), (2, "a", "x"), (3, "a", None), (3, "b", None), (4, None, None), (5, "c", "y")]
+    df = spark.createDataFrame([(n, *map(str, r)) for n, r in enumerate(rows)], "row long, c0 string, c1 string, c2 string")
+    flags = {tuple(r["values"]): r.lone for r in with_lone_values(df, 3).collect()}
+    assert flags == {tuple(map(str, r)): [[o[c] for o in rows].count(r[c]) == 1 for c in range(3)] for r in rows}
+    found = keys_and_dependencies(spark.createDataFrame(rows * 2, "n int, s string, t string"))
+    assert {(k, tuple(c), d) for k, c, d in found} == brute_keys([tuple(map(str, r)) for r in rows], ["n", "s", "t"])
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_keys_of_the_legacy_extract_hold(spark, data_root, scale):
     tables = os.path.join(data_root, scale)
