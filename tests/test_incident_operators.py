@@ -212,3 +212,27 @@ def test_places_within_a_kilometre(spark):
     assert sorted(tuple(r) for r in found) == sorted(
         (i, a, b, len({j for j, c, d in good if j != i and apart((a, b), (c, d)) <= 1})) for i, a, b in good)
     assert max(r.nearby for r in found) > 10
+
+
+@pytest.mark.parametrize("km", [0.5, 700.0, 15000.0])
+def test_places_all_over_the_earth(spark, tmp_path, km):
+    rng = random.Random(8)
+    # Made-up places: the poles, both sides of the 180th meridian, and neighbours half a kilometre away or less.
+    places = [(lat, long) for lat in (-90.0, -89.998, -0.0, 60.0, 89.996, 90.0) for long in (-180.0, -179.999, 0.0, 180.0)]
+    places += [(math.degrees(math.asin(rng.uniform(-1, 1))), rng.uniform(-180, 180)) for _ in range(60)]
+    places += [(max(-90.0, lat - rng.uniform(0, 0.004)), long) for lat, long in places]
+    rows = [(n % 100, lat, long) for n, (lat, long) in enumerate(places)]
+    spark.createDataFrame(rows * 2 + [(None, 1.0, 1.0), (1, None, 1.0)], "i int, a double, b double").write.parquet(str(tmp_path / "places"))
+    found = others_within(spark.read.parquet(str(tmp_path / "places")), "i", "a", "b", km)
+
+    def apart(a, b, c, d):
+        a, b, c, d = map(math.radians, (a, b, c, d))
+        chord = math.sin((a - c) / 2) ** 2 + math.sin((b - d) / 2) ** 2 * math.cos(a) * math.cos(c)
+        return 2 * 6371.0088 * math.asin(math.sqrt(min(chord, 1)))
+
+    assert sorted(map(tuple, found.collect())) == sorted(
+        (i, a, b, len({j for j, c, d in rows if j != i and apart(a, b, c, d) <= km})) for i, a, b in rows)
+    # Places are listed under several cells, so they may be far more than the size of the file suggests.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    compared = [line for line in plan.splitlines() if "Join" in line and "ASIN" in line]
+    assert compared and all("SortMergeJoin" in line for line in compared)
