@@ -98,31 +98,41 @@ def similar_entries(entries: DataFrame, key: str, time: str, text: str, id_colum
     also have a part of their words in common are compared, which spreads them.
     """
     rows = stored(entries.select(F.col(id_column).alias("id"), F.col(key).alias("key"), F.col(time).alias("time"),
-                                 word_set(F.col(text)).alias("words")).dropna().filter("size(words) > 0").distinct()
+                                 word_set(F.col(text)).alias("words")).dropna().filter("size(words) > 0")
                   .select("*", F.monotonically_increasing_id().alias("entry"), F.size("words").alias("size"),
+                          F.xxhash64(F.lit(0), "words").alias("hash0"), F.xxhash64(F.lit(1), "words").alias("hash1"),
                           F.datediff("time", F.lit("1970-01-01").cast("date")).alias("day"), *_sketch(F.col("words"))),
                   "entries")
-    crowded = stored(rows.groupBy("key", "day").count().filter(F.col("count") > crowd)
+    short = ["id", "time", "size", "bits0", "bits1", "bits2", "bits3"]
+
+    def once(side: DataFrame, *more: str) -> DataFrame:
+        """Repeated entries once, told by hashes of their words."""
+        return side.groupBy("key", "day", *short, "hash0", "hash1", *more).agg(F.min("entry").alias("entry"))
+
+    sketches = stored(once(rows), "sketches")
+    crowded = stored(sketches.groupBy("key", "day").count().filter(F.col("count") > crowd)
                      .select("key", F.explode(F.array(F.col("day"), F.col("day") + 1)).alias("day")).distinct(), "crowded-days")
-    short = ["id", "time", "entry", "size", "bits0", "bits1", "bits2", "bits3"]
+    sent = [*short, "entry"]
 
-    def spread(side: DataFrame) -> DataFrame:
+    def spread(days: Column) -> DataFrame:
         """A row for each entry and day; for each of its parts on crowded days."""
-        calm = side.join(crowded, ["key", "day"], "left_anti").select("key", "day", F.lit(0).cast("long").alias("part"), *short)
-        busy = side.join(crowded, ["key", "day"], "left_semi").select(
-            "key", "day", F.explode(_parts(F.col("words"), percent)).alias("part"), *short)
-        return calm.union(busy)
+        calm = sketches.withColumn("day", F.explode(days)).join(crowded, ["key", "day"], "left_anti").select(
+            "key", "day", F.lit(0).cast("long").alias("part"), *sent)
+        busy = rows.withColumn("day", F.explode(days)).join(crowded, ["key", "day"], "left_semi")
+        return calm.union(once(busy.withColumn("parts", _parts(F.col("words"), percent)), "parts").select(
+            "key", "day", F.explode("parts").alias("part"), *sent))
 
-    earlier = spread(rows.withColumn("day", F.explode(F.array(F.col("day"), F.col("day") + 1))))
-    earlier = earlier.withColumnsRenamed({c: f"{c}_a" for c in short})
+    earlier = spread(F.array(F.col("day"), F.col("day") + 1)).withColumnsRenamed({c: f"{c}_a" for c in sent})
     unlike = sum((F.bit_count(F.col(f"bits{n}").bitwiseXOR(F.col(f"bits{n}_a"))) for n in range(4)), F.lit(0))
     # Sizes can't be foretold after rows are multiplied, so neither side may be sent whole to every task.
-    near = (earlier.hint("merge").join(spread(rows), ["key", "day", "part"])
-            .filter((F.col("id_a") != F.col("id")) & (F.col("time_a") <= F.col("time"))
-                    & (F.col("time") <= F.col("time_a") + F.expr("INTERVAL 24 HOURS"))
-                    & ((100 + percent) * unlike <= (100 - percent) * (F.col("size") + F.col("size_a"))))
-            .select("id_a", "entry_a", "id", "entry").distinct())
-    words = rows.select("entry", "words").hint("merge")
+    near = stored(earlier.hint("merge").join(spread(F.array("day")), ["key", "day", "part"])
+                  .filter((F.col("id_a") != F.col("id")) & (F.col("time_a") <= F.col("time"))
+                          & (F.col("time") <= F.col("time_a") + F.expr("INTERVAL 24 HOURS"))
+                          & ((100 + percent) * unlike <= (100 - percent) * (F.col("size") + F.col("size_a"))))
+                  .select("id_a", "entry_a", "id", "entry").distinct(), "near-entries")
+    # Most entries are near no other; their words stay where they are.
+    wanted = near.select(F.explode(F.array("entry_a", "entry")).alias("entry")).distinct()
+    words = rows.select("entry", "words").join(wanted, "entry", "left_semi").hint("merge")
     both = F.size(F.array_intersect("words_a", "words"))
     either = F.size("words_a") + F.size("words") - F.col("both")
     return (near.join(words.toDF("entry_a", "words_a").hint("merge"), "entry_a").join(words, "entry")

@@ -114,6 +114,8 @@ def test_similar_entries_are_not_sent_whole_to_every_task(spark, tmp_path):
     plan = found._jdf.queryExecution().executedPlan().toString()
     sent = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
     assert all("LeftAnti" in line or "LeftSemi" in line for line in sent) and "SortMergeJoin" in plan
+    # The words of entries that are near no other aren't sent at all: both sides keep only entries to be compared.
+    assert sum("LeftSemi" in line and "[entry" in line for line in plan.splitlines()) == 2
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
